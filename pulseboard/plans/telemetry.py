@@ -14,11 +14,6 @@ from pulseboard.operators import board, feed, ingest, lookup, quality, series, w
 from pulseboard.operators.visits import rejected_visits as _rejected_visits
 from pulseboard.sources import tables
 
-#: Layout of the device timestamp text read as event time.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
-
-
 def decoded(spark: SparkSession, base: str) -> DataFrame:
     return ingest.decode_messages(tables.device_messages(spark, base))
 
@@ -94,11 +89,8 @@ def readings_feed_batch(spark: SparkSession, base: str) -> DataFrame:
 def event_time_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings stamped with the device's own time instead of arrival time."""
     d = decoded(spark, base).filter(F.col("outcome") == ingest.READING)
-    stamp = F.substring("timestamp", 1, 23)
-    event_time = F.when(stamp.rlike(EVENT_TIME_PATTERN),
-                        F.try_to_timestamp(stamp, F.lit(EVENT_TIME_FORMAT)))
     rows = d.select("seq", "state", "county", "pressure", "temperature",
-                    event_time.alias("event_time"))
+                    ingest.event_time(F.col("timestamp")).alias("event_time"))
     return ingest.one_per_seq(rows.filter(F.col("event_time").isNotNull()))
 
 
