@@ -187,7 +187,7 @@ SELECT state, tick, make_timestamp(tick * 750000) AS tick_time,
        temperature_f, dew_point_f, humidity
 FROM filled"""
 
-STATE_DETAIL = "WITH " + AGGREGATES_CTE + TICKED_CTE + """,
+DETAIL_TAIL = """,
 bounds AS (SELECT max(tick) AS hi FROM ticked),
 grid AS (SELECT s.state, g.tick FROM (SELECT DISTINCT state FROM ticked) s,
          bounds, range(bounds.hi - 59, bounds.hi + 1) g(tick)),
@@ -220,6 +220,8 @@ SELECT state, CAST(tick - (SELECT hi FROM bounds) + 59 AS INTEGER) AS position,
     || ' %' AS humidity_label
 FROM y"""
 
+STATE_DETAIL = "WITH " + AGGREGATES_CTE + TICKED_CTE + DETAIL_TAIL
+
 PACED_SERIES = "WITH " + AGGREGATES_CTE + """,
 long AS (
   SELECT state, 'temperature_f' AS metric, seq, temperature_f AS value,
@@ -239,3 +241,14 @@ SELECT r.state, r.metric, r.seq, r.value, r.arrival_tick, r.release_tick,
        (SELECT count(*) FROM long l WHERE l.state = r.state AND l.metric = r.metric
           AND l.arrival_tick <= r.release_tick) - r.i AS backlog
 FROM released r"""
+
+
+def _over(source_sql: str) -> str:
+    """The aggregates CTE over another raw-message relation instead of the feed table."""
+    return AGGREGATES_CTE.replace(
+        "agg_msgs AS (SELECT DISTINCT seq, arrival_time, value FROM agg_messages)",
+        "agg_msgs AS (SELECT DISTINCT seq, arrival_time, value FROM (" + source_sql + "))")
+
+
+#: The detail series as seen through the one-in-three feed.
+STATE_DETAIL_PARTIAL_FEED = STATE_DETAIL.replace(AGGREGATES_CTE, _over(DECIMATE_FEED), 1)

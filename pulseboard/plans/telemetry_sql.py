@@ -5,6 +5,8 @@ views under their own names.  The test suite runs them in DuckDB and compares
 with the Spark jobs; the jobs themselves never run this SQL.
 """
 
+from pulseboard.plans import dashboard_sql, weblogs_sql
+
 #: Every distinct device message classified as reading, other type or reject.
 DEVICE_OUTCOMES_CTE = r"""
 device_msgs AS (SELECT DISTINCT seq, arrival_time, value FROM device_messages),
@@ -148,3 +150,110 @@ SELECT source, seq, count(*) AS copies,
 FROM (SELECT 'device' AS source, * FROM device_messages
       UNION ALL SELECT 'aggregate', * FROM agg_messages)
 GROUP BY source, seq HAVING count(*) > 1"""
+
+NOTIFICATION_SOURCE = "SELECT DISTINCT seq, arrival_time, value FROM device_messages"
+
+#: Flat JSON of a reading in the feed's field order.
+ENCODE_MESSAGES = "WITH " + DEVICE_OUTCOMES_CTE + """
+SELECT seq, json_object('deviceGuid', deviceGuid, 'timestamp', timestamp, 'state', state,
+                        'county', county, 'pressure', pressure,
+                        'temperature', temperature)::VARCHAR AS value
+FROM readings"""
+
+STATE_MONITOR = "WITH totals AS (" + SLIDING_STATE_TOTALS + """)
+SELECT window_start, window_end, state,
+       json_object('state', state, 'county', county, 'count', count, 'pressure', pressure,
+                   'temperature', temperature)::VARCHAR AS value
+FROM totals"""
+
+PUBLISH_FEED = "WITH published AS (" + STATE_MONITOR + ") SELECT value FROM published"
+
+READINGS_FEED = "WITH replay AS (" + SLIDING_READINGS_REPLAY + """)
+SELECT window_start, window_end, seq,
+       json_object('deviceGuid', deviceGuid, 'timestamp', timestamp, 'state', state,
+                   'county', county, 'pressure', pressure,
+                   'temperature', temperature)::VARCHAR AS value
+FROM replay"""
+
+#: The device's own timestamp (first 23 characters, UTC) in place of arrival time.
+EVENT_TIME_STATE_TOTALS = "WITH " + DEVICE_OUTCOMES_CTE + r""",
+stamped AS (
+  SELECT seq, state, county, pressure, temperature,
+         CASE WHEN regexp_full_match(substring(ts, 1, 23),
+                                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}')
+              THEN try_strptime(substring(ts, 1, 23), '%Y-%m-%dT%H:%M:%S.%g') END AS event_time
+  FROM device_readings),
+slotted AS (
+  SELECT s.*, epoch_us(event_time) // 2000000 - i AS slot
+  FROM stamped s CROSS JOIN range(15) t(i) WHERE event_time IS NOT NULL)
+SELECT make_timestamp(slot * 2000000) AS window_start,
+       make_timestamp(slot * 2000000 + 30000000) AS window_end,
+       state, arg_min(county, seq) AS county, count(*) AS count,
+       sum(pressure) AS pressure, sum(temperature) AS temperature
+FROM slotted GROUP BY slot, state"""
+
+#: Window totals with guarded detail metrics.
+STATE_WINDOW_METRICS = "WITH w AS (" + SLIDING_STATE_TOTALS + """)
+SELECT window_start, window_end, state, count,
+  CASE WHEN count <> 0 AND temperature <> 0 THEN (temperature / count) * 9 / 5 + 32 END
+    AS temperature_f,
+  CASE WHEN count <> 0 AND temperature <> 0 AND pressure <> 0 AND pressure / count > 0 THEN
+    (237.7 * (17.27 * (temperature / count) / (237.7 + temperature / count)
+              + ln(pressure / count / 100))
+     / (17.27 - (17.27 * (temperature / count) / (237.7 + temperature / count)
+                 + ln(pressure / count / 100)))) * 9 / 5 + 32 END AS dew_point_f,
+  CASE WHEN count <> 0 AND pressure <> 0 THEN pressure / count END AS humidity
+FROM w"""
+
+WINDOW_HEAT_MAP = "WITH w AS (" + SLIDING_STATE_TOTALS + """)
+SELECT window_start, window_end, w.state, n.state_name,
+  temperature / count AS avg_temperature,
+  printf('#%02x%02x%02x',
+    least(greatest(floor(111 + 121 * ((temperature / count - 22) / 8) + 0.5), 0), 255)::INTEGER,
+    least(greatest(floor(190 - 57 * ((temperature / count - 22) / 8) + 0.5), 0), 255)::INTEGER,
+    least(greatest(floor(253 - 116 * ((temperature / count - 22) / 8) + 0.5), 0), 255)::INTEGER)
+    AS color
+FROM w LEFT JOIN region_names n ON w.state = n.state"""
+
+#: Per state its latest window ending at or before the last whole 2 s of arrivals.
+MONITOR_BOARD = "WITH w AS (" + SLIDING_STATE_TOTALS + """),
+cut AS (SELECT make_timestamp(max(epoch_us(arrival_time)) // 2000000 * 2000000) AS as_of
+        FROM device_messages
+        WHERE seq IN (SELECT seq FROM (""" + PARSE_READINGS + """))),
+latest AS (
+  SELECT DISTINCT ON (state) * FROM w, cut WHERE window_end <= as_of
+  ORDER BY state, window_end DESC)
+SELECT l.state, n.state_name, window_end,
+  CAST(floor(((temperature / count)::VARCHAR::DECIMAL(33,18) + 0.05) * 10) / 10 AS DOUBLE)
+    AS temperature,
+  CAST(floor(((pressure / count)::VARCHAR::DECIMAL(33,18) + 0.005) * 100) / 100 AS DOUBLE)
+    AS pressure,
+  printf('#%02x%02x%02x',
+    least(greatest(floor(111 + 121 * ((temperature / count - 22) / 8) + 0.5), 0), 255)::INTEGER,
+    least(greatest(floor(190 - 57 * ((temperature / count - 22) / 8) + 0.5), 0), 255)::INTEGER,
+    least(greatest(floor(253 - 116 * ((temperature / count - 22) / 8) + 0.5), 0), 255)::INTEGER)
+    AS color
+FROM latest l LEFT JOIN region_names n ON l.state = n.state"""
+
+#: Window totals taken as aggregates arriving at window_end, ordered by (end, state).
+MONITOR_DETAIL = "WITH w AS (" + SLIDING_STATE_TOTALS + """),
+metrics AS (
+  SELECT {'e': window_end, 's': state} AS seq, window_end AS arrival_time, state,
+    CASE WHEN count <> 0 AND temperature <> 0 THEN (temperature / count) * 9 / 5 + 32 END
+      AS temperature_f,
+    CASE WHEN count <> 0 AND temperature <> 0 AND pressure <> 0 AND pressure / count > 0 THEN
+      (237.7 * (17.27 * (temperature / count) / (237.7 + temperature / count)
+                + ln(pressure / count / 100))
+       / (17.27 - (17.27 * (temperature / count) / (237.7 + temperature / count)
+                   + ln(pressure / count / 100)))) * 9 / 5 + 32 END AS dew_point_f,
+    CASE WHEN count <> 0 AND pressure <> 0 THEN pressure / count END AS humidity
+  FROM w)""" + dashboard_sql.TICKED_CTE + dashboard_sql.DETAIL_TAIL
+
+#: Rejects of the three inputs counted per source and reason.
+REJECT_SUMMARY = ("WITH " + DEVICE_OUTCOMES_CTE + "," + dashboard_sql.AGGREGATES_CTE + ","
+                  + weblogs_sql.VISITS_CTE + """
+SELECT source, reason, count(*) AS rows FROM (
+  SELECT 'device' AS source, reason FROM device_rejects
+  UNION ALL SELECT 'aggregate', reason FROM agg_checked WHERE reason IS NOT NULL
+  UNION ALL SELECT 'visit', reason FROM checked WHERE reason IS NOT NULL)
+GROUP BY source, reason""")

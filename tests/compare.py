@@ -46,7 +46,7 @@ def rows_of(frame: pd.DataFrame, columns: list[str], json_cols=()) -> list[tuple
         vals = []
         for col, v in zip(columns, rec):
             if col in json_cols and v is not None:
-                v = json.dumps(json.loads(v), sort_keys=True)
+                v = tuple(sorted(json.loads(v).items()))
             vals.append(_norm(v))
         out.append(tuple(vals))
     return out

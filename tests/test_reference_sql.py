@@ -20,6 +20,16 @@ CASES = [
     (telemetry.unknown_region_codes, telemetry_sql.UNKNOWN_REGION_CODES, ()),
     (telemetry.ingest_audit, telemetry_sql.INGEST_AUDIT, ()),
     (telemetry.duplicate_deliveries, telemetry_sql.DUPLICATE_DELIVERIES, ()),
+    (telemetry.encode_messages, telemetry_sql.ENCODE_MESSAGES, ("value",)),
+    (telemetry.state_monitor_batch, telemetry_sql.STATE_MONITOR, ("value",)),
+    (telemetry.readings_feed_batch, telemetry_sql.READINGS_FEED, ("value",)),
+    (telemetry.event_time_state_totals, telemetry_sql.EVENT_TIME_STATE_TOTALS, ()),
+    (telemetry.state_window_metrics, telemetry_sql.STATE_WINDOW_METRICS, ()),
+    (telemetry.window_heat_map, telemetry_sql.WINDOW_HEAT_MAP, ()),
+    (telemetry.monitor_board, telemetry_sql.MONITOR_BOARD, ()),
+    (telemetry.monitor_detail, telemetry_sql.MONITOR_DETAIL, ()),
+    (telemetry.reject_summary, telemetry_sql.REJECT_SUMMARY, ()),
+    (dashboard.state_detail_partial_feed, dashboard_sql.STATE_DETAIL_PARTIAL_FEED, ()),
     (dashboard.aggregate_source, dashboard_sql.AGGREGATE_SOURCE, ()),
     (dashboard.aggregate_rejects, dashboard_sql.AGGREGATE_REJECTS, ()),
     (dashboard.state_averages, dashboard_sql.STATE_AVERAGES, ()),
