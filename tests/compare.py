@@ -62,9 +62,18 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _sortable(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, float):
+        return (1, repr(round(v, 6)))
+    if isinstance(v, tuple):
+        return (2, tuple(_sortable(x) for x in v))
+    return (1, repr(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v))
-                 for v in row)
+    return tuple(_sortable(v) for v in row)
 
 
 def assert_same(spark_df, con, sql: str, json_cols=(), columns=None) -> int:
