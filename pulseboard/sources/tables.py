@@ -43,9 +43,28 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+#: Tables whose rows carry heavy per-row work (JSON or text parsing).
+SPREAD_TABLES = {"device_messages", "agg_messages", "visit_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer splits than cores.
+
+    A landed table written as one file with one row group is scanned by a
+    single task, which would then parse every message alone.  On a cluster
+    reading many files the scan already has more splits than cores and the
+    frame is returned untouched, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one landed parquet table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 def device_messages(spark: SparkSession, base: str) -> DataFrame:
