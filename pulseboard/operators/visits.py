@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.operators.ordering import number_rows, top_k
+from pulseboard.session import checkpoint_root
 
 VISIT_FIELDS = ["sourceIP", "destURL", "visitDate", "adRevenue", "userAgent", "countryCode",
                 "languageCode", "searchWord", "duration"]
@@ -93,7 +94,14 @@ def top_pages_by_visits(popularity: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_pages_report(popularity: DataFrame, k: int = 20) -> DataFrame:
-    """Both rankings in one table, each row carrying the exact page count."""
+    """Both rankings in one table, each row carrying the exact page count.
+
+    The per-page totals feed three results (two top-k lists and the count), so
+    they are computed once and checkpointed to the shared checkpoint folder
+    rather than recomputed from the logs for each.
+    """
+    checkpoint_root(popularity.sparkSession)
+    popularity = popularity.checkpoint(eager=True)
     total = page_count(popularity).scalar()
     by_rev = top_pages_by_revenue(popularity, k).select(F.lit("revenue").alias("ranking"), "*")
     by_vis = top_pages_by_visits(popularity, k).select(F.lit("visits").alias("ranking"), "*")
