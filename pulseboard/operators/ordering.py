@@ -57,3 +57,38 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def prefix_aggregate(df: DataFrame, value: Column, how: str, name: str, order: list[Column],
+                     within: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = running ``how`` (``"sum"`` or ``"max"``) of ``value`` up to each row.
+
+    Rows are taken in ``order`` within ``within`` keys.  Like
+    :func:`number_rows`, rows are range-partitioned on ``(within..., order...)``
+    so a hot key spans several partitions; each partition computes local
+    running values per key, and the totals of earlier partitions are carried
+    in from a summary with one row per partition and key.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError("how must be 'sum' or 'max'")
+    agg = F.sum if how == "sum" else F.max
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    keys = list(within or [])
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc() for k in keys] + list(order)
+    tagged = (df.withColumn("_v", value)
+              .repartitionByRange(parts, *sort)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    summary = tagged.groupBy("_pid", *keys).agg(agg("_v").alias("_part"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    prior = summary.select("_pid", *keys, agg("_part").over(before).alias("_prior"))
+    upto = Window.partitionBy("_pid", *keys).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged.withColumn("_local", agg("_v").over(upto))
+    prior = F.broadcast(prior) if not keys else bounded_broadcast(prior)
+    joined = local.join(prior, on=["_pid", *keys])
+    combined = (F.col("_local") + F.coalesce(F.col("_prior"), F.lit(0)) if how == "sum"
+                else F.coalesce(F.greatest(F.col("_local"), F.col("_prior")), F.col("_local")))
+    return joined.withColumn(name, combined).drop("_v", "_pid", "_part", "_prior", "_local")

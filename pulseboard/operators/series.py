@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.metrics import label
+from pulseboard.operators.ordering import number_rows, prefix_aggregate
 from pulseboard.operators.windows import floor_div
 
 TICK_MS = 750
@@ -127,37 +128,35 @@ def paced_series(metrics: DataFrame) -> DataFrame:
     """Release queued values one per tick per state and metric; report the backlog.
 
     Value ``i`` (in seq order) arriving at tick ``a_i`` is released at
-    ``r_i = max(a_i, r_(i-1) + 1)``, i.e. ``r_i = i + max_(j<=i)(a_j - j)``.  The
-    backlog after releasing ``i`` is the number of values arrived by ``r_i``
-    minus ``i``.
+    ``r_i = max(a_i, r_(i-1) + 1)``, i.e. ``r_i = i + max_(j<=i)(a_j - j)``.  Every
+    earlier value is released by then, so the backlog after releasing ``i`` is
+    the number of values arrived by tick ``r_i`` minus ``i``.  Position, running
+    maximum and the arrivals count are distributed prefix scans
+    (:mod:`pulseboard.operators.ordering`), so a hot region never lands in one task.
     """
     c = F.col
+    keys = ["state", "metric"]
     long = metrics.select(
         "state", "seq", tick_of(c("arrival_time")).alias("arrival_tick"),
         F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), c(m).alias("value"))
                             for m in METRICS))).alias("_m"))
     long = long.select("state", "_m.metric", "seq", "_m.value", "arrival_tick") \
         .filter(c("value").isNotNull())
-    by_seq = Window.partitionBy("state", "metric").orderBy("seq")
-    upto = by_seq.rowsBetween(Window.unboundedPreceding, 0)
-    ranked = long.select("*", F.row_number().over(by_seq).alias("_i"))
-    released = ranked.select(
-        "*", (c("_i") + F.max(c("arrival_tick") - c("_i")).over(upto)).alias("release_tick"))
-    arrivals = released.select("state", "metric", c("arrival_tick").alias("_t"),
-                               F.lit(0).alias("_kind"), "seq")
-    releases = released.select("state", "metric", c("release_tick").alias("_t"),
-                               F.lit(1).alias("_kind"), "seq", "_i")
+    numbered = number_rows(long, [c("seq").asc()], "_i", within=keys)
+    lead = prefix_aggregate(numbered, c("arrival_tick") - c("_i"), "max", "_lead",
+                            [c("seq").asc()], within=keys)
+    released = lead.withColumn("release_tick", c("_i") + c("_lead"))
+    arrivals = long.select(*keys, c("arrival_tick").alias("_t"), F.lit(0).alias("_kind"),
+                           "seq", F.lit(1).alias("_one"))
+    releases = released.select(*keys, c("release_tick").alias("_t"), F.lit(1).alias("_kind"),
+                               "seq", F.lit(0).alias("_one"), "_i", "value", "arrival_tick",
+                               "release_tick")
     events = arrivals.unionByName(releases, allowMissingColumns=True)
-    timeline = Window.partitionBy("state", "metric").orderBy("_t", "_kind", "seq") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    backlog = events.select("state", "metric", "seq", "_kind", "_i",
-                            F.sum(F.when(c("_kind") == 0, 1).otherwise(0)).over(timeline)
-                            .alias("_arrived")) \
-        .filter(c("_kind") == 1) \
-        .select("state", "metric", "seq", (c("_arrived") - c("_i")).alias("backlog"))
-    return released.join(backlog, on=["state", "metric", "seq"]).select(
+    counted = prefix_aggregate(events, c("_one"), "sum", "_arrived",
+                               [c("_t").asc(), c("_kind").asc(), c("seq").asc()], within=keys)
+    return counted.filter(c("_kind") == 1).select(
         "state", "metric", "seq", "value", "arrival_tick", "release_tick",
-        c("backlog").cast("long").alias("backlog"))
+        (c("_arrived") - c("_i")).cast("long").alias("backlog"))
 
 
 def detail_series(metrics: DataFrame, order_col: str = "seq",

@@ -78,3 +78,23 @@ def test_detail_series_positions(spark):
     assert [r.position for r in out] == list(range(60))
     assert [r.temperature_f for r in out][-6:] == [70, 70, 70, 70, 75, 75]
     assert out[-1].temperature_label == "75 F" and out[0].temperature_label == "0 F"
+
+
+def test_prefix_aggregate_is_partition_independent(spark):
+    df = spark.range(600).selectExpr("id AS seq", "cast(id % 2 AS string) AS state",
+                                     "cast((id * 7919) % 101 AS long) AS v")
+    want = {}
+    best = {"0": -1, "1": -1}
+    total = {"0": 0, "1": 0}
+    for seq in range(600):
+        st, v = str(seq % 2), (seq * 7919) % 101
+        best[st] = max(best[st], v)
+        total[st] += v
+        want[seq] = (best[st], total[st])
+    for parts in (1, 5):
+        mx = ordering.prefix_aggregate(df.repartition(parts), F.col("v"), "max", "m",
+                                       [F.col("seq").asc()], within=["state"], partitions=parts)
+        sm = ordering.prefix_aggregate(mx, F.col("v"), "sum", "s", [F.col("seq").asc()],
+                                       within=["state"], partitions=parts)
+        got = {r.seq: (r.m, r.s) for r in sm.collect()}
+        assert got == want
