@@ -55,3 +55,45 @@ def reject_summary(rejects: dict[str, DataFrame]) -> DataFrame:
     parts = [df.select(F.lit(name).alias("source"), "reason") for name, df in rejects.items()]
     return (reduce(DataFrame.unionByName, parts)
             .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def delivery_lateness(positioned: DataFrame) -> DataFrame:
+    """Per arrival minute: how far messages are written out of arrival order.
+
+    ``positioned`` holds ``seq, arrival_time, file_key, row_index`` where the
+    last two give the order in which rows were written.  A message's lateness
+    is the newest arrival time written before it minus its own arrival time.
+    A repeated delivery is measured at its first copy.  The running maximum
+    is a distributed prefix scan over the write order.
+    """
+    from pulseboard.operators.ordering import prefix_aggregate
+    first = positioned.groupBy("seq").agg(
+        F.min_by(F.struct("file_key", "row_index", "arrival_time"),
+                 F.struct("file_key", "row_index")).alias("_f")) \
+        .select("seq", "_f.file_key", "_f.row_index", "_f.arrival_time")
+    ran = prefix_aggregate(first, F.unix_micros("arrival_time"), "max", "_newest",
+                           [F.col("file_key").asc(), F.col("row_index").asc()])
+    late_s = (F.col("_newest") - F.unix_micros("arrival_time")) / F.lit(1_000_000.0)
+    return ran.select(F.date_trunc("minute", "arrival_time").alias("minute"),
+                      late_s.alias("_late")) \
+        .groupBy("minute").agg(F.count(F.lit(1)).alias("messages"),
+                               F.count_if(F.col("_late") > 0).alias("late_messages"),
+                               F.max("_late").alias("max_lateness_s"))
+
+
+def device_clock_skew(stamped: DataFrame) -> DataFrame:
+    """Per region: how far device timestamps trail arrival times.
+
+    ``stamped`` holds readings with ``state, arrival_time, event_time`` (NULL
+    when the device time cannot be read).  Sizes the watermark of event-time
+    windows: readings behind by more than the allowed lateness are dropped.
+    """
+    behind = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    rows = stamped.select("state", F.col("event_time").isNotNull().alias("_ok"),
+                          behind.alias("_behind"))
+    return rows.groupBy("state").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if("_ok").alias("stamped"),
+        F.count_if(F.col("_behind") > 60).alias("behind_over_1m"),
+        F.max("_behind").alias("max_behind_s"),
+        F.avg("_behind").alias("mean_behind_s"))

@@ -144,3 +144,21 @@ def windows_as_aggregates(totals: DataFrame) -> DataFrame:
 def monitor_detail(spark: SparkSession, base: str) -> DataFrame:
     aggs = windows_as_aggregates(sliding_state_totals(spark, base))
     return series.detail_series(board.valid_metrics(aggs))
+
+
+def delivery_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """How far device messages are written out of arrival order, per minute."""
+    raw = spark.read.schema(tables.MESSAGE_SCHEMA).parquet(
+        tables.table_path(base, "device_messages"))
+    positioned = raw.select("seq", "arrival_time",
+                            F.col("_metadata.file_path").alias("file_key"),
+                            F.col("_metadata.row_index").alias("row_index"))
+    return quality.delivery_lateness(positioned)
+
+
+def device_clock_skew(spark: SparkSession, base: str) -> DataFrame:
+    """Per region, how far accepted readings' device timestamps trail their arrival."""
+    d = decoded(spark, base).filter(F.col("outcome") == ingest.READING)
+    rows = ingest.one_per_seq(d.select("seq", "state", "arrival_time",
+                                       ingest.event_time(F.col("timestamp")).alias("event_time")))
+    return quality.device_clock_skew(rows)

@@ -257,3 +257,18 @@ SELECT source, reason, count(*) AS rows FROM (
   UNION ALL SELECT 'aggregate', reason FROM agg_checked WHERE reason IS NOT NULL
   UNION ALL SELECT 'visit', reason FROM checked WHERE reason IS NOT NULL)
 GROUP BY source, reason""")
+
+#: Arrival time minus the device's own timestamp, per region.
+DEVICE_CLOCK_SKEW = "WITH " + DEVICE_OUTCOMES_CTE + r""",
+stamped AS (
+  SELECT state, arrival_time,
+         CASE WHEN regexp_full_match(substring(ts, 1, 23),
+                                     '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}')
+              THEN try_strptime(substring(ts, 1, 23), '%Y-%m-%dT%H:%M:%S.%g') END AS event_time
+  FROM device_readings),
+b AS (SELECT state, event_time IS NOT NULL AS ok,
+             (epoch_us(arrival_time) - epoch_us(event_time)) / 1e6 AS behind FROM stamped)
+SELECT state, count(*) AS readings, count(*) FILTER (WHERE ok) AS stamped,
+       count(*) FILTER (WHERE behind > 60) AS behind_over_1m,
+       max(behind) AS max_behind_s, avg(behind) AS mean_behind_s
+FROM b GROUP BY state"""

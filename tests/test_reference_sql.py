@@ -29,6 +29,7 @@ CASES = [
     (telemetry.monitor_board, telemetry_sql.MONITOR_BOARD, ()),
     (telemetry.monitor_detail, telemetry_sql.MONITOR_DETAIL, ()),
     (telemetry.reject_summary, telemetry_sql.REJECT_SUMMARY, ()),
+    (telemetry.device_clock_skew, telemetry_sql.DEVICE_CLOCK_SKEW, ()),
     (dashboard.state_detail_partial_feed, dashboard_sql.STATE_DETAIL_PARTIAL_FEED, ()),
     (dashboard.aggregate_source, dashboard_sql.AGGREGATE_SOURCE, ()),
     (dashboard.aggregate_rejects, dashboard_sql.AGGREGATE_REJECTS, ()),
