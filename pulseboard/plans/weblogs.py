@@ -77,3 +77,20 @@ def approx_page_count(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_pages_by_visits(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     return sketches.approx_top_pages(all_visits(spark, base), k)
+
+
+def top_pages_from_store(spark: SparkSession, prefix: str,
+                         max_files: int = visit_logs.DEFAULT_MAX_FILES, k: int = 20) -> DataFrame:
+    """The top-pages report straight from a store prefix of text log objects.
+
+    Lists the prefix (object bodies are not read), keeps the first
+    ``max_files`` data objects in key order, reads only those as text lines
+    and reports the page count and both top-``k`` rankings.
+    """
+    manifest = visit_logs.input_manifest(visit_logs.list_objects(spark, prefix), max_files)
+    keys = [r.object_key for r in manifest.collect()]
+    if not keys:
+        return spark.createDataFrame([], "ranking string, rank int, destURL string, "
+                                         "visits long, revenue double, total_pages long")
+    lines = visit_logs.read_text_objects(spark, keys)
+    return visits.top_pages_report(visits.page_popularity(visits.parse_visits(lines)), k)

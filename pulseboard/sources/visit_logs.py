@@ -58,6 +58,28 @@ def list_objects(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def read_text_objects(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read text objects as ``object_key, value`` lines (no CSV quoting)."""
-    return (spark.read.format("text").load(paths)
-            .select(F.col("_metadata.file_path").alias("object_key"), "value"))
+    """Read text objects as ``object_key, line_no, value`` (no CSV quoting).
+
+    Line numbers are 1-based within each object.  A large object is read as
+    several splits in parallel; each split numbers its own lines and adds the
+    line count of the object's earlier splits, taken from a table with one
+    row per split.  The tagged lines are checkpointed so counting and
+    numbering see the same rows.
+    """
+    from pulseboard.session import checkpoint_root
+    checkpoint_root(spark)
+    lines = (spark.read.format("text").load(paths)
+             .select(F.col("_metadata.file_path").alias("object_key"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_mid"), "value")
+             .checkpoint(eager=True))
+    blocks = lines.groupBy("object_key", "_block").agg(F.count(F.lit(1)).alias("_n"),
+                                                       F.min("_mid").alias("_first"))
+    earlier = Window.partitionBy("object_key").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("object_key", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = lines.join(bounded_broadcast(offsets), on=["object_key", "_block"])
+    return numbered.select("object_key",
+                           (F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1))
+                           .alias("line_no"), "value")
