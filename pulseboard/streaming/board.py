@@ -27,7 +27,7 @@ def aggregates_stream(messages: DataFrame) -> DataFrame:
 
 def _merger(table: VersionedTable):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
+        if table.is_committed(batch_id) or batch.isEmpty():
             return
         prev = table.latest(before=batch_id)
         rows = batch.select(*AGGREGATE_COLUMNS)

@@ -75,7 +75,7 @@ def start_state_detail(messages: DataFrame, table_path: str, checkpoint: str,
     metrics = valid_metrics(aggregates_stream(messages))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
+        if table.is_committed(batch_id) or batch.isEmpty():
             return
         merged = _merge(table.latest(before=batch_id), _long_points(batch), n)
         table.commit(batch_id, merged.coalesce(1))

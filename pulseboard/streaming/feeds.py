@@ -26,6 +26,10 @@ def _thin(step: int, out: AppendLog, counters: VersionedTable, keys: list[str],
     schema = ", ".join([f"{k} string" for k in keys] + ["total long"])
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        # Empty batches (watermark-only runs) change nothing; the next batch
+        # reads the last committed counters.
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         prev = counters.latest(before=batch_id)
         if prev is None:

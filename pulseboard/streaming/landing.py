@@ -28,7 +28,8 @@ def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path:
     rejects_log = AppendLog(spark, rejects_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if readings_log.is_committed(batch_id) and rejects_log.is_committed(batch_id):
+        if (readings_log.is_committed(batch_id) and rejects_log.is_committed(batch_id)) \
+                or batch.isEmpty():
             return
         decoded = ingest.decode_messages(batch).select(
             "seq", "arrival_time", "value", "outcome", "reason", "deviceGuid",
