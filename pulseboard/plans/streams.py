@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseboard.operators import visits
 from pulseboard.session import work_path
-from pulseboard.sources import tables
+from pulseboard.sources import tables, visit_logs
 from pulseboard.streaming import board, io, landing, monitor
 from pulseboard.streaming.storage import AppendLog
 
@@ -85,3 +86,68 @@ def state_board(spark: SparkSession, base: str) -> DataFrame:
     stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
     _wait(board.start_state_board(stream, f"{root}/board", f"{root}/ck", available_now=True))
     return board.read_board(spark, f"{root}/board", tables.region_names(spark, base))
+
+
+def message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine table written by the readings landing stream."""
+    root = work_path(spark, "message_rejects", fresh=True)
+    stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
+    _wait(landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/rejects",
+                                        f"{root}/ck", available_now=True))
+    return AppendLog(spark, f"{root}/rejects").rows()
+
+
+def _landed_aggregates(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    root = work_path(spark, name, fresh=True)
+    stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
+    _wait(landing.start_ingest_aggregates(stream, f"{root}/aggregates", f"{root}/rejects",
+                                          f"{root}/ck", available_now=True))
+    return f"{root}/aggregates", f"{root}/rejects"
+
+
+def aggregate_source(spark: SparkSession, base: str) -> DataFrame:
+    """Aggregates decoded from the feed read as a stream with a fixed schema."""
+    good, _ = _landed_aggregates(spark, base, "aggregate_source")
+    return AppendLog(spark, good).rows()
+
+
+def aggregate_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine table of undecodable feed messages."""
+    _, bad = _landed_aggregates(spark, base, "aggregate_rejects")
+    return AppendLog(spark, bad).rows()
+
+
+def rejected_visits(spark: SparkSession, base: str) -> DataFrame:
+    """The rejected-lines table written by the visits landing job."""
+    root = work_path(spark, "rejected_visits", fresh=True)
+    landing.ingest_visits(spark, tables.visit_lines(spark, base), f"{root}/visits")
+    return landing.landed_visit_rejects(spark, f"{root}/visits")
+
+
+def _written(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    path = work_path(spark, name, fresh=True)
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def top_pages_report(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The report over all visit logs, written to a table and read back."""
+    report = visits.top_pages_report(
+        visits.page_popularity(visits.parse_visits(tables.visit_lines(spark, base))), k)
+    return _written(spark, report, "top_pages_report")
+
+
+def top_pages(spark: SparkSession, base: str, max_files: int = visit_logs.DEFAULT_MAX_FILES,
+              k: int = 20) -> DataFrame:
+    """The report over the first ``max_files`` listed objects, with their rejected lines logged.
+
+    Rejected lines of the chosen objects are written to a table beside the
+    report, each with its field count and reason.
+    """
+    root = work_path(spark, "top_pages", fresh=True)
+    manifest = visit_logs.input_manifest(tables.log_objects(spark, base), max_files)
+    lines = visit_logs.visit_log_scan(manifest, tables.visit_lines(spark, base))
+    visits.rejected_visits(lines).write.parquet(f"{root}/rejected_lines")
+    report = visits.top_pages_report(visits.page_popularity(visits.parse_visits(lines)), k)
+    report.write.parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")

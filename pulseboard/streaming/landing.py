@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import ingest
+from pulseboard.operators.feed import AGGREGATE_COLUMNS, decode_aggregates
 from pulseboard.operators.visits import VISIT_FIELDS, split_lines
 from pulseboard.streaming import io
 from pulseboard.streaming.monitor import deduplicated
@@ -47,6 +48,30 @@ def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path:
     return io.with_trigger(writer, interval, available_now).start()
 
 
+def start_ingest_aggregates(messages: DataFrame, aggregates_path: str, rejects_path: str,
+                            checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
+                            available_now: bool = False, lateness: str = io.DEFAULT_LATENESS):
+    """Land the aggregate feed as decoded aggregates plus a quarantine of rejects."""
+    spark = messages.sparkSession
+    good_log = AppendLog(spark, aggregates_path)
+    bad_log = AppendLog(spark, rejects_path)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        if (good_log.is_committed(batch_id) and bad_log.is_committed(batch_id)) \
+                or batch.isEmpty():
+            return
+        decoded = decode_aggregates(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        good_log.append(batch_id, decoded.filter(F.col("reason").isNull())
+                        .select(*AGGREGATE_COLUMNS))
+        bad_log.append(batch_id, decoded.filter(F.col("reason").isNotNull())
+                       .select("seq", "arrival_time", "value", "reason"))
+        decoded.unpersist()
+
+    writer = (deduplicated(messages, lateness).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(land))
+    return io.with_trigger(writer, interval, available_now).start()
+
+
 def ingest_visits(spark: SparkSession, lines: DataFrame, table_path: str) -> int:
     """Classify every line once and commit a new version holding visits and rejects.
 
