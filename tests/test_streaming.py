@@ -98,3 +98,54 @@ def test_versioned_table_commit_is_idempotent(spark, tmp_path):
     assert not table.commit(0, spark.range(5))
     assert table.commit(1, spark.range(2))
     assert table.latest().count() == 2 and table.latest(before=1).count() == 3
+
+
+def test_ingest_rerun_and_resume_keep_each_seq_once(spark, tmp_path):
+    from pulseboard.streaming import landing
+    root = str(tmp_path)
+    rows = [(i, i * 0.5, envelope(_payload(i))) for i in range(60)]
+    rows += [(100, 10.0, envelope(timestamp="2016"))]
+
+    def run():
+        stream = io.message_stream(spark, f"{root}/in/*/*.parquet")
+        return landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/rejects",
+                                             f"{root}/ck", available_now=True)
+    _land(spark, f"{root}/in", "p0", rows[:30] + rows[:3])
+    _wait(run())
+    _land(spark, f"{root}/in", "p1", rows[30:] + rows[28:31])
+    _wait(run())
+    _wait(run())
+    readings = AppendLog(spark, f"{root}/readings").rows()
+    rejects = AppendLog(spark, f"{root}/rejects").rows()
+    assert readings.count() == 60 and readings.select("seq").distinct().count() == 60
+    assert [(r.seq, r.reason) for r in rejects.collect()] == [(100, "short_timestamp")]
+
+
+def test_visit_landing_rerun_replaces_version(spark, tmp_path):
+    from pulseboard.streaming import landing
+    lines = spark.createDataFrame([("o", 1, "1,u,d,1.5,a,c,l,w,3"), ("o", 2, "bad")],
+                                  "object_key string, line_no long, value string")
+    path = str(tmp_path / "visits")
+    landing.ingest_visits(spark, lines, path)
+    landing.ingest_visits(spark, lines, path)
+    assert landing.landed_visits(spark, path).count() == 1
+    assert landing.landed_visit_rejects(spark, path).count() == 1
+
+
+def test_board_restart_keeps_latest_rows(spark, tmp_path):
+    root = str(tmp_path)
+
+    def agg(st, t):
+        return json.dumps({"state": st, "count": 1, "pressure": 50.0, "temperature": t})
+
+    def run():
+        stream = io.message_stream(spark, f"{root}/in/*/*.parquet")
+        return board.start_state_board(stream, f"{root}/board", f"{root}/ck", available_now=True)
+    _land(spark, f"{root}/in", "p0", [(1, 0, agg("NY", 20.0)), (2, 1, agg("CA", 21.0))])
+    _wait(run())
+    _land(spark, f"{root}/in", "p1", [(3, 2, agg("NY", 25.0))])
+    _wait(run())
+    regions = spark.createDataFrame([], "state string, state_name string")
+    rows = {r.state: r.temperature for r in board.read_board(spark, f"{root}/board",
+                                                             regions).collect()}
+    assert rows == {"NY": 25.0, "CA": 21.0}
