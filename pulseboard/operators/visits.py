@@ -24,7 +24,7 @@ VISIT_FIELDS = ["sourceIP", "destURL", "visitDate", "adRevenue", "userAgent", "c
                 "languageCode", "searchWord", "duration"]
 
 #: Optional sign, digits with an optional fraction, optional exponent; blanks around.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+DECIMAL_TEXT = r"^\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*$"
 
 FIELD_COUNT = "field_count"
 BAD_REVENUE = "bad_revenue"

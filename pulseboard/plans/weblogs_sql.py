@@ -16,10 +16,10 @@ fields AS (
   FROM split),
 checked AS (
   SELECT *,
-    CASE WHEN n_fields = 9 AND regexp_full_match(f[4], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+    CASE WHEN n_fields = 9 AND regexp_full_match(f[4], '\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*')
          THEN TRY_CAST(regexp_replace(f[4], '^\s+|\s+$', '', 'g') AS DOUBLE) END AS revenue,
     CASE WHEN n_fields <> 9 THEN 'field_count'
-         WHEN NOT regexp_full_match(f[4], '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+         WHEN NOT regexp_full_match(f[4], '\s*[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\s*')
          THEN 'bad_revenue' END AS reason
   FROM fields),
 visits AS (

@@ -14,13 +14,14 @@ def _lines(spark, values):
 def test_field_rules(spark):
     lines = _lines(spark, ["1,u,d,1.5,a,c,l,w,3", "1,u,d,1.5,a,c,l,w,3,,", "1,u,d,1.5,a,c,l,w,",
                            '1,u,d,1.5,"a,b",c,l,w,3', "", "1,u,d,x,a,c,l,w,3", " ", ",,,",
-                           "1,u,d, 2.5E-1 ,a,c,l,w,3", "1,u,d,1.2.3,a,c,l,w,3"])
+                           "1,u,d, 2.5E-1 ,a,c,l,w,3", "1,u,d,1.2.3,a,c,l,w,3",
+                           "1,u,d,.5,a,c,l,w,3", "1,u,d,5.,a,c,l,w,3", "1,u,d,-7,a,c,l,w,3"])
     ok = {r.line_no: (r.destURL, r.adRevenue) for r in visits.parse_visits(lines).collect()}
-    assert ok == {1: ("u", 1.5), 2: ("u", 1.5), 9: ("u", 0.25)}
+    assert ok == {1: ("u", 1.5), 2: ("u", 1.5), 9: ("u", 0.25), 13: ("u", -7.0)}
     bad = {r.line_no: (r.n_fields, r.reason) for r in visits.rejected_visits(lines).collect()}
     assert bad == {3: (8, "field_count"), 4: (10, "field_count"), 5: (1, "field_count"),
                    6: (9, "bad_revenue"), 7: (1, "field_count"), 8: (0, "field_count"),
-                   10: (9, "bad_revenue")}
+                   10: (9, "bad_revenue"), 11: (9, "bad_revenue"), 12: (9, "bad_revenue")}
 
 
 def test_top_k_ties_break_by_url(spark):
