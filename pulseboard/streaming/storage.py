@@ -38,32 +38,34 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 class _Committed:
+    """Batch folders under ``data/`` and commit markers under ``_commits/``.
+
+    A marker is an empty file named ``<batch id>-<folder id>``, created
+    atomically after its folder is fully written; one listing of
+    ``_commits/`` therefore tells every committed batch and its folder.
+    """
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/_commits/{batch_id:012d}"
-
     def committed(self) -> list[tuple[int, str]]:
         """``(batch_id, data folder)`` of every committed batch, in batch order."""
         out = []
         for name in list_names(self.spark, f"{self.path}/_commits"):
-            marker = f"{self.path}/_commits/{name}"
-            if not exists(self.spark, f"{marker}/_SUCCESS"):
-                continue
-            folder = self.spark.read.text(marker).first()[0]
-            out.append((int(name), folder))
-        return out
+            batch, _, folder = name.partition("-")
+            if batch.isdigit() and folder:
+                out.append((int(batch), f"{self.path}/data/{name}"))
+        return sorted(out)
 
     def is_committed(self, batch_id: int) -> bool:
-        return exists(self.spark, f"{self._marker(batch_id)}/_SUCCESS")
+        return any(b == batch_id for b, _ in self.committed())
 
     def _write(self, batch_id: int, df: DataFrame) -> None:
-        folder = f"{self.path}/data/{batch_id:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(folder,)], "value string").coalesce(1) \
-            .write.mode("errorifexists").text(self._marker(batch_id))
+        name = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/data/{name}")
+        fs, marker = _fs(self.spark, f"{self.path}/_commits/{name}")
+        fs.create(marker, False).close()
 
 
 class VersionedTable(_Committed):
