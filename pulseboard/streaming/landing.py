@@ -88,7 +88,7 @@ def ingest_visits(spark: SparkSession, lines: DataFrame, table_path: str) -> int
         .alias("outcome"),
         *(F.col("adRevenue") if f == "adRevenue" else F.get(F.col("_fields"), i).alias(f)
           for i, f in enumerate(VISIT_FIELDS)))
-    table.commit(version, rows)
+    table.commit(version, rows, partition_by=["outcome"])
     return version
 
 

@@ -61,9 +61,13 @@ class _Committed:
     def is_committed(self, batch_id: int) -> bool:
         return any(b == batch_id for b, _ in self.committed())
 
-    def _write(self, batch_id: int, df: DataFrame) -> None:
+    def _write(self, batch_id: int, df: DataFrame,
+               partition_by: list[str] | None = None) -> None:
         name = f"{batch_id:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/data/{name}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/data/{name}")
         fs, marker = _fs(self.spark, f"{self.path}/_commits/{name}")
         fs.create(marker, False).close()
 
@@ -77,11 +81,11 @@ class VersionedTable(_Committed):
             return None
         return self.spark.read.parquet(versions[-1][1])
 
-    def commit(self, batch_id: int, df: DataFrame) -> bool:
+    def commit(self, batch_id: int, df: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Write ``df`` as version ``batch_id``; False when it was already committed."""
         if self.is_committed(batch_id):
             return False
-        self._write(batch_id, df)
+        self._write(batch_id, df, partition_by)
         return True
 
 
