@@ -150,18 +150,19 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
 
 #: Layout of the device timestamp text when read as event time (UTC).
 EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSZ"
 
 
 def event_time(timestamp: Column) -> Column:
-    """The first 23 characters of the timestamp text as a UTC time, else NULL.
+    """The first 23 characters of the timestamp text as a UTC instant, else NULL.
 
-    Anything after the milliseconds (a ``Z``, an offset) is ignored.  The
-    session time zone must be UTC (see :mod:`pulseboard.session`).
+    Anything after the milliseconds (a ``Z``, an offset) is ignored.  The text
+    is read with an explicit ``+0000`` offset, so the session time zone plays
+    no part.
     """
     stamp = F.substring(timestamp, 1, 23)
     return F.when(stamp.rlike(EVENT_TIME_PATTERN),
-                  F.try_to_timestamp(stamp, F.lit(EVENT_TIME_FORMAT)))
+                  F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit(EVENT_TIME_FORMAT)))
 
 
 def time_of_day(timestamp: Column) -> Column:

@@ -149,3 +149,20 @@ def test_board_restart_keeps_latest_rows(spark, tmp_path):
     rows = {r.state: r.temperature for r in board.read_board(spark, f"{root}/board",
                                                              regions).collect()}
     assert rows == {"NY": 25.0, "CA": 21.0}
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, tmp_path):
+    root = str(tmp_path)
+    rows = [(i, i * 0.7, envelope(_payload(i))) for i in range(40)]
+    _land(spark, f"{root}/in", "p0", rows)
+    stream = io.message_stream(spark, f"{root}/in/*/*.parquet")
+    feed, rejects = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/rej",
+                                                f"{root}/ck", interval="1 second")
+    try:
+        assert feed.isActive
+        feed.processAllAvailable()
+        rejects.processAllAvailable()
+    finally:
+        feed.stop()
+        rejects.stop()
+    assert spark.read.parquet(f"{root}/out").count() == 15 * 40
