@@ -195,9 +195,29 @@ def filter_notification_type(envelopes: DataFrame,
     return envelopes.filter(J.ascii_lower(F.col("notification")) == J.ascii_lower(F.lit(name)))
 
 
-def parse_readings(messages: DataFrame, notification: str = READING_NOTIFICATION) -> DataFrame:
-    """Typed readings of all accepted messages."""
-    return readings_from_decoded(decode_messages(messages, notification))
+class RejectedInput(ValueError):
+    """Raised in strict mode when an input cannot be decoded."""
+
+
+def raise_if_any(rejects: DataFrame, what: str) -> None:
+    """Fail with the first reject (reads at most one row)."""
+    first = rejects.limit(1).collect()
+    if first:
+        raise RejectedInput(f"{what}: {first[0].asDict()}")
+
+
+def parse_readings(messages: DataFrame, notification: str = READING_NOTIFICATION,
+                   strict: bool = False) -> DataFrame:
+    """Typed readings of all accepted messages.
+
+    With ``strict`` the job fails on the first rejected message instead of
+    leaving it to :func:`message_rejects`.
+    """
+    decoded = decode_messages(messages, notification)
+    if strict:
+        raise_if_any(decoded.filter(F.col("outcome") == REJECTED)
+                     .select("seq", "reason", "value"), "rejected device message")
+    return readings_from_decoded(decoded)
 
 
 def message_rejects(messages: DataFrame, notification: str = READING_NOTIFICATION) -> DataFrame:

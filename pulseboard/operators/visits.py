@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulseboard.operators.ingest import raise_if_any
 from pulseboard.operators.ordering import number_rows, top_k
 from pulseboard.session import checkpoint_root
 
@@ -50,8 +51,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return out.select("*", revenue.alias("adRevenue"), reason.alias("reason"))
 
 
-def parse_visits(lines: DataFrame) -> DataFrame:
-    """Accepted lines as the nine visit fields; ``adRevenue`` is a double."""
+def parse_visits(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Accepted lines as the nine visit fields; ``adRevenue`` is a double.
+
+    With ``strict`` the job fails on the first line that is not accepted.
+    """
+    if strict:
+        raise_if_any(rejected_visits(lines), "rejected visit line")
     s = split_lines(lines).filter(F.col("reason").isNull())
     cols: list[Column] = []
     for i, name in enumerate(VISIT_FIELDS):

@@ -66,3 +66,15 @@ def test_time_of_day_and_law(spark):
     rejects = ingest.message_rejects(msgs).collect()
     assert [(r.seq, r.reason) for r in rejects] == [(2, "short_timestamp")]
     assert len(readings) + len(rejects) + 1 == 3
+
+
+def test_strict_mode_raises_on_first_reject(spark):
+    import pytest
+    from pulseboard.operators import visits
+    ok = messages(spark, [(1, 0, envelope())])
+    assert ingest.parse_readings(ok, strict=True).count() == 1
+    with pytest.raises(ingest.RejectedInput):
+        ingest.parse_readings(messages(spark, [(2, 0, "{")]), strict=True)
+    lines = spark.createDataFrame([("o", 1, "a,b")], "object_key string, line_no long, value string")
+    with pytest.raises(ingest.RejectedInput):
+        visits.parse_visits(lines, strict=True)
