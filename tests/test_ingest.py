@@ -36,6 +36,7 @@ def test_other_type_is_dropped_not_rejected(spark):
 
 
 def test_reject_reasons(spark):
+    # Truncated and mistyped messages, made up for the test.
     cases = {
         envelope()[:40]: "malformed",
         envelope('{"temp":22.5,"pres'): "malformed",

@@ -15,6 +15,7 @@ from tests.helpers import envelope, messages
 
 
 def _payload(i):
+    """A made-up reading payload."""
     return {"temp": 20.0 + i % 5, "pressure": 50.0 + i % 3, "county": i % 4,
             "state": ["NY", "CA", "TX"][i % 3]}
 

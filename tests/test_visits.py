@@ -12,6 +12,7 @@ def _lines(spark, values):
 
 
 def test_field_rules(spark):
+    # Made-up visit lines, several deliberately malformed.
     lines = _lines(spark, ["1,u,d,1.5,a,c,l,w,3", "1,u,d,1.5,a,c,l,w,3,,", "1,u,d,1.5,a,c,l,w,",
                            '1,u,d,1.5,"a,b",c,l,w,3', "", "1,u,d,x,a,c,l,w,3", " ", ",,,",
                            "1,u,d, 2.5E-1 ,a,c,l,w,3", "1,u,d,1.2.3,a,c,l,w,3",
