@@ -90,11 +90,16 @@ class VersionedTable(_Committed):
 
 
 class ChangelogTable(_Committed):
-    """Rows appended per batch; the table is the latest row per key."""
+    """Rows appended per batch; the table is the latest row per key.
+
+    :meth:`compact` writes the current rows as a snapshot; readers then start
+    from the newest snapshot and only the batches committed after it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         super().__init__(spark, path)
         self.keys = keys
+        self.snapshots = VersionedTable(spark, f"{self.path}/_snapshots")
 
     def append(self, batch_id: int, df: DataFrame) -> bool:
         if self.is_committed(batch_id):
@@ -103,14 +108,27 @@ class ChangelogTable(_Committed):
         return True
 
     def current(self) -> DataFrame | None:
-        folders = [f for _, f in self.committed()]
-        if not folders:
+        snaps = self.snapshots.committed()
+        since = snaps[-1][0] if snaps else -1
+        folders = [f for b, f in self.committed() if b > since]
+        parts = [self.spark.read.parquet(*folders)] if folders else []
+        if snaps:
+            parts.append(self.spark.read.parquet(snaps[-1][1]))
+        if not parts:
             return None
-        rows = self.spark.read.parquet(*folders)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         cols = [c for c in rows.columns if c != "_batch"]
         best = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
         return best.select("_r.*")
 
+    def compact(self, batch_id: int) -> bool:
+        """Snapshot the current rows as of ``batch_id`` (a committed batch)."""
+        cur = self.current()
+        if cur is None or self.snapshots.is_committed(batch_id):
+            return False
+        return self.snapshots.commit(batch_id, cur.withColumn("_batch",
+                                                              F.lit(batch_id).cast("long")))
+
 
 class AppendLog(_Committed):
     """Rows appended per batch; the table is all committed rows."""

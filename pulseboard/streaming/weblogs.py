@@ -3,7 +3,8 @@
 * :func:`start_page_popularity` -- a streaming aggregation (update mode): the
   state store holds running totals per page and each micro-batch appends the
   pages it changed to a changelog table; the table's current rows are the
-  totals.
+  totals.  Every ``compact_every`` batches the table is snapshotted so readers
+  never scan the whole history.
 * :func:`merge_visit_batch` -- a batch upsert: the totals of objects not merged
   before are added to a stored table, and the merged object keys are recorded,
   so rerunning a batch adds nothing.
@@ -22,13 +23,19 @@ from pulseboard.streaming.storage import ChangelogTable, VersionedTable
 
 def start_page_popularity(lines: DataFrame, table_path: str, rejects_path: str,
                           checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
-                          available_now: bool = False):
+                          available_now: bool = False, compact_every: int = 50):
     spark = lines.sparkSession
     totals = page_popularity(parse_visits(lines))
     log = ChangelogTable(spark, table_path, ["destURL"])
+
+    def record(df: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, df)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            log.compact(batch_id)
+
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", f"{checkpoint}/totals")
-              .foreachBatch(lambda df, batch_id: log.append(batch_id, df)))
+              .foreachBatch(record))
     query = io.with_trigger(writer, interval, available_now).start()
     rejects = io.write_table(rejected_visits(lines), rejects_path, f"{checkpoint}/rejects",
                              interval, available_now)

@@ -167,3 +167,14 @@ def test_processing_time_trigger_runs_until_stopped(spark, tmp_path):
         feed.stop()
         rejects.stop()
     assert spark.read.parquet(f"{root}/out").count() == 15 * 40
+
+
+def test_changelog_compaction_keeps_latest_rows(spark, tmp_path):
+    from pulseboard.streaming.storage import ChangelogTable
+    log = ChangelogTable(spark, str(tmp_path / "log"), ["k"])
+    log.append(0, spark.createDataFrame([("a", 1), ("b", 1)], "k string, v long"))
+    log.append(1, spark.createDataFrame([("a", 2)], "k string, v long"))
+    assert log.compact(1)
+    log.append(2, spark.createDataFrame([("b", 3), ("c", 1)], "k string, v long"))
+    got = {r.k: r.v for r in log.current().collect()}
+    assert got == {"a": 2, "b": 3, "c": 1}
