@@ -252,3 +252,16 @@ def _over(source_sql: str) -> str:
 
 #: The detail series as seen through the one-in-three feed.
 STATE_DETAIL_PARTIAL_FEED = STATE_DETAIL.replace(AGGREGATES_CTE, _over(DECIMATE_FEED), 1)
+
+#: Newest 60 held values per state and tick, oldest first, zero-padded on the left.
+TRAILING_SERIES = SAMPLE_AND_HOLD.replace("""SELECT state, tick, make_timestamp(tick * 750000) AS tick_time,
+       temperature_f, dew_point_f, humidity
+FROM filled""", """SELECT state, tick,
+  list_concat(list_transform(range(60 - len(t)), lambda x: 0.0::DOUBLE), t) AS temperature_f,
+  list_concat(list_transform(range(60 - len(d)), lambda x: 0.0::DOUBLE), d) AS dew_point_f,
+  list_concat(list_transform(range(60 - len(h)), lambda x: 0.0::DOUBLE), h) AS humidity
+FROM (
+  SELECT state, tick, list(temperature_f) OVER w AS t, list(dew_point_f) OVER w AS d,
+         list(humidity) OVER w AS h
+  FROM filled
+  WINDOW w AS (PARTITION BY state ORDER BY tick ROWS BETWEEN 59 PRECEDING AND CURRENT ROW))""")
