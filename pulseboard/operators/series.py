@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.metrics import label
 from pulseboard.operators.ordering import number_rows, prefix_aggregate
 from pulseboard.operators.windows import floor_div
+from pulseboard.session import checkpoint_root
 
 TICK_MS = 750
 SERIES_POINTS = 60
@@ -82,19 +83,26 @@ def hold_forward(points: DataFrame, states: DataFrame, lo: int, hi: int,
     return held.filter(c("_grid") == 1).drop("_grid")
 
 
-def tick_range(metrics: DataFrame) -> tuple[int, int]:
-    """Ticks of the earliest and latest arrival (two scalars)."""
-    row = metrics.agg(F.min(tick_of(F.col("arrival_time"))).alias("lo"),
-                      F.max(tick_of(F.col("arrival_time"))).alias("hi")).first()
+def tick_range(points: DataFrame) -> tuple[int, int]:
+    """Smallest and largest ``tick`` (two scalars)."""
+    row = points.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).first()
     return int(row["lo"]), int(row["hi"])
 
 
+def ticked_points(metrics: DataFrame, order_col: str = "seq") -> DataFrame:
+    """:func:`first_per_tick`, checkpointed: the tick range, the regions and the fill
+    all read this small table instead of recomputing the input three times."""
+    checkpoint_root(metrics.sparkSession)
+    return first_per_tick(metrics, order_col).checkpoint(eager=True)
+
+
 def sample_and_hold(metrics: DataFrame, order_col: str = "seq",
                     chunk: int = CHUNK_TICKS) -> DataFrame:
     """Every state seen, every tick from the first to the last arrival, held metrics."""
-    lo, hi = tick_range(metrics)
-    states = metrics.select("state").distinct()
-    held = hold_forward(first_per_tick(metrics, order_col), states, lo, hi, chunk=chunk)
+    points = ticked_points(metrics, order_col)
+    lo, hi = tick_range(points)
+    states = points.select("state").distinct()
+    held = hold_forward(points, states, lo, hi, chunk=chunk)
     return held.select("state", "tick", tick_time(F.col("tick")).alias("tick_time"), *METRICS)
 
 
@@ -162,10 +170,11 @@ def paced_series(metrics: DataFrame) -> DataFrame:
 def detail_series(metrics: DataFrame, order_col: str = "seq",
                   n: int = SERIES_POINTS) -> DataFrame:
     """Per state the last ``n`` ticks up to the latest arrival, held values and labels."""
-    _, hi = tick_range(metrics)
+    points = ticked_points(metrics, order_col)
+    _, hi = tick_range(points)
     lo = hi - n + 1
-    states = metrics.select("state").distinct()
-    held = hold_forward(first_per_tick(metrics, order_col), states, lo, hi, chunk=n)
+    states = points.select("state").distinct()
+    held = hold_forward(points, states, lo, hi, chunk=n)
     return held.select(
         "state", (F.col("tick") - F.lit(lo)).cast("int").alias("position"),
         tick_time(F.col("tick")).alias("tick_time"), *METRICS,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pulseboard.functions.encode import aggregate_json, reading_json
 from pulseboard.operators import board, feed, ingest, lookup, quality, series, windows
 from pulseboard.operators.visits import rejected_visits as _rejected_visits
+from pulseboard.session import checkpoint_root
 from pulseboard.sources import tables
 
 def decoded(spark: SparkSession, base: str) -> DataFrame:
@@ -119,19 +120,19 @@ def state_window_metrics(spark: SparkSession, base: str) -> DataFrame:
     return board.state_window_metrics(sliding_state_totals(spark, base))
 
 
-def latest_complete_window_end(reads: DataFrame):
-    """The latest arrival among ``reads``, rounded down to a whole 2 s since the epoch."""
-    slide = windows.SLIDE_SECONDS * windows.MICROS
-    return reads.agg(F.timestamp_micros(windows.floor_div(F.max(F.unix_micros("arrival_time")),
-                                                           slide) * F.lit(slide))).first()[0]
-
-
 def monitor_board(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    reads = readings(spark, base)
+    """The board from the monitor's own windows as of ``as_of``.
+
+    By default ``as_of`` is the latest arrival rounded down to a whole 2 s,
+    which is exactly the latest window start; the window totals are
+    checkpointed so that finding it does not recompute them.
+    """
+    totals = sliding_state_totals(spark, base)
     if as_of is None:
-        as_of = latest_complete_window_end(reads)
-    return board.monitor_board(windows.sliding_state_totals(reads),
-                               tables.region_names(spark, base), as_of)
+        checkpoint_root(spark)
+        totals = totals.checkpoint(eager=True)
+        as_of = totals.agg(F.max("window_start")).first()[0]
+    return board.monitor_board(totals, tables.region_names(spark, base), as_of)
 
 
 def windows_as_aggregates(totals: DataFrame) -> DataFrame:
