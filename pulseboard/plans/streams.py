@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.operators import visits
+from pulseboard.operators import ingest, visits
 from pulseboard.session import work_path
 from pulseboard.sources import tables, visit_logs
 from pulseboard.streaming import board, io, landing, monitor
@@ -89,12 +89,10 @@ def state_board(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """The quarantine table written by the readings landing stream."""
-    root = work_path(spark, "message_rejects", fresh=True)
-    stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _wait(landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/rejects",
-                                        f"{root}/ck", available_now=True))
-    return AppendLog(spark, f"{root}/rejects").rows()
+    """Rejected device messages written to a quarantine table and read back."""
+    path = work_path(spark, "message_rejects", fresh=True)
+    ingest.message_rejects(tables.device_messages(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _landed_aggregates(spark: SparkSession, base: str, name: str) -> tuple[str, str]:

@@ -23,6 +23,20 @@ def readings(spark: SparkSession, base: str) -> DataFrame:
     return ingest.readings_from_decoded(decoded(spark, base))
 
 
+#: Reading columns the region totals need.
+TOTALS_COLUMNS = ["seq", "arrival_time", "state", "county", "pressure", "temperature"]
+
+
+def totals_input(spark: SparkSession, base: str) -> DataFrame:
+    """Readings narrowed to what the totals need before the per-seq dedup.
+
+    Catalyst cannot drop columns below a ``distinct``, so narrowing first keeps
+    the device id and timestamp text out of the dedup exchange.
+    """
+    d = decoded(spark, base).filter(F.col("outcome") == ingest.READING)
+    return ingest.one_per_seq(d.select(*TOTALS_COLUMNS))
+
+
 def parse_envelopes(spark: SparkSession, base: str) -> DataFrame:
     return ingest.parse_envelopes(tables.device_messages(spark, base))
 
@@ -53,7 +67,7 @@ def state_names(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unknown_region_codes(spark: SparkSession, base: str) -> DataFrame:
-    return lookup.unknown_region_codes(readings(spark, base), tables.region_names(spark, base))
+    return lookup.unknown_region_codes(totals_input(spark, base), tables.region_names(spark, base))
 
 
 def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
@@ -64,11 +78,11 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 
 
 def state_totals(spark: SparkSession, base: str) -> DataFrame:
-    return windows.state_totals(readings(spark, base))
+    return windows.state_totals(totals_input(spark, base))
 
 
 def sliding_state_totals(spark: SparkSession, base: str) -> DataFrame:
-    return windows.sliding_state_totals(readings(spark, base))
+    return windows.sliding_state_totals(totals_input(spark, base))
 
 
 def sliding_readings_replay(spark: SparkSession, base: str) -> DataFrame:
