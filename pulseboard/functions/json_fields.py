@@ -73,3 +73,27 @@ def as_int(value: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Fold only ASCII letters to lower case; other characters are untouched."""
     return F.translate(text, _UPPER, _LOWER)
+
+
+# Checks on a precomputed type name (the result of :func:`json_type`), so a
+# field's type is derived once however many checks read it.
+
+def name_absent_or_null(type_name: Column) -> Column:
+    """An absent key has no type; a JSON ``null`` has type ``VOID``."""
+    return type_name.isNull() | (type_name == F.lit("VOID"))
+
+
+def name_is_string(type_name: Column) -> Column:
+    return type_name == F.lit("STRING")
+
+
+def name_is_integer(type_name: Column) -> Column:
+    return type_name == F.lit("BIGINT")
+
+
+def name_is_number(type_name: Column) -> Column:
+    return type_name.isin("BIGINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
+
+
+def name_is_object(type_name: Column) -> Column:
+    return type_name.startswith("OBJECT")

@@ -23,22 +23,29 @@ DEFAULT_STEP = 2
 
 
 def decode_aggregates(messages: DataFrame) -> DataFrame:
-    """Every message with ``reason`` (NULL when accepted) and the typed fields."""
+    """Every message with ``reason`` (NULL when accepted) and the typed fields.
+
+    The text is parsed once into a variant; each field's JSON type name is
+    derived once and the checks compare those names.
+    """
     c = F.col
+    keys = ("state", "county", "count", "pressure", "temperature")
     rows = messages.select("seq", "arrival_time", "value",
                            F.explode(F.array(J.parse(c("value")))).alias("_v"))
-    rows = rows.select("seq", "arrival_time", "value",
-                       J.is_object(c("_v")).alias("_obj"),
-                       *(J.field(c("_v"), k).alias(f"_{k}")
-                         for k in ("state", "county", "count", "pressure", "temperature")))
-    st, co, n, pr, te = (c(f"_{k}") for k in ("state", "county", "count", "pressure",
-                                                "temperature"))
-    missing = (J.is_absent_or_null(st) | J.is_absent_or_null(n) | J.is_absent_or_null(pr)
-               | J.is_absent_or_null(te))
-    county_bad = ~J.is_absent_or_null(co) & (~J.is_integer_token(co) | J.as_int(co).isNull())
-    badtype = (~J.is_string(st) | ~J.is_integer_token(n) | J.as_long(n).isNull()
-               | (J.as_long(n) < 0) | ~J.is_number(pr) | ~J.is_number(te) | county_bad)
-    reason = (F.when(c("_obj").isNull() | ~c("_obj"), F.lit(MALFORMED))
+    rows = rows.select("seq", "arrival_time", "value", J.json_type(c("_v")).alias("_t"),
+                       *(J.field(c("_v"), k).alias(f"_{k}") for k in keys))
+    rows = rows.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in keys))
+    st, co, n, pr, te = (c(f"_{k}") for k in keys)
+    missing = (J.name_absent_or_null(c("_t_state")) | J.name_absent_or_null(c("_t_count"))
+               | J.name_absent_or_null(c("_t_pressure"))
+               | J.name_absent_or_null(c("_t_temperature")))
+    county_bad = ~J.name_absent_or_null(c("_t_county")) & (
+        ~J.name_is_integer(c("_t_county")) | J.as_int(co).isNull())
+    badtype = (~J.name_is_string(c("_t_state")) | ~J.name_is_integer(c("_t_count"))
+               | J.as_long(n).isNull() | (J.as_long(n) < 0)
+               | ~J.name_is_number(c("_t_pressure")) | ~J.name_is_number(c("_t_temperature"))
+               | county_bad)
+    reason = (F.when(c("_t").isNull() | ~J.name_is_object(c("_t")), F.lit(MALFORMED))
               .when(missing, F.lit(MISSING_FIELD))
               .when(badtype, F.lit(MALFORMED)))
     rows = rows.select("*", reason.alias("reason"))
@@ -46,7 +53,7 @@ def decode_aggregates(messages: DataFrame) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(
         "seq", "arrival_time", "value", "reason",
         F.when(ok, J.as_string(st)).alias("state"),
-        F.when(ok & ~J.is_absent_or_null(co), J.as_int(co)).alias("county"),
+        F.when(ok & ~J.name_absent_or_null(c("_t_county")), J.as_int(co)).alias("county"),
         F.when(ok, J.as_long(n)).alias("count"),
         F.when(ok, J.as_double(pr)).alias("pressure"),
         F.when(ok, J.as_double(te)).alias("temperature"),

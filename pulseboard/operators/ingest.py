@@ -20,6 +20,8 @@ read typed fields from it.  Repeated deliveries of a message share its ``seq``;
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,23 +84,25 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
     deviceGuid, notification, timestamp, parameters, state, county, pressure,
     temperature``.  ``envelope_ok`` marks messages whose envelope is valid
     (the rows of :func:`parse_envelopes`).  Rows are not deduplicated.
+
+    Each JSON level is parsed once; each field's JSON type name is derived once
+    and every check compares that name.
     """
     c = F.col
+    env_keys = ("deviceGuid", "notification", "timestamp", "parameters")
     env = messages.select("seq", "arrival_time", "value", _parse_once(c("value"), "_v"))
-    env = env.select(
-        "seq", "arrival_time", "value",
-        J.is_object(c("_v")).alias("_is_obj"),
-        *(J.field(c("_v"), k).alias(f"_{k}")
-          for k in ("deviceGuid", "notification", "timestamp", "parameters")),
-    )
+    env = env.select("seq", "arrival_time", "value", J.json_type(c("_v")).alias("_t"),
+                     *(J.field(c("_v"), k).alias(f"_{k}") for k in env_keys))
     env = env.select("*", J.field(c("_parameters"), "jsonString").alias("_js"))
-    env_missing = (J.is_absent_or_null(c("_deviceGuid")) | J.is_absent_or_null(c("_notification"))
-                   | J.is_absent_or_null(c("_timestamp")) | J.is_absent_or_null(c("_parameters")))
-    env_badtype = (~J.is_string(c("_deviceGuid")) | ~J.is_string(c("_notification"))
-                   | ~J.is_string(c("_timestamp")) | ~J.is_object(c("_parameters"))
-                   | (c("_js").isNotNull() & ~J.is_string(c("_js"))))
+    env = env.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in env_keys),
+                     J.json_type(c("_js")).alias("_t_js"))
+    env_missing = reduce(lambda a, b: a | b,
+                         (J.name_absent_or_null(c(f"_t_{k}")) for k in env_keys))
+    env_badtype = (~J.name_is_string(c("_t_deviceGuid")) | ~J.name_is_string(c("_t_notification"))
+                   | ~J.name_is_string(c("_t_timestamp")) | ~J.name_is_object(c("_t_parameters"))
+                   | (c("_js").isNotNull() & ~J.name_is_string(c("_t_js"))))
     env_reason = _first_failure(
-        (c("_is_obj").isNull() | ~c("_is_obj"), MALFORMED),
+        (c("_t").isNull() | ~J.name_is_object(c("_t")), MALFORMED),
         (env_missing, MISSING_FIELD),
         (env_badtype, MALFORMED),
     )
@@ -115,16 +119,19 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
                            & (J.ascii_lower(c("notification")) == wanted)).alias("_kept"))
 
     # The payload is parsed only for messages of the wanted type.
+    keys = ("state", "county", "pressure", "temp")
     rows = env.select("*", _parse_once(F.when(c("_kept"), c("parameters")), "_p"))
-    rows = rows.select("*", *(J.field(c("_p"), k).alias(f"_{k}")
-                              for k in ("state", "county", "pressure", "temp")))
-    st, co, pr, te = (c(f"_{k}") for k in ("state", "county", "pressure", "temp"))
-    payload_missing = (J.is_absent_or_null(st) | J.is_absent_or_null(co)
-                       | J.is_absent_or_null(pr) | J.is_absent_or_null(te))
-    payload_badtype = (~(J.is_string(st) | J.is_number(st)) | ~J.is_integer_token(co)
-                       | J.as_int(co).isNull() | ~J.is_number(pr) | ~J.is_number(te))
+    rows = rows.select("*", J.json_type(c("_p")).alias("_t_p"),
+                       *(J.field(c("_p"), k).alias(f"_{k}") for k in keys))
+    rows = rows.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in keys))
+    st, co, pr, te = (c(f"_{k}") for k in keys)
+    payload_missing = reduce(lambda a, b: a | b,
+                             (J.name_absent_or_null(c(f"_t_{k}")) for k in keys))
+    payload_badtype = (~(J.name_is_string(c("_t_state")) | J.name_is_number(c("_t_state")))
+                       | ~J.name_is_integer(c("_t_county")) | J.as_int(co).isNull()
+                       | ~J.name_is_number(c("_t_pressure")) | ~J.name_is_number(c("_t_temp")))
     payload_reason = _first_failure(
-        (c("_p").isNull() | ~J.is_object(c("_p")), MALFORMED),
+        (c("_t_p").isNull() | ~J.name_is_object(c("_t_p")), MALFORMED),
         (F.length("timestamp") < MIN_TIMESTAMP_CHARS, SHORT_TIMESTAMP),
         (payload_missing, MISSING_FIELD),
         (payload_badtype, MALFORMED),
