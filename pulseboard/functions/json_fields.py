@@ -31,27 +31,15 @@ def json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
 
-def is_object(value: Column) -> Column:
-    return json_type(value).startswith("OBJECT")
+def object_or_null(variant: Column, text: Column) -> Column:
+    """``OBJECT`` when ``text`` parsed (``variant`` not NULL) into a JSON object.
 
-
-def is_absent_or_null(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
-
-
-def is_string(value: Column) -> Column:
-    return json_type(value) == F.lit("STRING")
-
-
-def is_integer_token(value: Column) -> Column:
-    """True for a JSON number written without fraction or exponent."""
-    return json_type(value) == F.lit("BIGINT")
-
-
-def is_number(value: Column) -> Column:
-    t = json_type(value)
-    return (t == F.lit("BIGINT")) | t.startswith("DECIMAL") | (t == F.lit("DOUBLE")) \
-        | (t == F.lit("FLOAT"))
+    A valid JSON text is an object exactly when its first non-blank character is
+    ``{``; testing that avoids building the type name of a large object.
+    """
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.when(variant.isNotNull(),
+                  F.when(first == F.lit("{"), F.lit("OBJECT")).otherwise(F.lit("OTHER")))
 
 
 def as_string(value: Column) -> Column:
@@ -75,7 +63,7 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _LOWER)
 
 
-# Checks on a precomputed type name (the result of :func:`json_type`), so a
+# Checks on a type name computed once per field by :func:`json_type`, so a
 # field's type is derived once however many checks read it.
 
 def name_absent_or_null(type_name: Column) -> Column:

@@ -32,7 +32,8 @@ def decode_aggregates(messages: DataFrame) -> DataFrame:
     keys = ("state", "county", "count", "pressure", "temperature")
     rows = messages.select("seq", "arrival_time", "value",
                            F.explode(F.array(J.parse(c("value")))).alias("_v"))
-    rows = rows.select("seq", "arrival_time", "value", J.json_type(c("_v")).alias("_t"),
+    rows = rows.select("seq", "arrival_time", "value",
+                       J.object_or_null(c("_v"), c("value")).alias("_t"),
                        *(J.field(c("_v"), k).alias(f"_{k}") for k in keys))
     rows = rows.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in keys))
     st, co, n, pr, te = (c(f"_{k}") for k in keys)

@@ -91,7 +91,8 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
     c = F.col
     env_keys = ("deviceGuid", "notification", "timestamp", "parameters")
     env = messages.select("seq", "arrival_time", "value", _parse_once(c("value"), "_v"))
-    env = env.select("seq", "arrival_time", "value", J.json_type(c("_v")).alias("_t"),
+    env = env.select("seq", "arrival_time", "value",
+                     J.object_or_null(c("_v"), c("value")).alias("_t"),
                      *(J.field(c("_v"), k).alias(f"_{k}") for k in env_keys))
     env = env.select("*", J.field(c("_parameters"), "jsonString").alias("_js"))
     env = env.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in env_keys),
@@ -121,7 +122,7 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
     # The payload is parsed only for messages of the wanted type.
     keys = ("state", "county", "pressure", "temp")
     rows = env.select("*", _parse_once(F.when(c("_kept"), c("parameters")), "_p"))
-    rows = rows.select("*", J.json_type(c("_p")).alias("_t_p"),
+    rows = rows.select("*", J.object_or_null(c("_p"), c("parameters")).alias("_t_p"),
                        *(J.field(c("_p"), k).alias(f"_{k}") for k in keys))
     rows = rows.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in keys))
     st, co, pr, te = (c(f"_{k}") for k in keys)
