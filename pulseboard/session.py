@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,9 +57,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
-    """A path under the shared checkpoint folder; ``fresh`` adds a unique leaf."""
+    """A path under the shared checkpoint folder; ``fresh`` adds a unique leaf.
+
+    Works for local paths and file-system URIs alike (``hdfs://``, ``s3a://``).
+    """
     segments = [checkpoint_root(spark), "pulseboard", *parts]
     if fresh:
         segments.append(uuid.uuid4().hex)
-    return os.path.join(*segments) if not segments[0].startswith(("s3", "hdfs", "gs", "abfs")) \
-        else "/".join(segments)
+    return "/".join(segments)
