@@ -21,6 +21,17 @@ from pulseboard.operators.lookup import bounded_broadcast
 from pulseboard.session import checkpoint_root
 
 
+def _attach(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a per-partition summary back on ``_pid`` and ``keys`` (NULL keys match NULL)."""
+    renamed = summary.select(F.col("_pid").alias("_s_pid"),
+                             *(F.col(k).alias(f"_s_{k}") for k in keys),
+                             *(c for c in summary.columns if c != "_pid" and c not in keys))
+    cond = [F.col("_pid") == F.col("_s_pid")] + [F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+                                                 for k in keys]
+    side = F.broadcast(renamed) if not keys else bounded_broadcast(renamed)
+    return rows.join(side, on=cond).drop("_s_pid", *(f"_s_{k}" for k in keys))
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "n",
                 within: list[str] | None = None, partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` within ``within`` keys.
@@ -43,8 +54,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "n",
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", *keys, "_first",
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    offsets = F.broadcast(offsets) if not keys else bounded_broadcast(offsets)
-    return (tagged.join(offsets, on=["_pid", *keys])
+    return (_attach(tagged, offsets, keys)
             .withColumn(name, F.col("_off") + F.col("_mid") - F.col("_first") + F.lit(1))
             .drop("_pid", "_mid", "_first", "_off"))
 
@@ -87,8 +97,7 @@ def prefix_aggregate(df: DataFrame, value: Column, how: str, name: str, order: l
     upto = Window.partitionBy("_pid", *keys).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, 0)
     local = tagged.withColumn("_local", agg("_v").over(upto))
-    prior = F.broadcast(prior) if not keys else bounded_broadcast(prior)
-    joined = local.join(prior, on=["_pid", *keys])
+    joined = _attach(local, prior, keys)
     combined = (F.col("_local") + F.coalesce(F.col("_prior"), F.lit(0)) if how == "sum"
                 else F.coalesce(F.greatest(F.col("_local"), F.col("_prior")), F.col("_local")))
     return joined.withColumn(name, combined).drop("_v", "_pid", "_part", "_prior", "_local")

@@ -98,3 +98,14 @@ def test_prefix_aggregate_is_partition_independent(spark):
                                        within=["state"], partitions=parts)
         got = {r.seq: (r.m, r.s) for r in sm.collect()}
         assert got == want
+
+
+def test_null_keys_are_numbered_not_dropped(spark):
+    df = spark.createDataFrame([(1, None), (2, "a"), (3, None), (4, "a"), (5, None)],
+                               "seq long, state string")
+    got = {r.seq: r.n for r in ordering.number_rows(df, [F.col("seq").asc()], "n",
+                                                    within=["state"], partitions=3).collect()}
+    assert got == {1: 1, 3: 2, 5: 3, 2: 1, 4: 2}
+    run = ordering.prefix_aggregate(df, F.col("seq"), "sum", "s", [F.col("seq").asc()],
+                                    within=["state"], partitions=3)
+    assert {r.seq: r.s for r in run.collect()} == {1: 1, 3: 4, 5: 9, 2: 2, 4: 6}
