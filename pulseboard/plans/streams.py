@@ -38,7 +38,7 @@ def readings_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every reading once per 30 s window holding it, as JSON, from a stream."""
     root = work_path(spark, "readings_feed", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _wait(*monitor.start_readings_feed(stream, f"{root}/out", f"{root}/rejects", f"{root}/ck",
+    _wait(*monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed", f"{root}/ck",
                                        available_now=True))
     return spark.read.parquet(f"{root}/out")
 
@@ -52,7 +52,7 @@ def micro_batch_feed(spark: SparkSession, base: str, available_now: bool = True,
     """
     root = work_path(spark, "micro_batch_feed", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    queries = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/rejects",
+    queries = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed",
                                           f"{root}/ck", interval=interval,
                                           available_now=available_now)
     if available_now:
