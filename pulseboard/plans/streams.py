@@ -25,12 +25,19 @@ def _wait(*queries) -> None:
             raise q.exception()
 
 
+def _run(spark: SparkSession, starter) -> None:
+    """Start queries with one state partition per core, then wait for them."""
+    with io.state_partitions(spark):
+        queries = starter()
+    _wait(*(queries if isinstance(queries, tuple) else (queries,)))
+
+
 def notification_source(spark: SparkSession, base: str) -> DataFrame:
     """The device topic landed as raw messages, one row per distinct seq."""
     root = work_path(spark, "notification_source", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _wait(monitor.start_notification_source(stream, f"{root}/out", f"{root}/ck",
-                                            available_now=True))
+    _run(spark, lambda: monitor.start_notification_source(stream, f"{root}/out", f"{root}/ck",
+                                                          available_now=True))
     return spark.read.parquet(f"{root}/out")
 
 
@@ -38,8 +45,8 @@ def readings_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every reading once per 30 s window holding it, as JSON, from a stream."""
     root = work_path(spark, "readings_feed", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _wait(*monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed", f"{root}/ck",
-                                       available_now=True))
+    _run(spark, lambda: monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed",
+                                                    f"{root}/ck", available_now=True))
     return spark.read.parquet(f"{root}/out")
 
 
@@ -52,9 +59,10 @@ def micro_batch_feed(spark: SparkSession, base: str, available_now: bool = True,
     """
     root = work_path(spark, "micro_batch_feed", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    queries = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed",
-                                          f"{root}/ck", interval=interval,
-                                          available_now=available_now)
+    with io.state_partitions(spark):
+        queries = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed",
+                                              f"{root}/ck", interval=interval,
+                                              available_now=available_now)
     if available_now:
         _wait(*queries)
     else:
@@ -68,8 +76,8 @@ def ingest_readings(spark: SparkSession, base: str) -> DataFrame:
     """Readings table landed by the ingest stream (its rejects table lies beside it)."""
     root = work_path(spark, "ingest_readings", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _wait(landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/rejects",
-                                        f"{root}/ck", available_now=True))
+    _run(spark, lambda: landing.start_ingest_readings(
+        stream, f"{root}/readings", f"{root}/rejects", f"{root}/ck", available_now=True))
     return AppendLog(spark, f"{root}/readings").rows()
 
 
@@ -84,7 +92,8 @@ def state_board(spark: SparkSession, base: str) -> DataFrame:
     """The board kept by a stream over the aggregate feed."""
     root = work_path(spark, "state_board", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
-    _wait(board.start_state_board(stream, f"{root}/board", f"{root}/ck", available_now=True))
+    _run(spark, lambda: board.start_state_board(stream, f"{root}/board", f"{root}/ck",
+                                                available_now=True))
     return board.read_board(spark, f"{root}/board", tables.region_names(spark, base))
 
 
@@ -98,8 +107,8 @@ def message_rejects(spark: SparkSession, base: str) -> DataFrame:
 def _landed_aggregates(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
     root = work_path(spark, name, fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
-    _wait(landing.start_ingest_aggregates(stream, f"{root}/aggregates", f"{root}/rejects",
-                                          f"{root}/ck", available_now=True))
+    _run(spark, lambda: landing.start_ingest_aggregates(
+        stream, f"{root}/aggregates", f"{root}/rejects", f"{root}/ck", available_now=True))
     return f"{root}/aggregates", f"{root}/rejects"
 
 

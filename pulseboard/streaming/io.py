@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -94,3 +96,21 @@ def write_table(rows: DataFrame, path: str, checkpoint: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return with_trigger(writer, interval, available_now).start()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries with ``n`` state partitions (default: one per core).
+
+    A query takes ``spark.sql.shuffle.partitions`` from the session when it
+    starts and keeps it in its checkpoint; the session's own value is restored
+    afterwards.  Used by run-once jobs over landed tables, where the default
+    of 200 would mean 200 state stores per stateful step for small inputs.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
