@@ -98,9 +98,17 @@ class Words:
         self.ends = np.flatnonzero(inside & stop) + 1
         total = np.zeros(n + 1, dtype=np.uint64)
         np.cumsum(_CODES[part.data] * powers(_BASE, n), out=total[1:])
-        self.hashes = mix((total[self.ends] - total[self.starts]) * powers(_INVERSE, n + 1)[self.starts])
+        self._total, self._scale = total, powers(_INVERSE, n + 1)[self.starts]
+        self.hashes = self._spans(self.ends)
         self.bounds = np.searchsorted(self.starts, part.offsets)
 
+    def _spans(self, ends: np.ndarray) -> np.ndarray:
+        return mix((self._total[ends] - self._total[self.starts]) * self._scale)
+
+    def beginnings(self, n: int) -> np.ndarray:
+        """Hashes of each word's first ``n`` bytes, or of the whole word where it is shorter."""
+        return self._spans(np.minimum(self.starts + n, self.ends))
+
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of ``width`` consecutive words and each document's bounds among them.
 
