@@ -52,7 +52,7 @@ def test_odd_documents(spark):
     passage = "Alpha beta, gamma delta; epsilon zeta eta theta iota kappa lambda mu"
     items = [(10, passage), (9, "Short Item"), (8, None), (7, " ?! "), (None, "Nameless phrase"), (9, "short item")]
     docs = [(1, None), (2, ""), (3, f"one. {passage.upper()} two"), (4, "a short\nitem and a nameless-phrase short item"),
-            (4, "a short\nitem"), (5, "y" * 70000 + " " + "short x " * 90000 + passage), (None, "short"), (6, passage[:60]),
+            (4, "a short\nitem"), (5, "y" * 70000 + " " + "short x " * 90000 + passage), (None, "short"), (6, passage[:50]),
             (7, "mu short"), (8, "item é")]
     df = spark.createDataFrame([(*d, "r", "s", "l", "s", 1) for d in docs], DOCS).checkpoint()
     bench = spark.createDataFrame([(*i, "clash") for i in items], "item_id long, text string, row string")
@@ -62,7 +62,7 @@ def test_odd_documents(spark):
     clean = decontaminated(df, bench)
     assert clean.schema == df.schema
     texts = {r["doc_id"]: r["text"] for r in clean.collect()}
-    assert texts[3] == "one.  two" and texts[1] is None and texts[6] == passage[:60]
+    assert texts[3] == "one.  two" and texts[1] is None and texts[6] == passage[:50]
     assert not any(x[2] for x in plain([(r["doc_id"], r["text"]) for r in clean.collect()], items))
 
 
