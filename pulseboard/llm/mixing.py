@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tables import persisted, read_table, with_row
+from pulseboard.llm.tables import attach, persisted, read_table, with_row
 from pulseboard.operators.ordering import number_rows, prefix_aggregate
 
 #: Consecutive Fibonacci numbers: lattice points are ``slot * STEP mod LATTICE``.
@@ -125,3 +125,14 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     taken = mix.schedule.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return mix.documents.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def training_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with ``words_taken`` and ``first_slot``.
+
+    Ordered by ``first_slot`` they are in training order; a document whose ``words_taken``
+    exceed its size is repeated.
+    """
+    taken = mix_sources(docs).schedule.groupBy("row").agg(
+        F.sum("n_words").alias("words_taken"), F.min("slot").alias("first_slot"))
+    return attach(docs, taken)
