@@ -1,7 +1,7 @@
 """Remove passages of 50 bytes or more that a document with a smaller id holds too.
 
 Suffix arrays are built per shard by induced sorting.  So that every two equal passages meet
-in one shard, each 50-byte window is sent by the smallest hash among its 16-byte grams, and
+in one shard, each 50-byte window is sent by the smallest hash among its grams, and
 only windows whose gram occurs in several documents are sent at all.  Windows that repeat
 within one slice of documents are settled there, and only the first is sent.
 """
@@ -24,7 +24,7 @@ from pulseboard.session import work_path
 
 LENGTH, GRAM = 50, 16
 #: Text bytes for each shard.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 19
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -45,8 +45,11 @@ class Windows:
         grams = self.hashes(np.arange(n - GRAM + 1), GRAM)
         low = np.uint64((1 << n.bit_length()) - 1)
         least = grams & ~low | np.arange(len(grams), dtype=np.uint64)
-        for shift in (1, 2, 4, 8, 16, LENGTH - GRAM + 1 - 32):
+        reach, width = 1, LENGTH - GRAM + 1
+        while reach < width:
+            shift = min(reach, width - reach)
             least = np.minimum(least[:-shift], least[shift:])
+            reach += shift
         place = (least & low).astype(np.int64)
         whole = np.ones(n, dtype=bool)
         for back in range(1, LENGTH):
@@ -101,8 +104,8 @@ def _shared(table: pa.Table) -> pa.Table:
     """Of each slice's grams in a shard, those that other documents hold too."""
     own = [np.frombuffer(k.as_py(), dtype=np.int64) for k in table["keys"]]
     keys, counts = np.unique(np.concatenate(own), return_counts=True)
-    keys = keys[counts > 1]
-    return pa.table({"part": table["part"], "keys": _binary([np.intersect1d(o, keys) for o in own])})
+    several = counts > 1
+    return pa.table({"part": table["part"], "keys": _binary([np.unique(o[several[np.searchsorted(keys, o)]]) for o in own])})
 
 
 class PartFiles:
@@ -146,11 +149,7 @@ def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int)
             size = counts + LENGTH - 1
             doc_ids = ids[part.first + docs]
             same = found.hashes(starts, size)
-            order = np.lexsort((doc_ids, same))
-            new = np.append(True, same[order][1:] != same[order][:-1])
-            least = np.empty(len(order), dtype=np.int64)
-            least[order] = doc_ids[order][np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
-            settled = doc_ids > least
+            settled = _later_copies(same, doc_ids)
             shard = np.where(settled, -1, (key.view(np.uint64) % np.uint64(shards)).astype(np.int64))
             split = list(_by_shard(shard))
             in_doc = starts - part.offsets[docs]
@@ -167,6 +166,15 @@ def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int)
                  _binary([counts[i] for _, i in split]), _binary(texts)], ["shard", "docs", "rows", "starts", "counts", "bytes"])
 
 
+def _later_copies(same: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which of the runs with equal hashes ``same`` stand in a document after the first that has them."""
+    order = np.lexsort((docs, same))
+    new = np.append(True, same[order][1:] != same[order][:-1])
+    least = np.empty(len(order), dtype=np.int64)
+    least[order] = docs[order][np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+    return docs > least
+
+
 def _ranked(names: np.ndarray) -> np.ndarray:
     """Order of all suffixes of a short string over many names, ranking twice the length each time."""
     rank, width, n = names, 1, len(names)
@@ -243,7 +251,15 @@ def _repeated(table: pa.Table) -> pa.Table:
     docs, rows, starts, counts = (np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table[name]])
                                   for name in ("docs", "rows", "starts", "counts"))
     data = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint8) for x in table["bytes"]])
+    # Runs that other slices hold byte for byte need no sorting; of those of one document, one does.
     size = counts + LENGTH - 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * powers(_BASE, len(data)))])
+    ends = np.cumsum(size)
+    same = mix((total[ends] - total[ends - size]) * powers(_INVERSE, len(data) + 1)[ends - size])
+    settled = _later_copies(same, docs)
+    whole = [rows[settled], starts[settled], starts[settled] + size[settled]]
+    data = data[np.repeat(~settled, size)]
+    docs, rows, starts, counts, size = (x[~settled] for x in (docs, rows, starts, counts, size))
     owner = np.repeat(np.arange(len(size)), size + 1)
     text = np.ones(len(data) + len(size) + 1, dtype=np.int64)  # 1 parts passages, 0 ends the text
     ends = np.cumsum(size + 1) - 1
@@ -262,13 +278,12 @@ def _repeated(table: pa.Table) -> pa.Table:
     new = np.flatnonzero(np.append(True, content[1:] != content[:-1]))
     least = np.minimum.reduceat(docs[owner[order]], new)
     gone = np.sort(order[docs[owner[order]] > np.repeat(least, np.diff(np.append(new, len(order))))])
-    if not len(gone):
-        return pa.table({"row": pa.array([], pa.int64()), "start": pa.array([], pa.int64()), "end": pa.array([], pa.int64())})
-    begins = np.append(True, (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0))
-    finish = gone[np.append(begins[1:], True)]
+    begins = np.append(True, (np.diff(gone) != 1) | (np.diff(owner[gone]) != 0))[:len(gone)]
+    finish = gone[np.append(begins[1:], True)[:len(gone)]]
     begin = gone[begins]
     at = starts[owner[begin]] + offset[begin]
-    return pa.table({"row": rows[owner[begin]], "start": at, "end": at + finish - begin + LENGTH})
+    found = [rows[owner[begin]], at, at + finish - begin + LENGTH]
+    return pa.table({name: np.concatenate(x) for name, *x in zip(("row", "start", "end"), whole, found, strict=True)})
 
 
 def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
