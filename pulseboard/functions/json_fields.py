@@ -17,8 +17,16 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def parse(text: Column) -> Column:
-    """Variant of ``text``, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of ``text``, or NULL when it is not exactly one JSON value.
+
+    The parser ignores what follows the first value.  Inside brackets, further text
+    either breaks the array or adds an element to it.  Only a closing bracket of the
+    text's own could end the array early; such texts must also parse as a field.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field_ok = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    alone = F.variant_get(array, "$[1]", "variant").isNull() & (~text.rlike(r"[}]\s*\]") | field_ok)
+    return F.when(alone, F.variant_get(array, "$[0]", "variant"))
 
 
 def field(variant: Column, name: str) -> Column:

@@ -46,7 +46,8 @@ def round_half_up_text(x: Column, places: int) -> Column:
     becomes exactly 1.005 and rounds to 1.01; -1.005 rounds to -1.00.
     """
     half = F.lit(f"0.{'0' * places}5").cast(f"decimal({places + 2},{places + 1})")
-    return F.floor(x.cast("decimal(36,18)") + half, places).cast("double")
+    rounded = F.floor(x.try_cast("decimal(36,18)") + half, places).cast("double")
+    return F.coalesce(rounded, x)  # too large to have decimals
 
 
 def label(x: Column, suffix: str = "") -> Column:
@@ -55,7 +56,8 @@ def label(x: Column, suffix: str = "") -> Column:
     A negative value that rounds to 0 is written ``-0``.  NULL stays NULL.
     """
     y = F.floor(x * F.lit(100) + F.lit(0.5)) / F.lit(100.0)
-    whole = F.round(y, 0).cast("long")
+    # From here on a double has no decimals, and hundredths of it overflow a long.
+    whole = F.when(F.abs(x) < F.lit(1e15), F.round(y, 0)).otherwise(x).try_cast("decimal(38,0)")
     text = F.when((y < 0) & (whole == 0), F.lit("-0")).otherwise(whole.cast("string"))
     return F.when(x.isNotNull(), F.concat(text, F.lit(suffix)))
 

@@ -77,6 +77,11 @@ def _parse_once(text: Column, alias: str) -> Column:
     return F.explode(F.array(J.parse(text))).alias(alias)
 
 
+def _number_text(payload: Column, key: str) -> Column:
+    """A number's own text in ``payload``; the parsed value would lose ``36.0`` or ``1e2``."""
+    return F.regexp_extract(payload, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
 def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATION) -> DataFrame:
     """Classify every raw message and type the fields of accepted readings.
 
@@ -149,7 +154,8 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
         "seq", "arrival_time", "value", "outcome", "reason",
         c("_env_reason").isNull().alias("envelope_ok"),
         "deviceGuid", "notification", "timestamp", "parameters",
-        F.when(good, J.as_string(st)).alias("state"),
+        F.when(good, F.when(J.name_is_number(c("_t_state")), _number_text(c("parameters"), "state"))
+               .otherwise(J.as_string(st))).alias("state"),
         F.when(good, J.as_int(co)).alias("county"),
         F.when(good, J.as_double(pr)).alias("pressure"),
         F.when(good, J.as_double(te)).alias("temperature"),

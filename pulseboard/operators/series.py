@@ -84,9 +84,9 @@ def hold_forward(points: DataFrame, states: DataFrame, lo: int, hi: int,
 
 
 def tick_range(points: DataFrame) -> tuple[int, int]:
-    """Smallest and largest ``tick`` (two scalars)."""
+    """Smallest and largest ``tick`` (two scalars); ``(0, -1)`` without points."""
     row = points.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).first()
-    return int(row["lo"]), int(row["hi"])
+    return (0, -1) if row["lo"] is None else (int(row["lo"]), int(row["hi"]))
 
 
 def ticked_points(metrics: DataFrame, order_col: str = "seq") -> DataFrame:

@@ -31,19 +31,23 @@ def approx_page_count(visits: DataFrame, rsd: float = PAGE_COUNT_RSD) -> DataFra
     return visits.agg(F.approx_count_distinct("destURL", rsd).cast("long").alias("approx_pages"))
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity + 1)-th largest counter."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    return counts[counts > cut] - cut
+def _reduce(counts: pd.Series, capacity: int, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (capacity + 1)-th largest counter.
 
+    Up to ``k`` pages whose counters reach 0 stay with that estimate, so that a log
+    without frequent pages still has ``k`` pages to report.
+    """
+    used = counts[counts > 0]
+    cut = used.nlargest(capacity + 1).iloc[-1] if len(used) > capacity else 0
+    spent = counts[counts <= cut].sort_index().iloc[:k]
+    return pd.concat([counts[counts > cut] - cut, spent * 0])
 
-def _summarise(capacity: int):
+
+def _summarise(capacity: int, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         for batch in batches:
-            counts = _reduce(counts.add(batch["destURL"].value_counts(), fill_value=0), capacity)
+            counts = _reduce(counts.add(batch["destURL"].value_counts(), fill_value=0), capacity, k)
         yield pd.DataFrame({"destURL": counts.index.astype(object),
                             "approx_visits": counts.to_numpy(dtype="int64")})
     return run
@@ -53,13 +57,12 @@ def approx_top_pages(visits: DataFrame, k: int = 20, error: float = 0.001) -> Da
     """The ``k`` pages with the largest Misra-Gries estimates; each is within ``error * N``."""
     capacity = max(int(1.0 / error) + 1, k)
     partial = visits.select("destURL").mapInPandas(
-        _summarise(capacity), "destURL string, approx_visits long")
+        _summarise(capacity, k), "destURL string, approx_visits long")
     merged = partial.groupBy("destURL").agg(F.sum("approx_visits").alias("approx_visits"))
     # The (capacity + 1)-th largest merged counter is subtracted from all counters.
     order = [F.col("approx_visits").desc(), F.col("destURL").asc()]
     head = merged.orderBy(*order).limit(capacity + 1)
     cut = head.select(F.when(F.count(F.lit(1)) > capacity, F.min("approx_visits"))
                       .otherwise(F.lit(0)).alias("cut")).scalar()
-    kept = head.select("destURL", (F.col("approx_visits") - cut).alias("approx_visits")) \
-        .filter(F.col("approx_visits") > 0)
+    kept = head.select("destURL", (F.col("approx_visits") - cut).alias("approx_visits"))
     return kept.orderBy(*order).limit(k).select("destURL", "approx_visits")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,19 +31,30 @@ def message_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
+def topic_position(timestamp: Column, partition: Column, offset: Column) -> Column:
+    """One number that orders messages by broker time, then partition, then offset.
+
+    Milliseconds fill the upper bits, so a newer message of any partition comes later.
+    Below them are 9 bits of the partition and 13 of the offset, which tell messages of the
+    same millisecond apart.
+    """
+    return (F.shiftleft(F.unix_millis(timestamp), 22)
+            + F.shiftleft(F.pmod(partition.cast("long"), F.lit(512)), 13) + F.pmod(offset, F.lit(8192)))
+
+
 def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                          starting_offsets: str = "earliest") -> DataFrame:
     """Raw messages from a Kafka topic; the message key is ignored.
 
-    ``arrival_time`` is the broker timestamp and ``seq`` packs the partition
-    and offset into one orderable number (partition in the top 16 bits).
+    ``arrival_time`` is the broker timestamp and ``seq`` is the
+    message's :func:`topic_position`.
     """
     raw = (spark.readStream.format("kafka")
            .option("kafka.bootstrap.servers", bootstrap_servers)
            .option("subscribe", topic)
            .option("startingOffsets", starting_offsets)
            .load())
-    seq = F.shiftleft(F.col("partition").cast("long"), 48) + F.col("offset")
+    seq = topic_position(F.col("timestamp"), F.col("partition"), F.col("offset"))
     return raw.select(seq.alias("seq"), F.col("timestamp").alias("arrival_time"),
                       F.col("value").cast("string").alias("value"))
 

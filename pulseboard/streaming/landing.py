@@ -1,8 +1,8 @@
 """Landing jobs: typed readings and visits tables plus their reject tables.
 
 Readings are landed by a stream (each micro-batch decodes its messages once
-and writes both the readings and the rejects of that batch, committed by batch
-id, so a restart neither loses nor repeats a batch).  Visit lines are landed
+and writes both the readings and the rejects of that batch; messages already in
+either table are left out, so a restart neither loses nor repeats any).  Visit lines are landed
 by a batch job that classifies every line once and writes one new committed
 version of both tables per run, so a rerun never duplicates a line.
 """
@@ -17,22 +17,35 @@ from pulseboard.operators import ingest
 from pulseboard.operators.feed import AGGREGATE_COLUMNS, decode_aggregates
 from pulseboard.operators.visits import VISIT_FIELDS, split_lines
 from pulseboard.streaming import io
-from pulseboard.streaming.monitor import deduplicated
 from pulseboard.streaming.storage import AppendLog, VersionedTable
 
 
+def _unlanded(batch: DataFrame, *logs: AppendLog) -> DataFrame:
+    """Messages of ``batch``, one per ``seq``, that no log holds yet, however late they are.
+
+    Copies share their arrival time, so only landed rows of the batch's own times are read.
+    """
+    fresh = batch.dropDuplicates(["seq"])
+    first, last = batch.agg(F.min("arrival_time"), F.max("arrival_time")).first()
+    for log in logs:
+        landed = log.rows()
+        if landed is not None:
+            same_time = landed.filter(F.col("arrival_time").between(F.lit(first), F.lit(last)))
+            fresh = fresh.join(same_time.select("seq"), "seq", "left_anti")
+    return fresh.select(batch.columns)
+
+
 def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path: str,
                           checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
-                          available_now: bool = False, lateness: str = io.DEFAULT_LATENESS):
+                          available_now: bool = False):
     spark = messages.sparkSession
     readings_log = AppendLog(spark, readings_path)
     rejects_log = AppendLog(spark, rejects_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if (readings_log.is_committed(batch_id) and rejects_log.is_committed(batch_id)) \
-                or batch.isEmpty():
+        if batch.isEmpty():
             return
-        decoded = ingest.decode_messages(batch).select(
+        decoded = ingest.decode_messages(_unlanded(batch, readings_log, rejects_log)).select(
             "seq", "arrival_time", "value", "outcome", "reason", "deviceGuid",
             ingest.time_of_day(F.col("timestamp")).alias("timestamp"),
             "state", "county", "pressure", "temperature",
@@ -43,31 +56,30 @@ def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path:
                            .select(*ingest.REJECT_COLUMNS))
         decoded.unpersist()
 
-    writer = (deduplicated(messages, lateness).writeStream.outputMode("append")
+    writer = (messages.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(land))
     return io.with_trigger(writer, interval, available_now).start()
 
 
 def start_ingest_aggregates(messages: DataFrame, aggregates_path: str, rejects_path: str,
                             checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
-                            available_now: bool = False, lateness: str = io.DEFAULT_LATENESS):
+                            available_now: bool = False):
     """Land the aggregate feed as decoded aggregates plus a quarantine of rejects."""
     spark = messages.sparkSession
     good_log = AppendLog(spark, aggregates_path)
     bad_log = AppendLog(spark, rejects_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if (good_log.is_committed(batch_id) and bad_log.is_committed(batch_id)) \
-                or batch.isEmpty():
+        if batch.isEmpty():
             return
-        decoded = decode_aggregates(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_aggregates(_unlanded(batch, good_log, bad_log)).persist(StorageLevel.MEMORY_AND_DISK)
         good_log.append(batch_id, decoded.filter(F.col("reason").isNull())
                         .select(*AGGREGATE_COLUMNS))
         bad_log.append(batch_id, decoded.filter(F.col("reason").isNotNull())
                        .select("seq", "arrival_time", "value", "reason"))
         decoded.unpersist()
 
-    writer = (deduplicated(messages, lateness).writeStream.outputMode("append")
+    writer = (messages.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(land))
     return io.with_trigger(writer, interval, available_now).start()
 

@@ -131,13 +131,14 @@ class ChangelogTable(_Committed):
 
 
 class AppendLog(_Committed):
-    """Rows appended per batch; the table is all committed rows."""
+    """Rows appended per batch; the table is all committed rows.
 
-    def append(self, batch_id: int, df: DataFrame) -> bool:
-        if self.is_committed(batch_id):
-            return False
+    Batch ids only name the folders: a new checkpoint counts from 0 again.  The caller
+    leaves out rows that the table holds already.
+    """
+
+    def append(self, batch_id: int, df: DataFrame) -> None:
         self._write(batch_id, df)
-        return True
 
     def rows(self) -> DataFrame | None:
         folders = [f for _, f in self.committed()]
