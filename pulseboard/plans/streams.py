@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators import ingest, visits
 from pulseboard.session import work_path
 from pulseboard.sources import tables, visit_logs
-from pulseboard.streaming import board, io, landing, monitor
+from pulseboard.streaming import board, io, landing
 from pulseboard.streaming.storage import AppendLog
 
 
@@ -36,40 +36,37 @@ def notification_source(spark: SparkSession, base: str) -> DataFrame:
     """The device topic landed as raw messages, one row per distinct seq."""
     root = work_path(spark, "notification_source", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _run(spark, lambda: monitor.start_notification_source(stream, f"{root}/out", f"{root}/ck",
+    _run(spark, lambda: landing.start_notification_source(stream, f"{root}/out", f"{root}/ck",
                                                           available_now=True))
-    return spark.read.parquet(f"{root}/out")
+    return AppendLog(spark, f"{root}/out").rows()
 
 
 def readings_feed(spark: SparkSession, base: str) -> DataFrame:
     """Every reading once per 30 s window holding it, as JSON, from a stream."""
     root = work_path(spark, "readings_feed", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
-    _run(spark, lambda: monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed",
+    _run(spark, lambda: landing.start_readings_feed(stream, f"{root}/out", f"{root}/rejects",
                                                     f"{root}/ck", available_now=True))
-    return spark.read.parquet(f"{root}/out")
+    return landing.published_readings(spark, f"{root}/out")
 
 
 def micro_batch_feed(spark: SparkSession, base: str, available_now: bool = True,
                      interval: str = io.BATCH_INTERVAL) -> DataFrame:
-    """The readings feed on a processing-time trigger, or once over all input.
+    """The readings feed over all input present, at once or in batches every ``interval``.
 
-    With ``available_now`` False the query keeps running every ``interval``;
-    it is returned unstopped as the DataFrame's source, so callers stop it.
+    Either way it stops after that input; :func:`landing.start_readings_feed` runs on.
     """
     root = work_path(spark, "micro_batch_feed", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
     with io.state_partitions(spark):
-        queries = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/landed",
-                                              f"{root}/ck", interval=interval,
-                                              available_now=available_now)
+        query = landing.start_readings_feed(stream, f"{root}/out", f"{root}/rejects", f"{root}/ck",
+                                            interval=interval, available_now=available_now)
     if available_now:
-        _wait(*queries)
+        _wait(query)
     else:
-        for q in queries:
-            q.processAllAvailable()
-            q.stop()
-    return spark.read.parquet(f"{root}/out")
+        query.processAllAvailable()
+        query.stop()
+    return landing.published_readings(spark, f"{root}/out")
 
 
 def ingest_readings(spark: SparkSession, base: str) -> DataFrame:

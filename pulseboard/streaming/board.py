@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pulseboard.operators.board import BOARD_COLUMNS, board_rows
 from pulseboard.operators.feed import AGGREGATE_COLUMNS, decode_aggregates, latest_per_state
 from pulseboard.streaming import io
-from pulseboard.streaming.storage import VersionedTable
+from pulseboard.streaming.storage import VersionedTable, read_through
 
 
 def aggregates_stream(messages: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def aggregates_stream(messages: DataFrame) -> DataFrame:
 
 def _merger(table: VersionedTable):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id) or batch.isEmpty():
+        if table.is_committed(batch_id):
+            read_through(batch)
             return
         prev = table.latest(before=batch_id)
         rows = batch.select(*AGGREGATE_COLUMNS)

@@ -16,6 +16,7 @@ bounded by regions x metrics x 61 rows however long the stream runs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +76,11 @@ def start_state_detail(messages: DataFrame, table_path: str, checkpoint: str,
     metrics = valid_metrics(aggregates_stream(messages))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id) or batch.isEmpty():
+        if table.is_committed(batch_id):
             return
-        merged = _merge(table.latest(before=batch_id), _long_points(batch), n)
-        table.commit(batch_id, merged.coalesce(1))
+        points = _long_points(batch.persist(StorageLevel.MEMORY_AND_DISK))
+        table.commit(batch_id, _merge(table.latest(before=batch_id), points, n).coalesce(1))
+        batch.unpersist()
 
     writer = (metrics.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(update))
@@ -88,7 +90,7 @@ def start_state_detail(messages: DataFrame, table_path: str, checkpoint: str,
 def read_state_detail(spark, table_path: str, n: int = SERIES_POINTS) -> DataFrame:
     """The last ``n`` ticks per region from the committed series state, with labels."""
     rows = VersionedTable(spark, table_path).latest()
-    k = rows.filter(F.col("metric") == LATEST).first().tick
+    k = rows.filter(F.col("metric") == LATEST).first().tick or 0  # no tick: no regions either
     lo = k - n + 1
     states = rows.filter(F.col("metric") == SEEN).select("state").distinct()
     points = rows.filter(~F.col("metric").isin(SEEN, LATEST)).groupBy("state", "tick").agg(

@@ -11,14 +11,14 @@ same counts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulseboard.operators.feed import DEFAULT_STEP
-from pulseboard.operators.lookup import bounded_broadcast
 from pulseboard.operators.ordering import number_rows
 from pulseboard.streaming import io
-from pulseboard.streaming.monitor import deduplicated
+from pulseboard.streaming.landing import unlanded
 from pulseboard.streaming.storage import AppendLog, VersionedTable
 
 
@@ -26,10 +26,6 @@ def _thin(step: int, out: AppendLog, counters: VersionedTable, keys: list[str],
     schema = ", ".join([f"{k} string" for k in keys] + ["total long"])
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        # Empty batches (watermark-only runs) change nothing; the next batch
-        # reads the last committed counters.
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
         prev = counters.latest(before=batch_id)
         if prev is None:
@@ -37,7 +33,7 @@ def _thin(step: int, out: AppendLog, counters: VersionedTable, keys: list[str],
         numbered = number_rows(batch, [F.col("seq").asc()], "_local", within=keys)
         counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new"))
         if keys:
-            carried = numbered.join(bounded_broadcast(prev), on=keys, how="left")
+            carried = numbered.join(prev, on=keys, how="left")
             merged = prev.join(counts, on=keys, how="full").select(
                 *keys, (F.coalesce(F.col("total"), F.lit(0))
                         + F.coalesce(F.col("_new"), F.lit(0))).alias("total"))
@@ -57,17 +53,27 @@ def _thin(step: int, out: AppendLog, counters: VersionedTable, keys: list[str],
 
 def start_feed_fanout(messages: DataFrame, full_path: str, partial_path: str, checkpoint: str,
                       step: int = DEFAULT_STEP, interval: str | None = io.BATCH_INTERVAL,
-                      available_now: bool = False, lateness: str = io.DEFAULT_LATENESS):
-    """The raw feed as a full output and a thinned one, each with its own checkpoint."""
+                      available_now: bool = False):
+    """The raw feed as a full table and a thinned one, each message once however late.
+
+    The full table is written last: a batch that stopped halfway finds the same new messages
+    when it runs again.
+    """
     spark = messages.sparkSession
-    msgs = deduplicated(messages, lateness).select("seq", "arrival_time", "value")
-    full = io.write_table(msgs, full_path, f"{checkpoint}/full", interval, available_now)
+    full = AppendLog(spark, full_path)
     thin = _thin(step, AppendLog(spark, partial_path), VersionedTable(spark, f"{partial_path}_counter"),
                  [], ["seq", "arrival_time", "value"])
-    writer = (msgs.writeStream.outputMode("append")
-              .option("checkpointLocation", f"{checkpoint}/partial").foreachBatch(thin))
-    partial = io.with_trigger(writer, interval, available_now).start()
-    return full, partial
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = unlanded(batch, full).select("seq", "arrival_time", "value") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        thin(fresh, batch_id)
+        full.append(batch_id, fresh)
+        fresh.unpersist()
+
+    writer = (messages.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(run))
+    return io.with_trigger(writer, interval, available_now).start()
 
 
 def start_decimate_per_state(aggregates: DataFrame, out_path: str, checkpoint: str,

@@ -13,14 +13,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.functions.encode import reading_json
 from pulseboard.operators import ingest
 from pulseboard.operators.feed import AGGREGATE_COLUMNS, decode_aggregates
 from pulseboard.operators.visits import VISIT_FIELDS, split_lines
+from pulseboard.operators.windows import sliding_readings_replay
 from pulseboard.streaming import io
 from pulseboard.streaming.storage import AppendLog, VersionedTable
 
 
-def _unlanded(batch: DataFrame, *logs: AppendLog) -> DataFrame:
+def unlanded(batch: DataFrame, *logs: AppendLog) -> DataFrame:
     """Messages of ``batch``, one per ``seq``, that no log holds yet, however late they are.
 
     Copies share their arrival time, so only landed rows of the batch's own times are read.
@@ -35,6 +37,48 @@ def _unlanded(batch: DataFrame, *logs: AppendLog) -> DataFrame:
     return fresh.select(batch.columns)
 
 
+def start_notification_source(messages: DataFrame, out_path: str, checkpoint: str,
+                              interval: str | None = io.BATCH_INTERVAL,
+                              available_now: bool = False):
+    """Land the raw topic as a table, one row per message however late, text unparsed."""
+    log = AppendLog(messages.sparkSession, out_path)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        log.append(batch_id, unlanded(batch, log))
+
+    writer = (messages.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(land))
+    return io.with_trigger(writer, interval, available_now).start()
+
+
+def start_readings_feed(messages: DataFrame, feed_path: str, rejects_path: str, checkpoint: str,
+                        interval: str | None = io.BATCH_INTERVAL, available_now: bool = False):
+    """Publish each reading once per window holding it, however late; keep the rejects.
+
+    Read the feed with :func:`published_readings`.
+    """
+    spark = messages.sparkSession
+    feed_log = AppendLog(spark, feed_path)
+    rejects_log = AppendLog(spark, rejects_path)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        decoded = ingest.decode_messages(unlanded(batch, feed_log, rejects_log)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        feed_log.append(batch_id, sliding_readings_replay(ingest.readings_from_decoded(decoded)).select(
+            "window_start", "window_end", "seq", "arrival_time", reading_json().alias("value")))
+        rejects_log.append(batch_id, decoded.filter(F.col("outcome") == ingest.REJECTED)
+                           .select(*ingest.REJECT_COLUMNS))
+        decoded.unpersist()
+
+    writer = (messages.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint).foreachBatch(land))
+    return io.with_trigger(writer, interval, available_now).start()
+
+
+def published_readings(spark: SparkSession, feed_path: str) -> DataFrame:
+    return AppendLog(spark, feed_path).rows().select("window_start", "window_end", "seq", "value")
+
+
 def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path: str,
                           checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
                           available_now: bool = False):
@@ -43,9 +87,7 @@ def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path:
     rejects_log = AppendLog(spark, rejects_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        decoded = ingest.decode_messages(_unlanded(batch, readings_log, rejects_log)).select(
+        decoded = ingest.decode_messages(unlanded(batch, readings_log, rejects_log)).select(
             "seq", "arrival_time", "value", "outcome", "reason", "deviceGuid",
             ingest.time_of_day(F.col("timestamp")).alias("timestamp"),
             "state", "county", "pressure", "temperature",
@@ -70,9 +112,7 @@ def start_ingest_aggregates(messages: DataFrame, aggregates_path: str, rejects_p
     bad_log = AppendLog(spark, rejects_path)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        decoded = decode_aggregates(_unlanded(batch, good_log, bad_log)).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_aggregates(unlanded(batch, good_log, bad_log)).persist(StorageLevel.MEMORY_AND_DISK)
         good_log.append(batch_id, decoded.filter(F.col("reason").isNull())
                         .select(*AGGREGATE_COLUMNS))
         bad_log.append(batch_id, decoded.filter(F.col("reason").isNotNull())

@@ -3,7 +3,7 @@
 A micro-batch may run again after a failure.  Each batch writes its rows to a
 fresh, uniquely named folder and then records a commit marker for its batch
 id; readers only see committed folders, and a batch whose marker exists is
-skipped when it runs again.  Nothing is overwritten or removed.
+read (:func:`read_through`) but not written when it runs again.  Nothing is overwritten or removed.
 
 * :class:`VersionedTable` -- a small table (a board, a counter) replaced by each
   batch; the latest committed version is the table.
@@ -37,6 +37,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
 
 
+def read_through(batch: DataFrame) -> None:
+    """Compute a micro-batch without keeping it.
+
+    A stateful query must update every state partition in each batch, also in one whose
+    rows were committed before a failure; otherwise Spark stops the query.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class _Committed:
     """Batch folders under ``data/`` and commit markers under ``_commits/``.
 
@@ -103,6 +112,7 @@ class ChangelogTable(_Committed):
 
     def append(self, batch_id: int, df: DataFrame) -> bool:
         if self.is_committed(batch_id):
+            read_through(df)
             return False
         self._write(batch_id, df.withColumn("_batch", F.lit(batch_id).cast("long")))
         return True

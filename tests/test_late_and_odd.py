@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pulseboard.functions.metrics import label, round_half_up_text
 from pulseboard.operators import ingest
 from pulseboard.operators.sketches import approx_top_pages
-from pulseboard.streaming import io, landing
-from pulseboard.streaming.storage import AppendLog
+from pulseboard.streaming import board, feeds, io, landing
+from pulseboard.streaming.storage import AppendLog, VersionedTable
 from tests.helpers import envelope, messages
 
 
@@ -35,6 +35,35 @@ def test_late_messages_land_once_whatever_the_checkpoint(spark, tmp_path):
     assert land(spark, root, "c") == sorted([*both, 50])
 
 
+def test_feeds_and_raw_topic_keep_late_messages(spark, tmp_path):
+    root = str(tmp_path)
+    for first in (7200, 0):  # the second file is two hours older
+        messages(spark, [(first + i, first + i, envelope()) for i in range(9)]).coalesce(1) \
+            .write.mode("append").parquet(f"{root}/in")
+        stream = io.message_stream(spark, f"{root}/in")
+        for query in (landing.start_notification_source(stream, f"{root}/raw", f"{root}/ck1", available_now=True),
+                      landing.start_readings_feed(stream, f"{root}/feed", f"{root}/rejects", f"{root}/ck2", available_now=True),
+                      feeds.start_feed_fanout(stream, f"{root}/full", f"{root}/partial", f"{root}/ck3", available_now=True)):
+            query.awaitTermination()
+    assert AppendLog(spark, f"{root}/raw").rows().count() == AppendLog(spark, f"{root}/full").rows().count() == 18
+    assert landing.published_readings(spark, f"{root}/feed").count() == 15 * 18
+    assert AppendLog(spark, f"{root}/partial").rows().count() == 6
+
+
+def test_board_goes_on_after_a_batch_committed_before_a_crash(spark, tmp_path):
+    root = str(tmp_path)
+    text = '{"state":"NY","count":1,"pressure":50.0,"temperature":%d}'
+    messages(spark, [(1, 1, text % 20)]).coalesce(1).write.parquet(f"{root}/in")
+    # The table holds batch 0, which the fresh checkpoint has yet to run.
+    VersionedTable(spark, f"{root}/board").commit(0, board.aggregates_stream(messages(spark, [(1, 1, text % 20)])))
+    for seq, want in ((None, 20.0), (2, 25.0)):
+        if seq:
+            messages(spark, [(seq, seq, text % 25)]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        board.start_state_board(io.message_stream(spark, f"{root}/in"), f"{root}/board", f"{root}/ck",
+                                available_now=True).awaitTermination()
+        assert VersionedTable(spark, f"{root}/board").latest().first()["temperature"] == want
+
+
 def test_text_after_the_json_is_malformed(spark):
     good = envelope()
     # Deliberately corrupted messages, made up for the test.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import feed as feed_ops
 from pulseboard.operators import ingest, windows
-from pulseboard.streaming import board, feeds, io, monitor
+from pulseboard.streaming import board, feeds, io, landing, monitor
 from pulseboard.streaming.storage import AppendLog, VersionedTable
 from tests.helpers import envelope, messages
 
@@ -88,7 +88,7 @@ def test_fanout_counter_survives_restart(spark, tmp_path):
     _wait(run())
     kept = sorted(r.seq for r in AppendLog(spark, f"{root}/partial").rows().collect())
     assert kept == [1, 4, 7, 10]
-    assert spark.read.parquet(f"{root}/full").count() == 10
+    assert AppendLog(spark, f"{root}/full").rows().count() == 10
     batch = feed_ops.decimate(messages(spark, rows), 2)
     assert sorted(r.seq for r in batch.collect()) == kept
 
@@ -102,7 +102,6 @@ def test_versioned_table_commit_is_idempotent(spark, tmp_path):
 
 
 def test_ingest_rerun_and_resume_keep_each_seq_once(spark, tmp_path):
-    from pulseboard.streaming import landing
     root = str(tmp_path)
     rows = [(i, i * 0.5, envelope(_payload(i))) for i in range(60)]
     rows += [(100, 10.0, envelope(timestamp="2016"))]
@@ -123,7 +122,6 @@ def test_ingest_rerun_and_resume_keep_each_seq_once(spark, tmp_path):
 
 
 def test_visit_landing_rerun_replaces_version(spark, tmp_path):
-    from pulseboard.streaming import landing
     lines = spark.createDataFrame([("o", 1, "1,u,d,1.5,a,c,l,w,3"), ("o", 2, "bad")],
                                   "object_key string, line_no long, value string")
     path = str(tmp_path / "visits")
@@ -157,16 +155,14 @@ def test_processing_time_trigger_runs_until_stopped(spark, tmp_path):
     rows = [(i, i * 0.7, envelope(_payload(i))) for i in range(40)]
     _land(spark, f"{root}/in", "p0", rows)
     stream = io.message_stream(spark, f"{root}/in/*/*.parquet")
-    feed, rejects = monitor.start_readings_feed(stream, f"{root}/out", f"{root}/rej",
-                                                f"{root}/ck", interval="1 second")
+    feed = landing.start_readings_feed(stream, f"{root}/out", f"{root}/rej", f"{root}/ck",
+                                       interval="1 second")
     try:
         assert feed.isActive
         feed.processAllAvailable()
-        rejects.processAllAvailable()
     finally:
         feed.stop()
-        rejects.stop()
-    assert spark.read.parquet(f"{root}/out").count() == 15 * 40
+    assert landing.published_readings(spark, f"{root}/out").count() == 15 * 40
 
 
 def test_changelog_compaction_keeps_latest_rows(spark, tmp_path):
