@@ -77,8 +77,9 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     if not len(shard):
         return
     order = np.argsort(shard, kind="stable")
-    found, starts = np.unique(shard[order], return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]), strict=True)
+    ordered = shard[order]
+    starts = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+    yield from zip(ordered[np.append(0, starts)].tolist(), np.split(order, starts), strict=True)
 
 
 def _grams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -124,11 +125,11 @@ class PartFiles:
         return pa.dataset.dataset(folder, filesystem=filesystem, format="parquet").to_table()
 
 
-SENT = "shard long, docs binary, rows binary, starts binary, counts binary, bytes binary"
+SENT = "shard long, docs binary, rows binary, starts binary, counts binary, keys binary, bytes binary"
 
 
 def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int) -> Iterator[pa.RecordBatch]:
-    """Shared windows with their bytes by shard; windows settled within a slice go to shard -1."""
+    """Shared windows with their bytes by shard; the spans settled within a slice are a shard below 0."""
     keys = at = None
     for batch in batches:
         rows = batch.column(1).to_numpy()
@@ -150,20 +151,29 @@ def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int)
             doc_ids = ids[part.first + docs]
             same = found.hashes(starts, size)
             settled = _later_copies(same, doc_ids)
-            shard = np.where(settled, -1, (key.view(np.uint64) % np.uint64(shards)).astype(np.int64))
-            split = list(_by_shard(shard))
             in_doc = starts - part.offsets[docs]
-            texts = []
-            for number, i in split:
-                if number < 0:
-                    texts.append(np.zeros(0, np.uint8))
-                    continue
+            row = rows[part.first + docs]
+            sent = [(-1 - int(rows[part.first]), *_joined(row[settled], in_doc[settled], size[settled]), None)] \
+                if settled.any() else []
+            rest = np.flatnonzero(~settled)
+            for shard, i in _by_shard((key[rest].view(np.uint64) % np.uint64(shards)).astype(np.int64)):
+                i = rest[i]
                 ends = np.cumsum(size[i])
-                texts.append(part.data[np.arange(ends[-1]) + np.repeat(starts[i] - ends + size[i], size[i])])
+                text = part.data[np.arange(ends[-1]) + np.repeat(starts[i] - ends + size[i], size[i])]
+                sent.append((shard, row[i], in_doc[i], counts[i], (doc_ids[i], key[i], text)))
+            none = np.zeros(0, np.int64)
+            docs, keys_sent, texts = zip(*(x[4] or (none, none, none) for x in sent), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([s for s, _ in split], pa.int64()), _binary([doc_ids[i] for _, i in split]),
-                 _binary([rows[part.first + docs[i]] for _, i in split]), _binary([in_doc[i] for _, i in split]),
-                 _binary([counts[i] for _, i in split]), _binary(texts)], ["shard", "docs", "rows", "starts", "counts", "bytes"])
+                [pa.array([x[0] for x in sent], pa.int64()), _binary(docs), *(_binary([x[i] for x in sent]) for i in (1, 2, 3)),
+                 _binary(keys_sent), _binary(texts)], ["shard", "docs", "rows", "starts", "counts", "keys", "bytes"])
+
+
+def _joined(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of text order as ``rows, starts, window counts``, those that touch joined."""
+    ends = starts + sizes
+    first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1])))
+    last = np.append(first[1:], len(rows)) - 1
+    return rows[first], starts[first], ends[last] - starts[first] - LENGTH + 1
 
 
 def _later_copies(same: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -207,11 +217,13 @@ def _induce(text: np.ndarray, smaller: np.ndarray, placed: np.ndarray) -> np.nda
                 at += 1
                 left = source[source > 0] - 1 if len(source) else np.zeros(0, np.int64)
                 left = left[smaller[left] == wanted]
-                here = text[left] == letter
+                letters_left = text[left]
+                here = letters_left == letter
                 if here.any():
                     waves.append(left[here])
-                for other, i in _by_shard(text[left[~here]]):
-                    buckets[other].append(left[~here][i])
+                    left, letters_left = left[~here], letters_left[~here]
+                for other, i in _by_shard(letters_left):
+                    buckets[other].append(left[i])
         return [np.concatenate([np.zeros(0, np.int64), *b]) for b in buckets]
 
     larger = spread(first, False, range(letters))
@@ -248,8 +260,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Windows of a shard whose 50 bytes begin in a document with a smaller id."""
-    docs, rows, starts, counts = (np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table[name]])
-                                  for name in ("docs", "rows", "starts", "counts"))
+    docs, rows, starts, counts, keys = (np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in table[name]])
+                                        for name in ("docs", "rows", "starts", "counts", "keys"))
+    if table["shard"][0].as_py() < 0:
+        return pa.table({"row": rows, "start": starts, "end": starts + counts + LENGTH - 1})
     data = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint8) for x in table["bytes"]])
     # Runs that other slices hold byte for byte need no sorting; of those of one document, one does.
     size = counts + LENGTH - 1
@@ -258,14 +272,23 @@ def _repeated(table: pa.Table) -> pa.Table:
     same = mix((total[ends] - total[ends - size]) * powers(_INVERSE, len(data) + 1)[ends - size])
     settled = _later_copies(same, docs)
     whole = [rows[settled], starts[settled], starts[settled] + size[settled]]
-    data = data[np.repeat(~settled, size)]
-    docs, rows, starts, counts, size = (x[~settled] for x in (docs, rows, starts, counts, size))
+    # Equal windows have equal smallest grams, so a gram left in one document has no partner.
+    rest = np.flatnonzero(~settled)
+    rest = rest[np.lexsort((docs[rest], keys[rest]))]
+    new = np.flatnonzero(np.append(True, keys[rest][1:] != keys[rest][:-1])[:len(rest)])
+    last = np.append(new[1:], len(rest))[:len(new)] - 1
+    several = np.zeros(len(docs), dtype=bool)
+    several[rest] = np.repeat(docs[rest[new]] != docs[rest[last]], last - new + 1)
+    data = data[np.repeat(several, size)]
+    docs, rows, starts, counts, size = (x[several] for x in (docs, rows, starts, counts, size))
+    if not len(docs):
+        return pa.table(dict(zip(("row", "start", "end"), whole, strict=True)))
     owner = np.repeat(np.arange(len(size)), size + 1)
-    text = np.ones(len(data) + len(size) + 1, dtype=np.int64)  # 1 parts passages, 0 ends the text
+    text = np.ones(len(data) + len(size) + 1, dtype=np.uint16)  # 1 parts passages, 0 ends the text
     ends = np.cumsum(size + 1) - 1
     inside = np.ones(len(owner), dtype=bool)
     inside[ends] = False
-    text[:-1][inside] = data.astype(np.int64) + 2
+    text[:-1][inside] = data.astype(np.uint16) + 2
     text[-1] = 0
     order = suffix_array(text)
     offset = np.arange(len(owner)) - (ends - size)[owner]
@@ -286,14 +309,6 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({name: np.concatenate(x) for name, *x in zip(("row", "start", "end"), whole, found, strict=True)})
 
 
-def _settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows, starts, counts in zip(*(batch.column(i) for i in range(3)), strict=True):
-            row, start, count = (np.frombuffer(x.as_py(), dtype=np.int64) for x in (rows, starts, counts))
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(start), pa.array(start + count + LENGTH - 1)],
-                                             ["row", "start", "end"])
-
-
 def _cut(batches: Iterator[pa.RecordBatch], spans: PartFiles) -> Iterator[pa.RecordBatch]:
     """Each document's size, removed bytes and spans, and what is left of it."""
     at = rows = starts = ends = None
@@ -339,12 +354,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shards = size // SHARD_BYTES + 1
     grams = PartFiles(rows.mapInArrow(lambda b: _grams(b, shards), "shard long, part long, keys binary").groupBy("shard")
                       .applyInArrow(_shared, "part long, keys binary").filter("octet_length(keys) > 0"), "shared_grams")
-    path = work_path(docs.sparkSession, "passages", fresh=True)
-    rows.mapInArrow(lambda b: _passages(b, grams, shards), SENT).write.parquet(path)
-    sent = docs.sparkSession.read.schema(SENT).parquet(path)
-    span = "row long, start long, end long"
-    found = sent.filter("shard >= 0").groupBy("shard").applyInArrow(_repeated, span).unionAll(
-        sent.filter("shard < 0").select("rows", "starts", "counts").mapInArrow(_settled, span))
+    found = rows.mapInArrow(lambda b: _passages(b, grams, shards), SENT).groupBy("shard").applyInArrow(
+        _repeated, "row long, start long, end long")
     spans = PartFiles(found.withColumn("part", F.shiftright("row", 33)), "repeats")
     return rows.mapInArrow(lambda b: _cut(b, spans), "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                                      "kept_sha256 string, kept binary")
