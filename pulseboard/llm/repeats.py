@@ -78,8 +78,9 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         return
     order = np.argsort(shard, kind="stable")
     ordered = shard[order]
-    starts = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
-    yield from zip(ordered[np.append(0, starts)].tolist(), np.split(order, starts), strict=True)
+    bounds = [0, *(np.flatnonzero(ordered[1:] != ordered[:-1]) + 1).tolist(), len(order)]
+    for first, last in zip(bounds, bounds[1:], strict=False):
+        yield int(ordered[first]), order[first:last]
 
 
 def _grams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -210,20 +211,28 @@ def _induce(text: np.ndarray, smaller: np.ndarray, placed: np.ndarray) -> np.nda
     def spread(start: list, wanted: bool, order: range) -> list[np.ndarray]:
         """Put each suffix's left neighbour, if of the wanted type, into its letter's bucket."""
         buckets = [[] for _ in range(letters)]
-        for letter in order:
-            waves, at = buckets[letter], 0
-            while at <= len(waves):
-                source = waves[at] if at < len(waves) else start[letter]
-                at += 1
-                left = source[source > 0] - 1 if len(source) else np.zeros(0, np.int64)
-                left = left[smaller[left] == wanted]
-                letters_left = text[left]
-                here = letters_left == letter
-                if here.any():
-                    waves.append(left[here])
-                    left, letters_left = left[~here], letters_left[~here]
-                for other, i in _by_shard(letters_left):
+
+        def left_of(source: np.ndarray, letter: int) -> np.ndarray:
+            """Deal out the left neighbours; those of the same letter are returned."""
+            left = source[source > 0] - 1
+            left = left[smaller[left] == wanted]
+            here = left[:0]
+            for other, i in _by_shard(text[left]):
+                if other == letter:
+                    here = left[i]
+                else:
                     buckets[other].append(left[i])
+            return here
+
+        for letter in order:
+            # Nothing but the letter itself adds to its bucket from here on.
+            wave = np.concatenate([np.zeros(0, np.int64), *buckets[letter]])
+            buckets[letter] = [wave]
+            while len(wave):
+                wave = left_of(wave, letter)
+                buckets[letter].append(wave)
+            if len(start[letter]):
+                left_of(start[letter], letter)
         return [np.concatenate([np.zeros(0, np.int64), *b]) for b in buckets]
 
     larger = spread(first, False, range(letters))
