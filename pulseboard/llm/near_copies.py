@@ -209,12 +209,13 @@ def _confirmed(table: pa.Table) -> pa.Table:
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
-    """``row, doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
+    """``row, doc_id, n_shingles, component_id, group`` for every row of ``docs`` (doc_id, text).
 
     A set holds the distinct runs of five blank-parted words, A-Z folded; fewer words make
     one run.  Rows are linked where the sets share 75 percent or more of their union, and
     ``component_id`` is the smallest doc_id reachable.  Null and blank texts have no set and
     stay alone, repeated rows are linked, and a null doc_id gives no name to its component.
+    ``group`` tells components apart whatever their doc_ids, and is null without a set.
     Other columns are ignored; an empty table gives an empty result.
     """
     rows = with_row(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
@@ -241,13 +242,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "row", "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("group"))
     least = named.filter("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     return named.join(least, "group", "left").select(
-        "row", "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
+        "row", "doc_id", "n_shingles", F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"), "group")
 
 
 def first_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near copies: that of the smallest doc_id, then place."""
-    found = near_copies(docs).withColumn("alone", F.when(F.col("n_shingles") == 0, F.col("row")))
-    kept = found.groupBy("component_id", "alone").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept"))
+    found = near_copies(docs).withColumn("alone", F.when(F.col("group").isNull(), F.col("row")))
+    kept = found.groupBy("group", "alone").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("kept"))
     return attach(docs, kept.select("kept.row"))
 
 

@@ -58,6 +58,13 @@ def test_odd_documents(spark, monkeypatch, block):
         map(str, [0, 40, 41, 42, 43, 45, None, 50]))
 
 
+def test_different_texts_stay_without_distinct_ids(spark):
+    texts = [(None, "first nameless text"), (None, "second nameless text"), (7, "one text"), (7, "another text"),
+             (None, "a copied text"), (None, "a copied text")]
+    df = spark.createDataFrame([(*d, "r", "c", "l") for d in texts], DOCS).checkpoint()
+    assert sorted(r["text"] for r in first_of_each(df).collect()) == sorted({t for _, t in texts})
+
+
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
