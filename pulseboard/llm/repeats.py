@@ -25,6 +25,8 @@ from pulseboard.session import work_path
 LENGTH, GRAM = 50, 16
 #: Text bytes for each shard.
 SHARD_BYTES = 3 << 19
+#: Row numbers that differ only in these bits are one part of the documents, of 16,384 rows at most.
+PART_BITS = 14
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -83,10 +85,19 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(ordered[first]), order[first:last]
 
 
+def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut where another part of the documents begins."""
+    for batch in batches:
+        part = batch.column(1).to_numpy() >> PART_BITS
+        bounds = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(part)]
+        for first, last in zip(bounds, bounds[1:], strict=False):
+            yield batch.slice(first, last - first)
+
+
 def _grams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """The grams of each slice by shard; those of several documents stand twice."""
-    for batch in batches:
-        part_of = batch.column(1).to_numpy() >> 33
+    for batch in _by_part(batches):
+        part_of = batch.column(1).to_numpy() >> PART_BITS
         for part in slices(batch.column(0)):
             found = Windows(part)
             if not len(found.keys):
@@ -132,12 +143,12 @@ SENT = "shard long, docs binary, rows binary, starts binary, counts binary, keys
 def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int) -> Iterator[pa.RecordBatch]:
     """Shared windows with their bytes by shard; the spans settled within a slice are a shard below 0."""
     keys = at = None
-    for batch in batches:
+    for batch in _by_part(batches):
         rows = batch.column(1).to_numpy()
         ids = batch.column(2).fill_null(LAST).to_numpy()
         for part in slices(batch.column(0)):
-            if at != rows[part.first] >> 33:
-                at = rows[part.first] >> 33
+            if at != rows[part.first] >> PART_BITS:
+                at = rows[part.first] >> PART_BITS
                 table = grams.read(at)
                 keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(
                     np.frombuffer(k.as_py(), dtype=np.int64) for k in (table["keys"] if table else []))]))
@@ -321,12 +332,12 @@ def _repeated(table: pa.Table) -> pa.Table:
 def _cut(batches: Iterator[pa.RecordBatch], spans: PartFiles) -> Iterator[pa.RecordBatch]:
     """Each document's size, removed bytes and spans, and what is left of it."""
     at = rows = starts = ends = None
-    for batch in batches:
+    for batch in _by_part(batches):
         numbers = batch.column(1).to_numpy()
         for part in slices(batch.column(0)):
             own = numbers[part.first:part.first + part.n]
-            if at != own[0] >> 33:
-                at = own[0] >> 33
+            if at != own[0] >> PART_BITS:
+                at = own[0] >> PART_BITS
                 table = spans.read(at)
                 rows, starts, ends = (table[c].to_numpy() if table else np.zeros(0, np.int64) for c in ("row", "start", "end"))
                 order = np.argsort(rows, kind="stable")
@@ -365,7 +376,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                       .applyInArrow(_shared, "part long, keys binary").filter("octet_length(keys) > 0"), "shared_grams")
     found = rows.mapInArrow(lambda b: _passages(b, grams, shards), SENT).groupBy("shard").applyInArrow(
         _repeated, "row long, start long, end long")
-    spans = PartFiles(found.withColumn("part", F.shiftright("row", 33)), "repeats")
+    spans = PartFiles(found.withColumn("part", F.shiftright("row", PART_BITS)), "repeats")
     return rows.mapInArrow(lambda b: _cut(b, spans), "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                                      "kept_sha256 string, kept binary")
 
