@@ -2,7 +2,8 @@
 
 Suffix arrays are built per shard by induced sorting.  So that every two equal passages meet
 in one shard, each 50-byte window is sent by the smallest hash among its grams, and
-only windows whose gram occurs in several documents are sent at all.  Windows that repeat
+only windows whose gram occurs in several documents are sent at all.  Windows of a frequent
+gram are sent one by one, by the hash of all their bytes, so that no shard grows with it.  Windows that repeat
 within one slice of documents are settled there, and only the first is sent.
 """
 
@@ -27,6 +28,8 @@ LENGTH, GRAM = 50, 16
 SHARD_BYTES = 3 << 19
 #: Row numbers that differ only in these bits are one part of the documents, of 16,384 rows at most.
 PART_BITS = 14
+#: Slices that hold a frequent gram, at least; one with the gram in several documents counts twice.
+FREQUENT = 128
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -113,12 +116,14 @@ def _grams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
                  _binary([keys[i] for _, i in split])], ["shard", "part", "keys"])
 
 
-def _shared(table: pa.Table) -> pa.Table:
-    """Of each slice's grams in a shard, those that other documents hold too."""
+def _shared(table: pa.Table, frequent: int) -> pa.Table:
+    """Of each slice's grams in a shard, those that other documents hold too, and the frequent ones."""
     own = [np.frombuffer(k.as_py(), dtype=np.int64) for k in table["keys"]]
     keys, counts = np.unique(np.concatenate(own), return_counts=True)
-    several = counts > 1
-    return pa.table({"part": table["part"], "keys": _binary([np.unique(o[several[np.searchsorted(keys, o)]]) for o in own])})
+    counts = [counts[np.searchsorted(keys, o)] for o in own]
+    return pa.table({"part": table["part"]} | {
+        name: _binary([np.unique(o[n >= least]) for o, n in zip(own, counts, strict=True)])
+        for name, least in (("keys", 2), ("often", frequent))})
 
 
 class PartFiles:
@@ -142,7 +147,7 @@ SENT = "shard long, docs binary, rows binary, starts binary, counts binary, keys
 
 def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int) -> Iterator[pa.RecordBatch]:
     """Shared windows with their bytes by shard; the spans settled within a slice are a shard below 0."""
-    keys = at = None
+    keys = often = at = None
     for batch in _by_part(batches):
         rows = batch.column(1).to_numpy()
         ids = batch.column(2).fill_null(LAST).to_numpy()
@@ -150,8 +155,8 @@ def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int)
             if at != rows[part.first] >> PART_BITS:
                 at = rows[part.first] >> PART_BITS
                 table = grams.read(at)
-                keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(
-                    np.frombuffer(k.as_py(), dtype=np.int64) for k in (table["keys"] if table else []))]))
+                keys, often = (np.unique(np.concatenate([np.zeros(0, np.int64), *(
+                    np.frombuffer(k.as_py(), dtype=np.int64) for k in (table[name] if table else []))])) for name in ("keys", "often"))
             found = Windows(part)
             if not len(keys) or not len(found.keys):
                 continue
@@ -159,6 +164,14 @@ def _passages(batches: Iterator[pa.RecordBatch], grams: PartFiles, shards: int)
             if not len(use):
                 continue
             starts, counts, docs, key = (x[use] for x in (found.starts, found.counts, found.docs, found.keys))
+            single = np.isin(key, often)
+            if single.any():
+                times = np.where(single, counts, 1)
+                run = np.repeat(np.arange(len(times)), times)
+                starts = starts[run] + np.arange(len(run)) - (np.cumsum(times) - times)[run]
+                counts, docs = np.where(single, 1, counts)[run], docs[run]
+                key = key[run]
+                key[single[run]] = found.hashes(starts[single[run]], LENGTH).view(np.int64)
             size = counts + LENGTH - 1
             doc_ids = ids[part.first + docs]
             same = found.hashes(starts, size)
@@ -361,7 +374,7 @@ def _cut(batches: Iterator[pa.RecordBatch], spans: PartFiles) -> Iterator[pa.Rec
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs`` (doc_id, text).
 
     Each byte covered by a 50-byte string that also starts in a document with a smaller
@@ -373,7 +386,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shards = size // SHARD_BYTES + 1
     grams = PartFiles(rows.mapInArrow(lambda b: _grams(b, shards), "shard long, part long, keys binary").groupBy("shard")
-                      .applyInArrow(_shared, "part long, keys binary").filter("octet_length(keys) > 0"), "shared_grams")
+                      .applyInArrow(lambda t: _shared(t, frequent), "part long, keys binary, often binary").filter("octet_length(keys) > 0"), "shared_grams")
     found = rows.mapInArrow(lambda b: _passages(b, grams, shards), SENT).groupBy("shard").applyInArrow(
         _repeated, "row long, start long, end long")
     spans = PartFiles(found.withColumn("part", F.shiftright("row", PART_BITS)), "repeats")

@@ -3,10 +3,11 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulseboard.llm.repeats import LAST, suffix_array, unrepeated_documents, without_repeats
+from pulseboard.llm.repeats import LAST, _grams, _passages, _shared, suffix_array, unrepeated_documents, without_repeats
 
 
 @settings(max_examples=200, deadline=None)
@@ -44,6 +45,36 @@ def test_odd_documents(spark):
     assert without_repeats(df.limit(0)).count() == 0
 
 
+def around_phrase(n):
+    """Made-up documents that share a phrase of under fifty bytes; some repeat the text around it too."""
+    sides = [hashlib.sha256(str(i - (i % 10 == 1)).encode()).hexdigest() for i in range(n)]
+    return [(i, side + " a phrase that many documents hold " + side[::-1]) for i, side in enumerate(sides)]
+
+
+def test_frequent_phrase_is_spread_over_shards():
+    docs = around_phrase(400)
+    # One batch for each document, so that each is a slice of its own.
+    batches = [pa.record_batch([pa.array([t]), pa.array([i]), pa.array([i])], ["text", "row", "doc_id"]) for i, t in docs]
+    grams = pa.Table.from_batches(list(_grams(iter(batches), 1)))
+
+    class Held:
+        def read(self, part):
+            return _shared(grams, 128)
+
+    sent = {}
+    for batch in _passages(iter(batches), Held(), 16):
+        for shard, data in zip(batch["shard"].to_pylist(), batch["bytes"].to_pylist()):
+            sent[shard] = sent.get(shard, 0) + len(data)
+    assert max(sent.values()) < 0.2 * sum(sent.values())
+
+
+def test_frequent_grams(spark):
+    docs = [*around_phrase(60), (70, around_phrase(1)[0][1]), (None, around_phrase(3)[2][1][20:])]
+    df = spark.createDataFrame(docs, "doc_id long, text string").checkpoint()
+    got = without_repeats(df, frequent=2).drop("kept").collect()
+    assert sorted((tuple(r) for r in got), key=str) == plain(docs)
+
+
 def test_whole_table(spark, sf001):
     docs = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted((tuple(r) for r in unrepeated_documents(spark, sf001).collect()), key=str) == plain(docs)
