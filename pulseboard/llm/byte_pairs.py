@@ -207,7 +207,7 @@ class BytePairEncoder:
         """Token ids of each span in a row, and how many each has."""
         sizes = ends - starts
         bucket = np.where(sizes > LONGEST_ROW, 64, np.ceil(np.log2(np.maximum(sizes, 1))).astype(int))
-        rows, tokens = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int32)]
+        merged = []
         counts = np.zeros(len(sizes), dtype=np.int64)
         for b in np.unique(bucket):
             here = np.flatnonzero(bucket == b)
@@ -221,10 +221,12 @@ class BytePairEncoder:
             for row, ids in done:
                 used = ids >= 0
                 counts[row] = used.sum(axis=1)
-                rows.append(np.repeat(row, counts[row]))
-                tokens.append(ids[used])
-        order = np.argsort(np.concatenate(rows), kind="stable")
-        ids = np.concatenate(tokens)[order]
+                merged.append((row, ids[used]))
+        begins = np.cumsum(counts) - counts
+        ids = np.empty(counts.sum(), dtype=np.int32)
+        for row, tokens in merged:
+            n = counts[row]
+            ids[np.arange(len(tokens)) + np.repeat(begins[row] - np.cumsum(n) + n, n)] = tokens
         if self.whole:
             for i in np.flatnonzero(counts > 1):
                 token = self.whole.get(data[starts[i]:ends[i]].tobytes())

@@ -13,7 +13,8 @@ import hashlib
 import heapq
 import os
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -79,9 +80,13 @@ class PieceEncoder:
         found = self.pieces.encode([w[1:].decode() for w in words], num_threads=1) if words else []
         alone = [self.pieces.piece_to_id("▁")]
         found = [ids or alone for ids in found]  # an empty text gets no blank
-        same = np.array([b"".join(map(self.text_of.__getitem__, ids)) == w for ids, w in zip(found, words)], dtype=bool)
-        ids, bounds = spread(which, np.array([i for ids in found for i in ids], dtype=np.int32),
-                             np.array([len(ids) for ids in found], dtype=np.int64))
+        every = np.fromiter(chain.from_iterable(found), dtype=np.int32)
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        same = np.ones(len(words), dtype=bool)
+        if not (np.array_equal(np.add.reduceat(self.sizes[every], np.cumsum(counts) - counts) if words else counts, (ends - starts)[one])
+                and b"".join(map(self.text_of.__getitem__, every.tolist())) == b"".join(words)):
+            same = np.array([b"".join(map(self.text_of.__getitem__, ids)) == w for ids, w in zip(found, words)], dtype=bool)
+        ids, bounds = spread(which, every, counts)
         first = np.searchsorted(starts, offsets)
         changed = np.concatenate([[0], np.cumsum(~same[which])])[first]
         return ids, bounds[first], np.diff(changed) == 0
@@ -119,7 +124,8 @@ class Alignment:
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
         """The two tokens of each link, in the order of the text."""
-        return self.a[np.cumsum(self.a_ends) - self.a_ends], self.b[np.cumsum(self.b_ends) - self.b_ends]
+        return (self.a[np.cumsum(self.a_ends) - self.a_ends].astype(np.int64),
+                self.b[np.cumsum(self.b_ends) - self.b_ends].astype(np.int64))
 
     def groups(self) -> Iterator[str]:
         """Each document's groups: ``a1,a2|b1;a3|b2,b3``, cut where tokens of both sides end together."""
@@ -130,11 +136,20 @@ class Alignment:
         order = np.empty(len(self.a) + len(self.b), dtype=np.int64)
         order[np.arange(len(self.a)) + (np.cumsum(b_counts) - b_counts)[of_a]] = 4 * self.a.astype(np.int64) + self.shared[self.a_ends]
         order[np.arange(len(self.b)) + np.cumsum(a_counts)[of_b]] = 4 * self.b.astype(np.int64) + 2 + self.shared[self.b_ends]
-        found, which = np.unique(order, return_inverse=True)
-        shown = [f"{code >> 2}{',|,;'[code & 3]}" for code in found.tolist()]
+        shown = _shown(int(order.max(initial=0) >> 2) + 1)
         bounds = np.concatenate([[0], np.cumsum(self.n_a + self.n_b)]).tolist()
         for first, last in zip(bounds, bounds[1:]):
-            yield "".join(map(shown.__getitem__, which[first:last].tolist()))[:-1]
+            yield "".join(map(shown.__getitem__, order[first:last].tolist()))[:-1]
+
+
+@cache
+def _all_shown(n: int) -> list[str]:
+    return [f"{token}{end}" for token in range(n) for end in ",|,;"]
+
+
+def _shown(n: int) -> list[str]:
+    """Each token id with what may follow it: at the end of its group or not, on either side."""
+    return _all_shown(1 << (n - 1).bit_length())
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -175,6 +190,9 @@ def linked_runs(docs: DataFrame, a: BytePairEncoder, b: PieceEncoder, buckets: i
     schema = ("documents array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, groups_sha256: string>>, "
               "buckets array<struct<bucket: int, pairs: binary>>, places binary")
 
+    width = len(b.text_of)
+    per_bucket = len(a.text_of) // buckets + 1
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1), RUN_BYTES):
@@ -184,14 +202,14 @@ def linked_runs(docs: DataFrame, a: BytePairEncoder, b: PieceEncoder, buckets: i
                     [batch.column(0).slice(part.first, part.n), *(pa.array(getattr(found, c)) for c in DOCUMENT_COLUMNS[1:]),
                      pa.array(digests, pa.string())], [*DOCUMENT_COLUMNS, "groups_sha256"])
                 left, right = found.links()
-                key = ((left % buckets).astype(np.uint64) << np.uint64(40)) | ((left // buckets).astype(np.uint64) << np.uint64(20)) | right.astype(np.uint64)
-                pairs, which = np.unique(key, return_inverse=True)
                 document = np.repeat(np.arange(part.n), found.n_links)
-                place, times = np.unique(which * part.n + document, return_counts=True)
-                holders = np.bincount(place // part.n, minlength=len(pairs))
-                bucket = (pairs >> np.uint64(40)).astype(np.int64)
-                edges = np.searchsorted(bucket, np.arange(buckets + 1))
-                lists = [{"bucket": k, "pairs": _packed(pairs[i:j] & np.uint64((1 << 40) - 1), holders[i:j].astype(np.uint64))}
+                pair = (left % buckets * per_bucket + left // buckets) * width + right
+                place, times = np.unique(pair * part.n + document, return_counts=True)
+                pair = place // part.n
+                first = np.flatnonzero(np.diff(pair, prepend=-1))
+                pairs, holders = pair[first], np.diff(first, append=len(pair))
+                edges = np.searchsorted(pairs, np.arange(buckets + 1) * per_bucket * width)
+                lists = [{"bucket": k, "pairs": _packed(pairs[i:j], holders[i:j])}
                          for k, (i, j) in enumerate(zip(edges.tolist(), edges[1:].tolist())) if j > i]
                 yield pa.RecordBatch.from_arrays(
                     [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
@@ -203,12 +221,15 @@ def linked_runs(docs: DataFrame, a: BytePairEncoder, b: PieceEncoder, buckets: i
     return runs.select(F.monotonically_increasing_id().alias("run"), "*")
 
 
-def merged_counts(bucket: pa.Table) -> pa.Table:
-    """Add up the pairs of all runs of a bucket; for each run, its pairs' counts and which are their first token's highest."""
-    runs = [_unpacked(data.as_buffer(), "u8", 2) for data in bucket["pairs"]]
-    firsts = [pairs >> np.uint64(20) for pairs, _ in runs]
-    edges = [[*np.flatnonzero(np.diff(f, prepend=f[0] + np.uint64(1))).tolist(), len(f)] for f in firsts]
-    answers = [np.empty(len(f), dtype=np.uint64) for f in firsts]
+def merged_counts(bucket: pa.Table, width: int) -> pa.Table:
+    """Add up the pairs of all runs of a bucket; for each run, its pairs' counts and which are their first token's highest.
+
+    A pair is its first token's number times ``width``, plus its second token.
+    """
+    runs = [_unpacked(data.as_buffer(), "i8", 2) for data in bucket["pairs"]]
+    firsts = [pairs // width for pairs, _ in runs]
+    edges = [[*np.flatnonzero(np.diff(f, prepend=-1)).tolist(), len(f)] for f in firsts]
+    answers = [np.empty(len(f), dtype=np.int64) for f in firsts]
     heap = [(int(f[0]), run, 0) for run, f in enumerate(firsts)]
     heapq.heapify(heap)
     while heap:
@@ -224,9 +245,9 @@ def merged_counts(bucket: pa.Table) -> pa.Table:
         pairs = np.concatenate([runs[run][0][low:high] for run, low, high in blocks])
         holders = np.concatenate([runs[run][1][low:high] for run, low, high in blocks])
         found, which = np.unique(pairs, return_inverse=True)
-        total = np.zeros(len(found), dtype=np.uint64)
+        total = np.zeros(len(found), dtype=np.int64)
         np.add.at(total, which, holders)
-        answer = ((total << np.uint64(1)) | (total == total.max()))[which]
+        answer = (total * 2 + (total == total.max()))[which]
         at = 0
         for run, low, high in blocks:
             answers[run][low:high] = answer[at:at + high - low]
@@ -241,12 +262,12 @@ def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = documents.values
             best = total = np.zeros(len(own), dtype=np.int64)
             if len(buckets):
-                holders = np.concatenate([_unpacked(x["pairs"].as_buffer(), "u8", 2)[1] for x in buckets]).astype(np.int64)
-                answer = np.concatenate([_unpacked(x["counts"].as_buffer(), "u8", 1)[0] for x in answers])
+                holders = np.concatenate([_unpacked(x["pairs"].as_buffer(), "i8", 2)[1] for x in buckets])
+                answer = np.concatenate([_unpacked(x["counts"].as_buffer(), "i8", 1)[0] for x in answers])
                 document, times = _unpacked(places.as_buffer(), "u4", 2)
                 order = np.argsort(document, kind="stable")
                 edges = np.flatnonzero(np.diff(document[order], prepend=-1))
-                answer, times = np.repeat(answer.astype(np.int64), holders)[order], times[order].astype(np.int64)
+                answer, times = np.repeat(answer, holders)[order], times[order].astype(np.int64)
                 best, total = best.copy(), total.copy()
                 best[document[order][edges]] = np.add.reduceat(times * (answer & 1), edges)
                 total[document[order][edges]] = np.add.reduceat(times * (answer >> 1), edges)
@@ -270,8 +291,8 @@ def link_counts(docs: DataFrame, a: BytePairEncoder, b: PieceEncoder, buckets: i
     linked_runs(docs, a, b, buckets).write.options(**{
         "parquet.page.size.row.check.min": 1, "parquet.block.size.row.check.min": 1, "compression": "none"}).parquet(path)
     runs = spark.read.parquet(path)
-    lists = runs.select("run", F.inline("buckets"))
-    answers = lists.groupBy("bucket").applyInArrow(merged_counts, "run long, bucket int, counts binary")
+    lists, width = runs.select("run", F.inline("buckets")), len(b.text_of)
+    answers = lists.groupBy("bucket").applyInArrow(lambda bucket: merged_counts(bucket, width), "run long, bucket int, counts binary")
     answers = answers.groupBy("run").agg(F.sort_array(F.collect_list(F.struct("bucket", "counts"))).alias("answers"))
     return runs.join(answers, "run", "left").select("documents", "buckets", "places", "answers").mapInArrow(
         _with_counts, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")

@@ -39,19 +39,20 @@ def plain(texts, files):
         if not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
             found.append(None)
             continue
+        a_ids = a.ids
         links, groups, i, j, x, y, first = [], [], 0, 0, 0, 0, (0, 0)
         while i < len(a_bytes):
-            links.append((a.ids[i], b[j]))
+            links.append((a_ids[i], b[j]))
             a_end, b_end = x + len(a_bytes[i]), y + len(b_bytes[j])
             if a_end <= b_end:
                 i, x = i + 1, a_end
             if b_end <= a_end:
                 j, y = j + 1, b_end
             if a_end == b_end:
-                groups.append(",".join(map(str, a.ids[first[0]:i])) + "|" + ",".join(map(str, b[first[1]:j])))
+                groups.append(",".join(map(str, a_ids[first[0]:i])) + "|" + ",".join(map(str, b[first[1]:j])))
                 first = i, j
         count.update(set(links))
-        found.append((len(a.ids), len(b), len(groups), len(links), ";".join(groups), links))
+        found.append((len(a_ids), len(b), len(groups), len(links), ";".join(groups), links))
     best = defaultdict(int)
     for (a, _), n in count.items():
         best[a] = max(best[a], n)
