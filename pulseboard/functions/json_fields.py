@@ -16,17 +16,31 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
-def parse(text: Column) -> Column:
-    """Variant of ``text``, or NULL when it is not exactly one JSON value.
+def parse_once(text: Column) -> Column:
+    """A generator of one variant of ``text``, or NULL when it is not exactly one JSON value.
 
-    The parser ignores what follows the first value.  Inside brackets, further text
-    either breaks the array or adds an element to it.  Only a closing bracket of the
-    text's own could end the array early; such texts must also parse as a field.
+    The parser ignores what follows the first value.  Inside brackets, with a hash of the text
+    after it, a lone value is followed by that hash and by nothing else.  Catalyst pushes filters
+    below projections by copying expressions; it cannot copy a generator, so the text is parsed
+    once however many checks read the variant later.
     """
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    field_ok = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    alone = F.variant_get(array, "$[1]", "variant").isNull() & (~text.rlike(r"[}]\s*\]") | field_ok)
-    return F.when(alone, F.variant_get(array, "$[0]", "variant"))
+    own = F.xxhash64(text)
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]")))
+    return F.explode(F.transform(F.array(array), lambda a: F.when(
+        F.try_variant_get(a, "$[1]", "bigint") == own, F.variant_get(a, "$[0]", "variant"))))
+
+
+def number_text(text: Column, key: str) -> Column:
+    """The text of the number under ``key`` of the JSON object ``text``, such as ``36.0`` or ``1e2``.
+
+    Other keys, strings and nested values are cut away first; a parsed number would lose its form.
+    """
+    bare = F.regexp_replace(text, rf'("{key}"\s*:)|"(?:[^"\\]|\\.)*"(?:\s*:)?', "$1")
+    inside = F.regexp_extract(bare, r"(?s)^\s*\{(.*)\}\s*$", 1)
+    depth = F.length(F.regexp_replace(inside, r"[^\[{]", ""))
+    flat = F.reduce(F.array_repeat(F.lit(0), depth), inside,
+                    lambda left, _: F.regexp_replace(left, r"[\[{][^\[\]{}]*[\]}]", ""))
+    return F.regexp_extract(flat, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
 
 
 def field(variant: Column, name: str) -> Column:

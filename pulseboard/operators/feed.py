@@ -31,7 +31,7 @@ def decode_aggregates(messages: DataFrame) -> DataFrame:
     c = F.col
     keys = ("state", "county", "count", "pressure", "temperature")
     rows = messages.select("seq", "arrival_time", "value",
-                           F.explode(F.array(J.parse(c("value")))).alias("_v"))
+                           J.parse_once(c("value")).alias("_v"))
     rows = rows.select("seq", "arrival_time", "value",
                        J.object_or_null(c("_v"), c("value")).alias("_t"),
                        *(J.field(c("_v"), k).alias(f"_{k}") for k in keys))

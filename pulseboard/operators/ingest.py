@@ -67,21 +67,6 @@ def _first_failure(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _parse_once(text: Column, alias: str) -> Column:
-    """Parse JSON text into a variant behind a generator.
-
-    Catalyst pushes filters below projections by copying expressions; a
-    generator output cannot be copied that way, so the text is parsed exactly
-    once however many checks and filters read the variant later.
-    """
-    return F.explode(F.array(J.parse(text))).alias(alias)
-
-
-def _number_text(payload: Column, key: str) -> Column:
-    """A number's own text in ``payload``; the parsed value would lose ``36.0`` or ``1e2``."""
-    return F.regexp_extract(payload, rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-
-
 def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATION) -> DataFrame:
     """Classify every raw message and type the fields of accepted readings.
 
@@ -95,7 +80,7 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
     """
     c = F.col
     env_keys = ("deviceGuid", "notification", "timestamp", "parameters")
-    env = messages.select("seq", "arrival_time", "value", _parse_once(c("value"), "_v"))
+    env = messages.select("seq", "arrival_time", "value", J.parse_once(c("value")).alias("_v"))
     env = env.select("seq", "arrival_time", "value",
                      J.object_or_null(c("_v"), c("value")).alias("_t"),
                      *(J.field(c("_v"), k).alias(f"_{k}") for k in env_keys))
@@ -126,7 +111,7 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
 
     # The payload is parsed only for messages of the wanted type.
     keys = ("state", "county", "pressure", "temp")
-    rows = env.select("*", _parse_once(F.when(c("_kept"), c("parameters")), "_p"))
+    rows = env.select("*", J.parse_once(F.when(c("_kept"), c("parameters"))).alias("_p"))
     rows = rows.select("*", J.object_or_null(c("_p"), c("parameters")).alias("_t_p"),
                        *(J.field(c("_p"), k).alias(f"_{k}") for k in keys))
     rows = rows.select("*", *(J.json_type(c(f"_{k}")).alias(f"_t_{k}") for k in keys))
@@ -154,7 +139,7 @@ def decode_messages(messages: DataFrame, notification: str = READING_NOTIFICATIO
         "seq", "arrival_time", "value", "outcome", "reason",
         c("_env_reason").isNull().alias("envelope_ok"),
         "deviceGuid", "notification", "timestamp", "parameters",
-        F.when(good, F.when(J.name_is_number(c("_t_state")), _number_text(c("parameters"), "state"))
+        F.when(good, F.when(J.name_is_number(c("_t_state")), J.number_text(c("parameters"), "state"))
                .otherwise(J.as_string(st))).alias("state"),
         F.when(good, J.as_int(co)).alias("county"),
         F.when(good, J.as_double(pr)).alias("pressure"),

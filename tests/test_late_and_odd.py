@@ -67,11 +67,17 @@ def test_board_goes_on_after_a_batch_committed_before_a_crash(spark, tmp_path):
 def test_text_after_the_json_is_malformed(spark):
     good = envelope()
     # Deliberately corrupted messages, made up for the test.
-    bad = [good + " junk", good + good, f"{good},{good}", good + "] junk", good + "} junk", "[" + good + "]"]
+    bad = [good + " junk", good + good, f"{good},{good}", good + "] junk", good + "} junk", good + "}} junk", good + ",1", "[" + good + "]"]
     inner = [envelope('{"state":"NY","county":1,"pressure":1,"temp":2}' + tail) for tail in (" x", "{}", ",null", " ] x")]
     rows = messages(spark, [(i, i, v) for i, v in enumerate([*bad, *inner, good, f" {good}\n"])])
     got = {r.seq: r.reason for r in ingest.decode_messages(rows).collect()}
-    assert got == {**{i: "malformed" for i in range(10)}, 10: None, 11: None}
+    assert got == {**{i: "malformed" for i in range(12)}, 12: None, 13: None}
+
+
+def test_nested_state_is_another(spark):
+    # Payloads made up for the test: only the outermost "state" is the reading's.
+    payload = '{"sensor":{"state":5,"tags":[{"state":6}]},"note":"\\"state\\": 7, {","temp":1,"pressure":2,"county":3,"state": 36.0,"more":[{"state":8}]}'
+    assert ingest.decode_messages(messages(spark, [(1, 1, envelope(payload))])).first()["state"] == "36.0"
 
 
 @pytest.mark.parametrize("number", ["36.0", "1.50", "1e2", "-7", "36"])
