@@ -29,7 +29,7 @@ from pulseboard.llm.text import Slice, slices
 from pulseboard.session import work_path
 
 #: Text bytes of one run.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 BLANK = ord(" ")
 DOCUMENT_COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
 
