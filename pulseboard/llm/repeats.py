@@ -28,8 +28,8 @@ LENGTH, GRAM = 50, 16
 SHARD_BYTES = 3 << 19
 #: Row numbers that differ only in these bits are one part of the documents, of 16,384 rows at most.
 PART_BITS = 14
-#: Slices that hold a frequent gram, at least; one with the gram in several documents counts twice.
-FREQUENT = 128
+#: Different runs around a frequent gram, at least: what fills a quarter of a shard.
+FREQUENT = SHARD_BYTES // (8 * LENGTH)
 _BASE = 0xA0761D6478BD642F
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -98,18 +98,21 @@ def _by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """The grams of each slice by shard; those of several documents stand twice."""
+    """The grams of each slice by shard, once for each different run; those of several documents stand twice at least."""
     for batch in _by_part(batches):
         part_of = batch.column(1).to_numpy() >> PART_BITS
         for part in slices(batch.column(0)):
             found = Windows(part)
             if not len(found.keys):
                 continue
-            order = np.lexsort((found.docs, found.keys))
-            keys, docs = found.keys[order], found.docs[order]
+            content = found.hashes(found.starts, found.counts + LENGTH - 1)
+            order = np.lexsort((content, found.keys))
+            keys, docs, content = found.keys[order], found.docs[order], content[order]
             new = np.append(True, keys[1:] != keys[:-1])
-            again = np.append(False, ~new[1:] & (docs[1:] != docs[:-1]))
-            keys = np.concatenate([keys[new], np.unique(keys[again])])
+            other = np.append(True, content[1:] != content[:-1]) | new
+            first = np.flatnonzero(new)
+            copied = (np.add.reduceat(other, first) == 1) & (np.maximum.reduceat(docs, first) > docs[first])
+            keys = np.concatenate([keys[other], keys[first[copied]]])
             split = list(_by_shard(keys.view(np.uint64) % np.uint64(shards)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([s for s, _ in split], pa.int64()), pa.array([part_of[part.first]] * len(split), pa.int64()),
@@ -210,6 +213,40 @@ def _later_copies(same: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return docs > least
 
 
+def _in_several(values: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which of ``values`` also stand in another document."""
+    order = np.lexsort((docs, values))
+    values, docs = values[order], docs[order]
+    new = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(order)])
+    n = np.diff(np.append(new, len(order)))
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = np.repeat(docs[new] != docs[new + n - 1], n)
+    return out
+
+
+def _may_repeat(data: np.ndarray, size: np.ndarray, keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which runs share more than their gram with another document.
+
+    A window has 17 bytes or more before or after its gram, so one of these must be shared too.
+    A run that holds its gram twice, or was sent for itself, always may.
+    """
+    begins = np.cumsum(size) - size
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[data] * powers(_BASE, len(data)))])
+    scale = powers(_INVERSE, len(data) + 1)
+    hashes = lambda starts, n: mix((total[starts + n] - total[starts]) * scale[starts]).view(np.int64)
+    run = np.repeat(np.arange(len(size)), size)[:len(data) - GRAM + 1]
+    place = np.flatnonzero(hashes(np.arange(len(run)), GRAM) == keys[run])
+    place = place[place + GRAM <= (begins + size)[run[place]]]
+    run = run[place]
+    keep = np.bincount(run, minlength=len(size)) != 1
+    once = ~keep[run]
+    place, run = place[once], run[once]
+    side = (LENGTH - GRAM) // 2
+    for start, fits in ((place - side, place - side >= begins[run]), (place, place + GRAM + side <= (begins + size)[run])):
+        keep[run[fits][_in_several(hashes(start[fits], GRAM + side), docs[run[fits]])]] = True
+    return keep
+
+
 def _ranked(names: np.ndarray) -> np.ndarray:
     """Order of all suffixes of a short string over many names, ranking twice the length each time."""
     rank, width, n = names, 1, len(names)
@@ -307,13 +344,14 @@ def _repeated(table: pa.Table) -> pa.Table:
     whole = [rows[settled], starts[settled], starts[settled] + size[settled]]
     # Equal windows have equal smallest grams, so a gram left in one document has no partner.
     rest = np.flatnonzero(~settled)
-    rest = rest[np.lexsort((docs[rest], keys[rest]))]
-    new = np.flatnonzero(np.append(True, keys[rest][1:] != keys[rest][:-1])[:len(rest)])
-    last = np.append(new[1:], len(rest))[:len(new)] - 1
     several = np.zeros(len(docs), dtype=bool)
-    several[rest] = np.repeat(docs[rest[new]] != docs[rest[last]], last - new + 1)
+    several[rest] = _in_several(keys[rest], docs[rest])
     data = data[np.repeat(several, size)]
-    docs, rows, starts, counts, size = (x[several] for x in (docs, rows, starts, counts, size))
+    docs, rows, starts, counts, size, keys = (x[several] for x in (docs, rows, starts, counts, size, keys))
+    if len(docs):
+        several = _may_repeat(data, size, keys, docs)
+        data = data[np.repeat(several, size)]
+        docs, rows, starts, counts, size = (x[several] for x in (docs, rows, starts, counts, size))
     if not len(docs):
         return pa.table(dict(zip(("row", "start", "end"), whole, strict=True)))
     owner = np.repeat(np.arange(len(size)), size + 1)
