@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators import ingest, visits
 from pulseboard.session import work_path
 from pulseboard.sources import tables, visit_logs
-from pulseboard.streaming import board, io, landing
-from pulseboard.streaming.storage import AppendLog
+from pulseboard.streaming import board, detail, io, landing, monitor
 
 
 def _wait(*queries) -> None:
@@ -38,7 +37,7 @@ def notification_source(spark: SparkSession, base: str) -> DataFrame:
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
     _run(spark, lambda: landing.start_notification_source(stream, f"{root}/out", f"{root}/ck",
                                                           available_now=True))
-    return AppendLog(spark, f"{root}/out").rows()
+    return landing.landed_messages(spark, f"{root}/out")
 
 
 def readings_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -70,16 +69,59 @@ def micro_batch_feed(spark: SparkSession, base: str, available_now: bool = True,
 
 
 def ingest_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Readings table landed by the ingest stream (its rejects table lies beside it)."""
+    """Readings table landed by the ingest stream (its rejects lie beside them)."""
     root = work_path(spark, "ingest_readings", fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
     _run(spark, lambda: landing.start_ingest_readings(
-        stream, f"{root}/readings", f"{root}/rejects", f"{root}/ck", available_now=True))
-    return AppendLog(spark, f"{root}/readings").rows()
+        stream, f"{root}/landed", f"{root}/ck", available_now=True))
+    return landing.landed_readings(spark, f"{root}/landed")
+
+
+def _monitored(spark: SparkSession, base: str, name: str) -> str:
+    """Run the monitor once over the device topic; the folder that holds its ``windows``."""
+    root = work_path(spark, name, fresh=True)
+    stream = io.message_stream(spark, io.table_glob(base, "device_messages"))
+    _run(spark, lambda: monitor.start_state_monitor(stream, f"{root}/landed", f"{root}/windows", f"{root}/ck", available_now=True))
+    return root
+
+
+def state_monitor(spark: SparkSession, base: str) -> DataFrame:
+    """Per window and region one JSON message of its totals, kept by a stream."""
+    return monitor.as_messages(monitor.monitor_windows(spark, f"{_monitored(spark, base, 'state_monitor')}/windows"))
+
+
+def state_monitor_quiet(spark: SparkSession, base: str) -> DataFrame:
+    """The monitor's windows as they are sent by the clock, after the topic has fallen silent."""
+    root = _monitored(spark, base, "state_monitor_quiet")
+    _run(spark, lambda: monitor.start_publisher(spark, f"{root}/windows", f"{root}/outbox", f"{root}/ck_out", available_now=True))
+    return monitor.outbox(spark, f"{root}/outbox").select("window_start", "window_end", "state", "value")
+
+
+def publish_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The monitor's windows published as keyless text messages, read back from the topic."""
+    root = _monitored(spark, base, "publish_feed")
+    _run(spark, lambda: monitor.start_publisher(spark, f"{root}/windows", f"{root}/outbox", f"{root}/ck_out", available_now=True))
+    _run(spark, lambda: io.publish_to_folder(monitor.outbox_stream(spark, f"{root}/outbox"), f"{root}/topic", f"{root}/ck_topic",
+                                             available_now=True))
+    return spark.read.text(f"{root}/topic")
+
+
+def monitor_board(spark: SparkSession, base: str) -> DataFrame:
+    """The board kept by a second stream over the monitor's windows."""
+    root = _monitored(spark, base, "monitor_board")
+    _run(spark, lambda: monitor.start_monitor_board(spark, f"{root}/windows", f"{root}/board", f"{root}/ck_board", available_now=True))
+    return monitor.read_monitor_board(spark, f"{root}/board", tables.region_names(spark, base))
+
+
+def monitor_detail(spark: SparkSession, base: str) -> DataFrame:
+    """The detail series kept by a second stream over the monitor's windows."""
+    root = _monitored(spark, base, "monitor_detail")
+    _run(spark, lambda: monitor.start_monitor_detail(spark, f"{root}/windows", f"{root}/series", f"{root}/ck_series", available_now=True))
+    return detail.read_state_detail(spark, f"{root}/series")
 
 
 def ingest_visits(spark: SparkSession, base: str) -> DataFrame:
-    """Visits table landed from all visit lines (its rejects sit in the same version)."""
+    """Visits table landed from all visit lines (its rejects lie beside them)."""
     root = work_path(spark, "ingest_visits", fresh=True)
     landing.ingest_visits(spark, tables.visit_lines(spark, base), f"{root}/visits")
     return landing.landed_visits(spark, f"{root}/visits")
@@ -101,24 +143,21 @@ def message_rejects(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _landed_aggregates(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+def _landed_aggregates(spark: SparkSession, base: str, name: str) -> str:
     root = work_path(spark, name, fresh=True)
     stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
-    _run(spark, lambda: landing.start_ingest_aggregates(
-        stream, f"{root}/aggregates", f"{root}/rejects", f"{root}/ck", available_now=True))
-    return f"{root}/aggregates", f"{root}/rejects"
+    _run(spark, lambda: landing.start_ingest_aggregates(stream, f"{root}/landed", f"{root}/ck", available_now=True))
+    return f"{root}/landed"
 
 
 def aggregate_source(spark: SparkSession, base: str) -> DataFrame:
     """Aggregates decoded from the feed read as a stream with a fixed schema."""
-    good, _ = _landed_aggregates(spark, base, "aggregate_source")
-    return AppendLog(spark, good).rows()
+    return landing.landed_aggregates(spark, _landed_aggregates(spark, base, "aggregate_source"))
 
 
 def aggregate_rejects(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine table of undecodable feed messages."""
-    _, bad = _landed_aggregates(spark, base, "aggregate_rejects")
-    return AppendLog(spark, bad).rows()
+    return landing.landed_aggregate_rejects(spark, _landed_aggregates(spark, base, "aggregate_rejects"))
 
 
 def rejected_visits(spark: SparkSession, base: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _merger(table: VersionedTable):
         if table.is_committed(batch_id):
             read_through(batch)
             return
-        prev = table.latest(before=batch_id)
+        prev = table.latest()
         rows = batch.select(*AGGREGATE_COLUMNS)
         if prev is not None:
             rows = prev.select(*AGGREGATE_COLUMNS).unionByName(rows)
@@ -46,7 +46,7 @@ def start_state_board(messages: DataFrame, table_path: str, checkpoint: str,
         F.max_by(F.struct(*AGGREGATE_COLUMNS), "seq").alias("_r")).select("_r.*")
     writer = (latest.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merger(VersionedTable(spark, table_path))))
+              .foreachBatch(_merger(VersionedTable(spark, table_path, checkpoint))))
     return io.with_trigger(writer, interval, available_now).start()
 
 
@@ -56,7 +56,7 @@ def start_board_merge(messages: DataFrame, table_path: str, checkpoint: str,
     spark = messages.sparkSession
     writer = (aggregates_stream(messages).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_merger(VersionedTable(spark, table_path))))
+              .foreachBatch(_merger(VersionedTable(spark, table_path, checkpoint))))
     return io.with_trigger(writer, interval, available_now).start()
 
 

@@ -68,18 +68,16 @@ def _merge(prev: DataFrame | None, batch: DataFrame, n: int) -> DataFrame:
     return recent.unionByName(carried).unionByName(seen).unionByName(latest)
 
 
-def start_state_detail(messages: DataFrame, table_path: str, checkpoint: str,
-                       n: int = SERIES_POINTS, interval: str | None = io.BATCH_INTERVAL,
-                       available_now: bool = False):
-    spark = messages.sparkSession
-    table = VersionedTable(spark, table_path)
-    metrics = valid_metrics(aggregates_stream(messages))
+def start_detail(metrics: DataFrame, table_path: str, checkpoint: str, n: int = SERIES_POINTS,
+                 interval: str | None = io.BATCH_INTERVAL, available_now: bool = False):
+    """Keep the series of a stream of ``metrics`` (as from ``valid_metrics``)."""
+    table = VersionedTable(metrics.sparkSession, table_path, checkpoint)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if table.is_committed(batch_id):
             return
         points = _long_points(batch.persist(StorageLevel.MEMORY_AND_DISK))
-        table.commit(batch_id, _merge(table.latest(before=batch_id), points, n).coalesce(1))
+        table.commit(batch_id, _merge(table.latest(), points, n).coalesce(1))
         batch.unpersist()
 
     writer = (metrics.writeStream.outputMode("append")
@@ -87,9 +85,18 @@ def start_state_detail(messages: DataFrame, table_path: str, checkpoint: str,
     return io.with_trigger(writer, interval, available_now).start()
 
 
+def start_state_detail(messages: DataFrame, table_path: str, checkpoint: str,
+                       n: int = SERIES_POINTS, interval: str | None = io.BATCH_INTERVAL,
+                       available_now: bool = False):
+    """The series of the published aggregate feed."""
+    return start_detail(valid_metrics(aggregates_stream(messages)), table_path, checkpoint, n, interval, available_now)
+
+
 def read_state_detail(spark, table_path: str, n: int = SERIES_POINTS) -> DataFrame:
     """The last ``n`` ticks per region from the committed series state, with labels."""
     rows = VersionedTable(spark, table_path).latest()
+    if rows is None:
+        rows = spark.createDataFrame([(None, LATEST, None, None, None)], STATE_SCHEMA)
     k = rows.filter(F.col("metric") == LATEST).first().tick or 0  # no tick: no regions either
     lo = k - n + 1
     states = rows.filter(F.col("metric") == SEEN).select("state").distinct()

@@ -1,90 +1,78 @@
 """Feed thinning on streams with counters that survive restarts.
 
-The counter (one over the whole feed, or one per region) lives in a small
-committed table next to the output.  Each micro-batch numbers its messages in
-``seq`` order with :func:`pulseboard.operators.ordering.number_rows` --
-distributed, no single-task window -- adds the counts carried from earlier
-batches, keeps one message in ``step + 1``, and commits the new counts.  A
-batch replayed after a failure finds its output committed and recomputes the
-same counts.
+Each micro-batch numbers its new messages in ``seq`` order with
+:func:`pulseboard.operators.ordering.number_rows` -- distributed, no single-task window -- goes on
+from the counts of the batch before, and keeps one message in ``step + 1``.  The kept messages and
+the new counts are committed together.  Which messages were counted is noted by period of arrival,
+so that a repeated delivery is found without reading the whole history.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators.feed import DEFAULT_STEP
 from pulseboard.operators.ordering import number_rows
 from pulseboard.streaming import io
-from pulseboard.streaming.landing import unlanded
-from pulseboard.streaming.storage import AppendLog, VersionedTable
+from pulseboard.streaming.landing import period_of, start_notification_source
+from pulseboard.streaming.storage import VersionedTable, append, read_appended
 
+SEEN = "seq long, period long"
 
-def _thin(step: int, out: AppendLog, counters: VersionedTable, keys: list[str], columns):
-    schema = ", ".join([f"{k} string" for k in keys] + ["total long"])
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = counters.latest(before=batch_id)
-        if prev is None:
-            prev = spark.createDataFrame([], schema)
-        numbered = number_rows(batch, [F.col("seq").asc()], "_local", within=keys)
-        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_new"))
-        if keys:
-            carried = numbered.join(prev, on=keys, how="left")
-            merged = prev.join(counts, on=keys, how="full").select(
-                *keys, (F.coalesce(F.col("total"), F.lit(0))
-                        + F.coalesce(F.col("_new"), F.lit(0))).alias("total"))
-        else:
-            # One counter: the carried total is a single number.
-            before = prev.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-            carried = numbered.withColumn("total", F.lit(before))
-            merged = counts.select((F.lit(before) + F.col("_new")).alias("total"))
-        n = F.col("_local") + F.coalesce(F.col("total"), F.lit(0))
-        kept = carried.select("*", n.alias("n")).filter(
-            F.pmod(F.col("n") - 1, F.lit(step + 1)) == 0)
-        if not out.is_committed(batch_id):
-            out.append(batch_id, kept.select(*columns))
-        counters.commit(batch_id, merged)
-    return run
+def start_thinning(rows: DataFrame, path: str, checkpoint: str, keys: list[str], step: int = DEFAULT_STEP,
+                   interval: str | None = io.BATCH_INTERVAL, available_now: bool = False):
+    """Keep one row of ``rows`` (seq, arrival_time, ...) in ``step + 1``, counted within ``keys``; ``n`` is its number."""
+    spark = rows.sparkSession
+    table = VersionedTable(spark, path, checkpoint)
 
+    def thin(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("period", period_of(F.col("arrival_time"))).persist(StorageLevel.MEMORY_AND_DISK)
+        if not table.is_committed(batch_id):
+            periods = [r[0] for r in batch.select("period").distinct().collect()]
+            seen = read_appended(spark, f"{path}_seen", SEEN).filter(F.col("period").isin(periods)).select("seq")
+            fresh = batch.drop("period").dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*rows.columns)
+            before = table.latest()
+            before = spark.createDataFrame([], ", ".join([*(f"{k} string" for k in keys), "total long"])) if before is None \
+                else before.filter("total IS NOT NULL").select(*keys, "total")
+            numbered = number_rows(fresh, [F.col("seq").asc()], "n", within=keys)
+            if keys:
+                numbered = numbered.join(before, keys, "left")
+            else:
+                numbered = numbered.withColumn("total", F.lit(before.agg(F.sum("total")).first()[0]))
+            numbered = numbered.withColumn("n", F.col("n") + F.coalesce("total", F.lit(0))).drop("total")
+            counts = numbered.groupBy(*keys).agg(F.max("n").alias("total")).unionByName(before).groupBy(*keys).agg(
+                F.coalesce(F.max("total"), F.lit(0)).alias("total"))
+            kept = numbered.filter(F.pmod(F.col("n") - 1, F.lit(step + 1)) == 0)
+            table.commit(batch_id, kept.unionByName(counts, allowMissingColumns=True))
+        append(batch.select("seq", "period"), f"{path}_seen", ["period"])
+        batch.unpersist()
 
-def start_feed_fanout(messages: DataFrame, full_path: str, partial_path: str, checkpoint: str,
-                      step: int = DEFAULT_STEP, interval: str | None = io.BATCH_INTERVAL,
-                      available_now: bool = False):
-    """The raw feed as a full table and a thinned one, each message once however late.
+    writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(thin)
+    return io.with_trigger(writer, interval, available_now).start()
 
-    The full table is written last: a batch that stopped halfway finds the same new messages
-    when it runs again.
-    """
-    spark = messages.sparkSession
-    full = AppendLog(spark, full_path)
-    thin = _thin(step, AppendLog(spark, partial_path), VersionedTable(spark, f"{partial_path}_counter"),
-                 [], ["seq", "arrival_time", "value"])
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = unlanded(batch, full).select("seq", "arrival_time", "value") \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        thin(fresh, batch_id)
-        full.append(batch_id, fresh)
-        fresh.unpersist()
+def thinned(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All kept rows, with the columns of ``schema``."""
+    folders = [folder for _, folder in VersionedTable(spark, path).committed()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(f"{schema}, total long").parquet(*folders).filter("total IS NULL").drop("total")
 
-    writer = (messages.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(run))
-    return io.with_trigger(writer, interval, available_now).start()
+
+def start_feed_fanout(messages: DataFrame, full_path: str, partial_path: str, checkpoint: str,
+                      step: int = DEFAULT_STEP, interval: str | None = io.BATCH_INTERVAL,
+                      available_now: bool = False):
+    """The raw feed in full and thinned, each message once however late: two queries with a checkpoint each."""
+    return (start_notification_source(messages, full_path, f"{checkpoint}/full", interval, available_now),
+            start_thinning(messages, partial_path, f"{checkpoint}/partial", [], step, interval, available_now))
 
 
 def start_decimate_per_state(aggregates: DataFrame, out_path: str, checkpoint: str,
                              step: int = DEFAULT_STEP, interval: str | None = io.BATCH_INTERVAL,
                              available_now: bool = False):
     """Keep one aggregate in ``step + 1`` per region; counters carried across batches."""
-    spark = aggregates.sparkSession
-    rows = aggregates.dropDuplicates(["seq"]).select("seq", "state", "count", "pressure",
-                                                     "temperature")
-    thin = _thin(step, AppendLog(spark, out_path), VersionedTable(spark, f"{out_path}_counter"),
-                 ["state"], ["seq", "state", "n", "count", "pressure", "temperature"])
-    writer = (rows.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(thin))
-    return io.with_trigger(writer, interval, available_now).start()
+    rows = aggregates.select("seq", "arrival_time", "state", "count", "pressure", "temperature")
+    return start_thinning(rows, out_path, checkpoint, ["state"], step, interval, available_now)

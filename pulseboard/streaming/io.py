@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulseboard.sources.tables import MESSAGE_SCHEMA, VISIT_LINE_SCHEMA
+from pulseboard.streaming.storage import append
 
 #: The reference cadence: one micro-batch every two seconds.
 BATCH_INTERVAL = "2 seconds"
@@ -109,6 +110,18 @@ def write_table(rows: DataFrame, path: str, checkpoint: str,
     return with_trigger(writer, interval, available_now).start()
 
 
+def append_table(rows: DataFrame, path: str, checkpoint: str, partition_by: list[str],
+                 interval: str | None = BATCH_INTERVAL, available_now: bool = False):
+    """Append a stream to a Parquet table at least once; its readers drop repeats.
+
+    Unlike the file sink, which takes the first batches of a new checkpoint for old ones, this
+    loses nothing when a new checkpoint meets an old table.
+    """
+    writer = (rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: append(batch, path, partition_by)))
+    return with_trigger(writer, interval, available_now).start()
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = None):
     """Start streaming queries with ``n`` state partitions (default: one per core).

@@ -1,54 +1,82 @@
-"""Landing jobs: typed readings and visits tables plus their reject tables.
+"""Landing jobs: topics and visit logs as typed tables, with what was rejected beside them.
 
-Readings are landed by a stream (each micro-batch decodes its messages once
-and writes both the readings and the rejects of that batch; messages already in
-either table are left out, so a restart neither loses nor repeats any).  Visit lines are landed
-by a batch job that classifies every line once and writes one new committed
-version of both tables per run, so a rerun never duplicates a line.
+Each micro-batch decodes its messages once and appends their outcomes, however late they are,
+partitioned by outcome and by period of arrival.  Repeated deliveries, batches that run again and
+new checkpoints may write a message more than once; the readers below return it once.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.functions.encode import reading_json
 from pulseboard.operators import ingest
 from pulseboard.operators.feed import AGGREGATE_COLUMNS, decode_aggregates
 from pulseboard.operators.visits import VISIT_FIELDS, split_lines
-from pulseboard.operators.windows import sliding_readings_replay
+from pulseboard.operators.windows import floor_div, sliding_readings_replay
 from pulseboard.streaming import io
-from pulseboard.streaming.storage import AppendLog, VersionedTable
+from pulseboard.streaming.storage import append, read_appended
 
+#: Length of the periods that tables are partitioned by, so that jobs find rows near a time.
+PERIOD_SECONDS = 300
 
-def unlanded(batch: DataFrame, *logs: AppendLog) -> DataFrame:
-    """Messages of ``batch``, one per ``seq``, that no log holds yet, however late they are.
+ACCEPTED = "accepted"
+MESSAGES = "seq long, arrival_time timestamp, value string, period long"
+REPLAYED = "window_start timestamp, window_end timestamp, seq long, value string, period long"
+#: ``value`` is kept for rejects only.
+OUTCOMES = ("seq long, arrival_time timestamp, value string, reason string, deviceGuid string, timestamp string, "
+            "state string, county int, pressure double, temperature double, outcome string, period long")
+AGGREGATES = ("seq long, arrival_time timestamp, value string, reason string, state string, county int, count long, "
+              "pressure double, temperature double, outcome string, period long")
+VISITS = (f"object_key string, line_no long, value string, n_fields int, reason string, "
+          f"{', '.join(f + (' double' if f == 'adRevenue' else ' string') for f in VISIT_FIELDS)}, outcome string")
 
-    Copies share their arrival time, so only landed rows of the batch's own times are read.
-    """
-    fresh = batch.dropDuplicates(["seq"])
-    first, last = batch.agg(F.min("arrival_time"), F.max("arrival_time")).first()
-    for log in logs:
-        landed = log.rows()
-        if landed is not None:
-            same_time = landed.filter(F.col("arrival_time").between(F.lit(first), F.lit(last)))
-            fresh = fresh.join(same_time.select("seq"), "seq", "left_anti")
-    return fresh.select(batch.columns)
+
+def period_of(time: Column) -> Column:
+    """Number of the period that holds ``time``."""
+    return floor_div(F.unix_seconds(time), PERIOD_SECONDS)
 
 
 def start_notification_source(messages: DataFrame, out_path: str, checkpoint: str,
                               interval: str | None = io.BATCH_INTERVAL,
                               available_now: bool = False):
-    """Land the raw topic as a table, one row per message however late, text unparsed."""
-    log = AppendLog(messages.sparkSession, out_path)
+    """Land the raw topic as a table, text unparsed."""
+    return io.append_table(messages.withColumn("period", period_of(F.col("arrival_time"))), out_path, checkpoint,
+                           ["period"], interval, available_now)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, unlanded(batch, log))
 
-    writer = (messages.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(land))
-    return io.with_trigger(writer, interval, available_now).start()
+def landed_messages(spark: SparkSession, path: str) -> DataFrame:
+    return ingest.one_per_seq(read_appended(spark, path, MESSAGES).drop("period"))
+
+
+def outcomes(messages: DataFrame) -> DataFrame:
+    """Each device message as it is landed: a reading, a reject with its text and reason, or another type."""
+    decoded = ingest.decode_messages(messages)
+    return decoded.select(
+        "seq", "arrival_time", F.when(F.col("outcome") == ingest.REJECTED, F.col("value")).alias("value"), "reason",
+        "deviceGuid", ingest.time_of_day(F.col("timestamp")).alias("timestamp"), "state", "county", "pressure", "temperature",
+        "outcome", period_of(F.col("arrival_time")).alias("period"))
+
+
+def start_ingest_readings(messages: DataFrame, path: str, checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
+                          available_now: bool = False):
+    """Land device messages; read them with :func:`landed_readings` and :func:`landed_rejects`."""
+    return io.append_table(outcomes(messages), path, checkpoint, ["outcome", "period"], interval, available_now)
+
+
+def landed_readings(spark: SparkSession, path: str, periods: list[int] | None = None) -> DataFrame:
+    """Readings, one per message; with ``periods`` only those that arrived in them."""
+    rows = read_appended(spark, path, OUTCOMES).filter(F.col("outcome") == ingest.READING)
+    if periods is not None:
+        rows = rows.filter(F.col("period").isin(periods))
+    return ingest.one_per_seq(rows.select(*ingest.READING_COLUMNS))
+
+
+def landed_rejects(spark: SparkSession, path: str) -> DataFrame:
+    rows = read_appended(spark, path, OUTCOMES).filter(F.col("outcome") == ingest.REJECTED)
+    return ingest.one_per_seq(rows.select(*ingest.REJECT_COLUMNS))
 
 
 def start_readings_feed(messages: DataFrame, feed_path: str, rejects_path: str, checkpoint: str,
@@ -57,100 +85,64 @@ def start_readings_feed(messages: DataFrame, feed_path: str, rejects_path: str,
 
     Read the feed with :func:`published_readings`.
     """
-    spark = messages.sparkSession
-    feed_log = AppendLog(spark, feed_path)
-    rejects_log = AppendLog(spark, rejects_path)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode_messages(unlanded(batch, feed_log, rejects_log)) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        feed_log.append(batch_id, sliding_readings_replay(ingest.readings_from_decoded(decoded)).select(
-            "window_start", "window_end", "seq", "arrival_time", reading_json().alias("value")))
-        rejects_log.append(batch_id, decoded.filter(F.col("outcome") == ingest.REJECTED)
-                           .select(*ingest.REJECT_COLUMNS))
-        decoded.unpersist()
+    def publish(batch: DataFrame, _: int) -> None:
+        rows = outcomes(batch.dropDuplicates(["seq"])).persist(StorageLevel.MEMORY_AND_DISK)
+        feed = sliding_readings_replay(rows.filter(F.col("outcome") == ingest.READING))
+        append(feed.select("window_start", "window_end", "seq", reading_json().alias("value"), "period"), feed_path, ["period"])
+        append(rows.filter(F.col("outcome") == ingest.REJECTED), rejects_path, ["outcome", "period"])
+        rows.unpersist()
 
     writer = (messages.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(land))
+              .option("checkpointLocation", checkpoint).foreachBatch(publish))
     return io.with_trigger(writer, interval, available_now).start()
 
 
 def published_readings(spark: SparkSession, feed_path: str) -> DataFrame:
-    return AppendLog(spark, feed_path).rows().select("window_start", "window_end", "seq", "value")
+    return read_appended(spark, feed_path, REPLAYED).drop("period").distinct()
 
 
-def start_ingest_readings(messages: DataFrame, readings_path: str, rejects_path: str,
-                          checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
-                          available_now: bool = False):
-    spark = messages.sparkSession
-    readings_log = AppendLog(spark, readings_path)
-    rejects_log = AppendLog(spark, rejects_path)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode_messages(unlanded(batch, readings_log, rejects_log)).select(
-            "seq", "arrival_time", "value", "outcome", "reason", "deviceGuid",
-            ingest.time_of_day(F.col("timestamp")).alias("timestamp"),
-            "state", "county", "pressure", "temperature",
-        ).persist(StorageLevel.MEMORY_AND_DISK)
-        readings_log.append(batch_id, decoded.filter(F.col("outcome") == ingest.READING)
-                            .select(*ingest.READING_COLUMNS))
-        rejects_log.append(batch_id, decoded.filter(F.col("outcome") == ingest.REJECTED)
-                           .select(*ingest.REJECT_COLUMNS))
-        decoded.unpersist()
+def start_ingest_aggregates(messages: DataFrame, path: str, checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
+                            available_now: bool = False):
+    """Land the aggregate feed; read it with :func:`landed_aggregates` and :func:`landed_aggregate_rejects`."""
+    decoded = decode_aggregates(messages)
+    rejected = F.col("reason").isNotNull()
+    rows = decoded.select("seq", "arrival_time", F.when(rejected, F.col("value")).alias("value"), "reason", "state", "county",
+                          "count", "pressure", "temperature", F.when(rejected, ingest.REJECTED).otherwise(ACCEPTED).alias("outcome"),
+                          period_of(F.col("arrival_time")).alias("period"))
+    return io.append_table(rows, path, checkpoint, ["outcome", "period"], interval, available_now)
 
-    writer = (messages.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(land))
-    return io.with_trigger(writer, interval, available_now).start()
 
+def landed_aggregates(spark: SparkSession, path: str) -> DataFrame:
+    rows = read_appended(spark, path, AGGREGATES).filter(F.col("outcome") == ACCEPTED)
+    return ingest.one_per_seq(rows.select(*AGGREGATE_COLUMNS))
 
-def start_ingest_aggregates(messages: DataFrame, aggregates_path: str, rejects_path: str,
-                            checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
-                            available_now: bool = False):
-    """Land the aggregate feed as decoded aggregates plus a quarantine of rejects."""
-    spark = messages.sparkSession
-    good_log = AppendLog(spark, aggregates_path)
-    bad_log = AppendLog(spark, rejects_path)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_aggregates(unlanded(batch, good_log, bad_log)).persist(StorageLevel.MEMORY_AND_DISK)
-        good_log.append(batch_id, decoded.filter(F.col("reason").isNull())
-                        .select(*AGGREGATE_COLUMNS))
-        bad_log.append(batch_id, decoded.filter(F.col("reason").isNotNull())
-                       .select("seq", "arrival_time", "value", "reason"))
-        decoded.unpersist()
 
-    writer = (messages.writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(land))
-    return io.with_trigger(writer, interval, available_now).start()
+def landed_aggregate_rejects(spark: SparkSession, path: str) -> DataFrame:
+    rows = read_appended(spark, path, AGGREGATES).filter(F.col("outcome") == ingest.REJECTED)
+    return ingest.one_per_seq(rows.select("seq", "arrival_time", "value", "reason"))
 
 
-def ingest_visits(spark: SparkSession, lines: DataFrame, table_path: str) -> int:
-    """Classify every line once and commit a new version holding visits and rejects.
+def ingest_visits(spark: SparkSession, lines: DataFrame, path: str) -> None:
+    """Land the lines of log objects that the table does not hold in full yet.
 
-    Returns the committed version number.  Read the tables with
-    :func:`landed_visits` and :func:`landed_visit_rejects`.
+    An object counts as landed when the table has as many of its lines as ``lines`` has.  Read
+    the tables with :func:`landed_visits` and :func:`landed_visit_rejects`.
     """
-    table = VersionedTable(spark, table_path)
-    done = table.committed()
-    version = (done[-1][0] + 1) if done else 0
-    s = split_lines(lines)
-    rows = s.select(
+    landed = read_appended(spark, path, VISITS).select("object_key", "line_no").distinct().groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("landed"))
+    done = lines.groupBy("object_key").agg(F.count_distinct("line_no").alias("there")).join(landed, "object_key").filter("landed >= there")
+    rows = split_lines(lines.join(done, "object_key", "left_anti")).select(
         "object_key", "line_no", "value", "n_fields", "reason",
-        F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-        .alias("outcome"),
-        *(F.col("adRevenue") if f == "adRevenue" else F.get(F.col("_fields"), i).alias(f)
-          for i, f in enumerate(VISIT_FIELDS)))
-    table.commit(version, rows, partition_by=["outcome"])
-    return version
+        *(F.col(f) if f == "adRevenue" else F.get(F.col("_fields"), i).alias(f) for i, f in enumerate(VISIT_FIELDS)),
+        F.when(F.col("reason").isNull(), ACCEPTED).otherwise(ingest.REJECTED).alias("outcome"))
+    append(rows, path, ["outcome"])
 
 
-def landed_visits(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = VersionedTable(spark, table_path).latest()
-    return latest.filter(F.col("outcome") == "accepted") \
-        .select("object_key", "line_no", *VISIT_FIELDS)
+def landed_visits(spark: SparkSession, path: str) -> DataFrame:
+    return read_appended(spark, path, VISITS).filter(F.col("outcome") == ACCEPTED) \
+        .select("object_key", "line_no", *VISIT_FIELDS).distinct()
 
 
-def landed_visit_rejects(spark: SparkSession, table_path: str) -> DataFrame:
-    latest = VersionedTable(spark, table_path).latest()
-    return latest.filter(F.col("outcome") == "rejected") \
-        .select("object_key", "line_no", "value", "n_fields", "reason")
+def landed_visit_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return read_appended(spark, path, VISITS).filter(F.col("outcome") == ingest.REJECTED) \
+        .select("object_key", "line_no", "value", "n_fields", "reason").distinct()

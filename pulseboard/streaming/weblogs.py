@@ -26,7 +26,7 @@ def start_page_popularity(lines: DataFrame, table_path: str, rejects_path: str,
                           available_now: bool = False, compact_every: int = 50):
     spark = lines.sparkSession
     totals = page_popularity(parse_visits(lines))
-    log = ChangelogTable(spark, table_path, ["destURL"])
+    log = ChangelogTable(spark, table_path, ["destURL"], checkpoint)
 
     def record(df: DataFrame, batch_id: int) -> None:
         log.append(batch_id, df)
@@ -57,8 +57,7 @@ def merge_visit_batch(spark: SparkSession, lines: DataFrame, store_path: str) ->
     change in one atomic commit.  Returns the committed version.
     """
     store = VersionedTable(spark, store_path)
-    done = store.committed()
-    version = (done[-1][0] + 1) if done else 0
+    version = store.next_version()
     prev = store.latest()
     fresh = lines
     if prev is not None:

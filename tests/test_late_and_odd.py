@@ -9,15 +9,14 @@ from pulseboard.functions.metrics import label, round_half_up_text
 from pulseboard.operators import ingest
 from pulseboard.operators.sketches import approx_top_pages
 from pulseboard.streaming import board, feeds, io, landing
-from pulseboard.streaming.storage import AppendLog, VersionedTable
+from pulseboard.streaming.storage import VersionedTable
 from tests.helpers import envelope, messages
 
 
 def land(spark, root, checkpoint):
     stream = io.message_stream(spark, f"{root}/in", max_files_per_trigger=1)
-    landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/rejects", f"{root}/{checkpoint}",
-                                  available_now=True).awaitTermination()
-    return sorted(r.seq for r in AppendLog(spark, f"{root}/readings").rows().collect())
+    landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/{checkpoint}", available_now=True).awaitTermination()
+    return sorted(r.seq for r in landing.landed_readings(spark, f"{root}/readings").collect())
 
 
 def test_late_messages_land_once_whatever_the_checkpoint(spark, tmp_path):
@@ -41,13 +40,13 @@ def test_feeds_and_raw_topic_keep_late_messages(spark, tmp_path):
         messages(spark, [(first + i, first + i, envelope()) for i in range(9)]).coalesce(1) \
             .write.mode("append").parquet(f"{root}/in")
         stream = io.message_stream(spark, f"{root}/in")
-        for query in (landing.start_notification_source(stream, f"{root}/raw", f"{root}/ck1", available_now=True),
-                      landing.start_readings_feed(stream, f"{root}/feed", f"{root}/rejects", f"{root}/ck2", available_now=True),
-                      feeds.start_feed_fanout(stream, f"{root}/full", f"{root}/partial", f"{root}/ck3", available_now=True)):
+        for query in (*feeds.start_feed_fanout(stream, f"{root}/full", f"{root}/partial", f"{root}/ck3", available_now=True),
+                      landing.start_notification_source(stream, f"{root}/raw", f"{root}/ck1", available_now=True),
+                      landing.start_readings_feed(stream, f"{root}/feed", f"{root}/rejects", f"{root}/ck2", available_now=True)):
             query.awaitTermination()
-    assert AppendLog(spark, f"{root}/raw").rows().count() == AppendLog(spark, f"{root}/full").rows().count() == 18
+    assert landing.landed_messages(spark, f"{root}/raw").count() == landing.landed_messages(spark, f"{root}/full").count() == 18
     assert landing.published_readings(spark, f"{root}/feed").count() == 15 * 18
-    assert AppendLog(spark, f"{root}/partial").rows().count() == 6
+    assert feeds.thinned(spark, f"{root}/partial", "seq long").count() == 6
 
 
 def test_board_goes_on_after_a_batch_committed_before_a_crash(spark, tmp_path):
@@ -55,7 +54,7 @@ def test_board_goes_on_after_a_batch_committed_before_a_crash(spark, tmp_path):
     text = '{"state":"NY","count":1,"pressure":50.0,"temperature":%d}'
     messages(spark, [(1, 1, text % 20)]).coalesce(1).write.parquet(f"{root}/in")
     # The table holds batch 0, which the fresh checkpoint has yet to run.
-    VersionedTable(spark, f"{root}/board").commit(0, board.aggregates_stream(messages(spark, [(1, 1, text % 20)])))
+    VersionedTable(spark, f"{root}/board", f"{root}/ck").commit(0, board.aggregates_stream(messages(spark, [(1, 1, text % 20)])))
     for seq, want in ((None, 20.0), (2, 25.0)):
         if seq:
             messages(spark, [(seq, seq, text % 25)]).coalesce(1).write.mode("append").parquet(f"{root}/in")

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
+from pulseboard.operators import board as board_ops
 from pulseboard.operators import feed as feed_ops
-from pulseboard.operators import ingest, windows
-from pulseboard.streaming import board, feeds, io, landing, monitor
-from pulseboard.streaming.storage import AppendLog, VersionedTable
-from tests.helpers import envelope, messages
+from pulseboard.operators import ingest, series, windows
+from pulseboard.plans import telemetry
+from pulseboard.streaming import board, detail, feeds, io, landing, monitor
+from pulseboard.streaming.storage import VersionedTable
+from tests.helpers import T0, envelope, messages
 
 
 def _payload(i):
@@ -30,30 +34,65 @@ def _wait(qs):
         assert q.exception() is None
 
 
-def test_monitor_restart_equals_batch(spark, tmp_path):
-    rows = [(i, i * 0.9, envelope(_payload(i))) for i in range(200)]
-    # A late heartbeat of another type closes every window; made up for the test.
-    beat = (10_000, 3_600, envelope({}, notification="deviceStatus"))
-    root = str(tmp_path)
-    src = f"{root}/in/*/*.parquet"
+MESSAGES = "seq long, arrival_time timestamp, value string"
 
-    def run():
-        stream = io.message_stream(spark, src, max_files_per_trigger=1)
-        return monitor.start_state_monitor(stream, f"{root}/out", f"{root}/rej", f"{root}/ck",
-                                           available_now=True)
-    _land(spark, f"{root}/in", "p0", rows[:90] + rows[:5])
-    _wait(run())
-    _land(spark, f"{root}/in", "p1", rows[90:] + [beat])
-    _wait(run())
-    got = spark.read.parquet(f"{root}/out")
-    want = windows.sliding_state_totals(ingest.parse_readings(messages(spark, rows)))
-    assert got.count() == want.count()
-    decoded = got.select("window_start", "state", F.from_json(
-        "value", "county int, count long, pressure double, temperature double").alias("v"))
-    diff = decoded.join(want, ["window_start", "state"]).filter(
-        (F.col("v.count") != F.col("count")) | (F.col("v.county") != F.col("county"))
-        | (F.abs(F.col("v.pressure") - F.col("pressure")) > 1e-9)).count()
-    assert diff == 0
+
+def _rows(df, *drop):
+    """Rows in any order, with sums free of the order in which they were added."""
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.drop(*drop).collect()), key=repr)
+
+
+def test_monitor_counts_late_readings_across_restarts(spark, tmp_path):
+    root = str(tmp_path)
+    rows = [(i, 3600 + i * 0.9, envelope(_payload(i))) for i in range(120)]
+    late = [(i, i * 0.9, envelope(_payload(i))) for i in range(500, 540)]  # an hour late
+    late += [(i, 3600 + i, envelope(_payload(i))) for i in range(600, 610)] + [(700, 3610, envelope(_payload(7)))]
+    regions = spark.createDataFrame([("NY", "New York")], "state string, state_name string")
+    for name, part in (("p0", rows[:70] + rows[:5]), ("p1", rows[70:] + rows[60:75]), ("p2", late)):
+        _land(spark, f"{root}/in", name, part)
+        _wait(monitor.start_state_monitor(io.message_stream(spark, f"{root}/in/*/*.parquet"), f"{root}/landed", f"{root}/windows",
+                                          f"{root}/ck", available_now=True))
+        _wait(monitor.start_monitor_board(spark, f"{root}/windows", f"{root}/board", f"{root}/ck_board", available_now=True))
+        _wait(monitor.start_monitor_detail(spark, f"{root}/windows", f"{root}/series", f"{root}/ck_series", available_now=True))
+    want = windows.sliding_state_totals(ingest.parse_readings(messages(spark, rows + late)))
+    assert _rows(monitor.monitor_windows(spark, f"{root}/windows")) == _rows(want)
+    last = want.agg(F.max("window_start")).first()[0]
+    assert _rows(monitor.read_monitor_board(spark, f"{root}/board", regions)) == _rows(board_ops.monitor_board(want, regions, last))
+    points = series.detail_series(board_ops.valid_metrics(telemetry.windows_as_aggregates(want)))
+    assert _rows(detail.read_state_detail(spark, f"{root}/series")) == _rows(points)
+
+
+def test_publisher_sends_by_the_clock_and_once(spark, tmp_path):
+    root = str(tmp_path)
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    at = lambda seconds: (now - T0).total_seconds() + seconds
+
+    def monitor_once(name, rows):
+        _land(spark, f"{root}/in", name, rows)
+        _wait(monitor.start_state_monitor(io.message_stream(spark, f"{root}/in/*/*.parquet"), f"{root}/landed", f"{root}/windows",
+                                          f"{root}/ck", available_now=True))
+
+    def publish():
+        return monitor.start_publisher(spark, f"{root}/windows", f"{root}/outbox", f"{root}/ck_out", delay_seconds=0, interval="1 second")
+
+    # The reading's last windows end up to 30 s from now, and no message follows it.
+    monitor_once("p0", [(1, at(0), envelope(_payload(0)))])
+    sent = []
+    for _ in range(2):  # the second run starts in the silence
+        query = publish()
+        deadline = time.time() + 90
+        while time.time() < deadline and monitor.outbox(spark, f"{root}/outbox").count() < (3 if not sent else 15):
+            time.sleep(1)
+        query.stop()
+        sent.append(monitor.outbox(spark, f"{root}/outbox").count())
+    assert 3 <= sent[0] < 15 and sent[1] == 15
+    assert _rows(monitor.outbox(spark, f"{root}/outbox").select("window_start", "window_end", "state")) == \
+        _rows(monitor.monitor_windows(spark, f"{root}/windows").select("window_start", "window_end", "state"))
+    # What comes after its windows were sent is listed, not sent again.
+    monitor_once("p1", [(2, at(0.5), envelope(_payload(0)))])
+    _wait(monitor.start_publisher(spark, f"{root}/windows", f"{root}/outbox", f"{root}/ck_out", delay_seconds=0, available_now=True))
+    late = monitor.late_revisions(spark, f"{root}/windows", f"{root}/outbox")
+    assert monitor.outbox(spark, f"{root}/outbox").count() == 15 and [r.readings for r in late.collect()] == [1] * 15
 
 
 def test_board_merge_ignores_older_late_aggregate(spark, tmp_path):
@@ -86,9 +125,9 @@ def test_fanout_counter_survives_restart(spark, tmp_path):
     _wait(run())
     _land(spark, f"{root}/in", "p1", rows[4:])
     _wait(run())
-    kept = sorted(r.seq for r in AppendLog(spark, f"{root}/partial").rows().collect())
+    kept = sorted(r.seq for r in feeds.thinned(spark, f"{root}/partial", MESSAGES).collect())
     assert kept == [1, 4, 7, 10]
-    assert AppendLog(spark, f"{root}/full").rows().count() == 10
+    assert landing.landed_messages(spark, f"{root}/full").count() == 10
     batch = feed_ops.decimate(messages(spark, rows), 2)
     assert sorted(r.seq for r in batch.collect()) == kept
 
@@ -99,6 +138,7 @@ def test_versioned_table_commit_is_idempotent(spark, tmp_path):
     assert not table.commit(0, spark.range(5))
     assert table.commit(1, spark.range(2))
     assert table.latest().count() == 2 and table.latest(before=1).count() == 3
+    assert VersionedTable(spark, str(tmp_path / "t"), "new").commit(0, spark.range(7))
 
 
 def test_ingest_rerun_and_resume_keep_each_seq_once(spark, tmp_path):
@@ -108,29 +148,50 @@ def test_ingest_rerun_and_resume_keep_each_seq_once(spark, tmp_path):
 
     def run():
         stream = io.message_stream(spark, f"{root}/in/*/*.parquet")
-        return landing.start_ingest_readings(stream, f"{root}/readings", f"{root}/rejects",
-                                             f"{root}/ck", available_now=True)
+        return landing.start_ingest_readings(stream, f"{root}/landed", f"{root}/ck", available_now=True)
     _land(spark, f"{root}/in", "p0", rows[:30] + rows[:3])
     _wait(run())
     _land(spark, f"{root}/in", "p1", rows[30:] + rows[28:31])
     _wait(run())
     _wait(run())
-    readings = AppendLog(spark, f"{root}/readings").rows()
-    rejects = AppendLog(spark, f"{root}/rejects").rows()
+    readings = landing.landed_readings(spark, f"{root}/landed")
+    rejects = landing.landed_rejects(spark, f"{root}/landed")
     assert readings.count() == 60 and readings.select("seq").distinct().count() == 60
     assert [(r.seq, r.reason) for r in rejects.collect()] == [(100, "short_timestamp")]
 
 
-def test_visit_landing_rerun_replaces_version(spark, tmp_path):
-    lines = spark.createDataFrame([("o", 1, "1,u,d,1.5,a,c,l,w,3"), ("o", 2, "bad")],
-                                  "object_key string, line_no long, value string")
-    path = str(tmp_path / "visits")
-    landing.ingest_visits(spark, lines, path)
-    landing.ingest_visits(spark, lines, path)
-    assert landing.landed_visits(spark, path).count() == 1
+def test_visit_landing_writes_only_new_objects(spark, tmp_path):
+    schema, path = "object_key string, line_no long, value string", str(tmp_path / "visits")
+    first = [("o", 1, "1,u,d,1.5,a,c,l,w,3"), ("o", 2, "bad")]
+    files = lambda: set((tmp_path / "visits").rglob("*.parquet"))
+    landing.ingest_visits(spark, spark.createDataFrame(first, schema), path)
+    before = files()
+    landing.ingest_visits(spark, spark.createDataFrame(first + [("p", 1, "1,u,d,2,a,c,l,w,3")], schema), path)
+    new = [str(f) for f in files() - before]
+    assert {r[0] for r in spark.read.parquet(*new).select("object_key").collect()} == {"p"}
+    assert landing.landed_visits(spark, path).count() == 2
     assert landing.landed_visit_rejects(spark, path).count() == 1
 
 
+def test_landing_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "visits")
+    landing.ingest_visits(spark, spark.createDataFrame([], "object_key string, line_no long, value string"), path)
+    assert landing.landed_visits(spark, path).count() == landing.landed_visit_rejects(spark, path).count() == 0
+
+
+def test_new_checkpoint_on_an_old_table_loses_nothing(spark, tmp_path):
+    root = str(tmp_path)
+    text = '{"state":"NY","count":1,"pressure":50.0,"temperature":%d}'
+    for k, checkpoint in enumerate("ab"):  # the second one delivers the first messages again
+        _land(spark, f"{root}/in", f"p{k}", [(i, i, text % i) for i in range(5 * k, 5 * k + 5)])
+        stream = lambda: io.message_stream(spark, f"{root}/in/*/*.parquet")
+        _wait(feeds.start_feed_fanout(stream(), f"{root}/full", f"{root}/partial", f"{root}/ck_{checkpoint}", available_now=True))
+        _wait(board.start_board_merge(stream(), f"{root}/board", f"{root}/ck2_{checkpoint}", available_now=True))
+    assert landing.landed_messages(spark, f"{root}/full").count() == 10
+    assert sorted(r.seq for r in feeds.thinned(spark, f"{root}/partial", MESSAGES).collect()) == [0, 3, 6, 9]
+    assert VersionedTable(spark, f"{root}/board").latest().first()["temperature"] == 9.0
+
+
 def test_board_restart_keeps_latest_rows(spark, tmp_path):
     root = str(tmp_path)
 
