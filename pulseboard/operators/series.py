@@ -132,14 +132,12 @@ def trailing_series(held: DataFrame, n: int = SERIES_POINTS,
     return out.filter(c("_home") == c("_chunk")).select("state", "tick", *METRICS)
 
 
-def paced_series(metrics: DataFrame) -> DataFrame:
-    """Release queued values one per tick per state and metric; report the backlog.
+def release_ticks(metrics: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Each metric value, the tick it arrives at, and the one at which its turn comes.
 
-    Value ``i`` (in seq order) arriving at tick ``a_i`` is released at
-    ``r_i = max(a_i, r_(i-1) + 1)``, i.e. ``r_i = i + max_(j<=i)(a_j - j)``.  Every
-    earlier value is released by then, so the backlog after releasing ``i`` is
-    the number of values arrived by tick ``r_i`` minus ``i``.  Position, running
-    maximum and the arrivals count are distributed prefix scans
+    Values of a region and metric are released in ``seq`` order, one per tick, none before it
+    arrives.  ``before`` (state, metric, release_tick) has the last release of earlier rows.
+    ``_i`` is a value's position.  Position and running maximum are distributed prefix scans
     (:mod:`pulseboard.operators.ordering`), so a hot region never lands in one task.
     """
     c = F.col
@@ -153,8 +151,26 @@ def paced_series(metrics: DataFrame) -> DataFrame:
     numbered = number_rows(long, [c("seq").asc()], "_i", within=keys)
     lead = prefix_aggregate(numbered, c("arrival_tick") - c("_i"), "max", "_lead",
                             [c("seq").asc()], within=keys)
-    released = lead.withColumn("release_tick", c("_i") + c("_lead"))
-    arrivals = long.select(*keys, c("arrival_tick").alias("_t"), F.lit(0).alias("_kind"),
+    if before is not None:
+        lead = lead.join(before.withColumnRenamed("release_tick", "_before"), keys, "left") \
+            .withColumn("_lead", F.greatest("_lead", "_before")).drop("_before")
+    return lead.withColumn("release_tick", c("_i") + c("_lead")).drop("_lead")
+
+
+def paced_series(metrics: DataFrame) -> DataFrame:
+    """Release queued values one per tick per state and metric; report the backlog.
+
+    Value ``i`` (in seq order) arriving at tick ``a_i`` is released at
+    ``r_i = max(a_i, r_(i-1) + 1)``, i.e. ``r_i = i + max_(j<=i)(a_j - j)``.  Every
+    earlier value is released by then, so the backlog after releasing ``i`` is
+    the number of values arrived by tick ``r_i`` minus ``i``.  Position, running
+    maximum and the arrivals count are distributed prefix scans
+    (:mod:`pulseboard.operators.ordering`), so a hot region never lands in one task.
+    """
+    c = F.col
+    keys = ["state", "metric"]
+    released = release_ticks(metrics)
+    arrivals = released.select(*keys, c("arrival_tick").alias("_t"), F.lit(0).alias("_kind"),
                            "seq", F.lit(1).alias("_one"))
     releases = released.select(*keys, c("release_tick").alias("_t"), F.lit(1).alias("_kind"),
                                "seq", F.lit(0).alias("_one"), "_i", "value", "arrival_tick",
@@ -167,6 +183,35 @@ def paced_series(metrics: DataFrame) -> DataFrame:
         (c("_arrived") - c("_i")).cast("long").alias("backlog"))
 
 
+WAITING = ["temperature_waiting", "dew_point_waiting", "humidity_waiting"]
+
+
+def playback(released: DataFrame) -> DataFrame:
+    """Per region and tick from its first release to its last: the value shown and how many wait, by metric.
+
+    ``released`` has the columns of :func:`release_ticks`.  A tick without a release shows the
+    value before it, initially 0.
+    """
+    c = F.col
+    keys = ["state", "metric"]
+    checkpoint_root(released.sparkSession)
+    changes = released.select(*keys, F.explode(F.array(
+        F.struct(c("arrival_tick").alias("tick"), F.lit(1).alias("change")),
+        F.struct(c("release_tick").alias("tick"), F.lit(-1).alias("change")))).alias("_e")).groupBy(*keys, "_e.tick").agg(
+        F.sum("_e.change").alias("change"))
+    waiting = prefix_aggregate(changes, c("change"), "sum", "value", [c("tick").asc()], within=keys)
+    shown = released.select(*keys, c("release_tick").alias("tick"), "value", F.lit(0).alias("_waits")).unionByName(
+        waiting.select(*keys, "tick", c("value").cast("double").alias("value"), F.lit(1).alias("_waits")))
+    names = [*METRICS, *WAITING]
+    points = shown.groupBy("state", "tick").agg(*(
+        F.max(F.when((c("metric") == METRICS[i % 3]) & (c("_waits") == i // 3), c("value"))).alias(name)
+        for i, name in enumerate(names))).checkpoint(eager=True)
+    spans = points.groupBy("state").agg(F.min("tick").alias("_first"), F.max("tick").alias("_last"))
+    held = hold_forward(points, spans.select("state"), *tick_range(points), names)
+    return held.join(spans, "state").filter(c("tick").between(c("_first"), c("_last"))).select(
+        "state", "tick", tick_time(c("tick")).alias("tick_time"), *METRICS, *(c(w).cast("long").alias(w) for w in WAITING))
+
+
 def detail_series(metrics: DataFrame, order_col: str = "seq",
                   n: int = SERIES_POINTS) -> DataFrame:
     """Per state the last ``n`` ticks up to the latest arrival, held values and labels."""

@@ -243,6 +243,31 @@ SELECT r.state, r.metric, r.seq, r.value, r.arrival_tick, r.release_tick,
 FROM released r"""
 
 
+#: Values shown and waiting at every tick of the paced series.
+LIVE_PLAYBACK = "WITH paced AS (" + PACED_SERIES + """),
+spans AS (SELECT state, min(release_tick) AS first, max(release_tick) AS last FROM paced GROUP BY state),
+grid AS (SELECT state, unnest(range(first, last + 1)) AS tick FROM spans),
+shown AS (
+  SELECT state, release_tick AS tick, max(value) FILTER (metric = 'temperature_f') AS t,
+         max(value) FILTER (metric = 'dew_point_f') AS d, max(value) FILTER (metric = 'humidity') AS h
+  FROM paced GROUP BY ALL),
+moves AS (SELECT state, metric, arrival_tick AS tick, 1 AS n FROM paced
+          UNION ALL SELECT state, metric, release_tick, -1 FROM paced),
+queued AS (
+  SELECT state, tick, sum(n) FILTER (metric = 'temperature_f') AS tq,
+         sum(n) FILTER (metric = 'dew_point_f') AS dq, sum(n) FILTER (metric = 'humidity') AS hq
+  FROM moves GROUP BY ALL)
+SELECT state, tick, make_timestamp(tick * 750000) AS tick_time,
+       coalesce(last_value(t IGNORE NULLS) OVER w, 0) AS temperature_f,
+       coalesce(last_value(d IGNORE NULLS) OVER w, 0) AS dew_point_f,
+       coalesce(last_value(h IGNORE NULLS) OVER w, 0) AS humidity,
+       coalesce(sum(tq) OVER w, 0)::BIGINT AS temperature_waiting,
+       coalesce(sum(dq) OVER w, 0)::BIGINT AS dew_point_waiting,
+       coalesce(sum(hq) OVER w, 0)::BIGINT AS humidity_waiting
+FROM grid LEFT JOIN shown USING (state, tick) LEFT JOIN queued USING (state, tick)
+WINDOW w AS (PARTITION BY state ORDER BY tick ROWS UNBOUNDED PRECEDING)"""
+
+
 def _over(source_sql: str) -> str:
     """The aggregates CTE over another raw-message relation instead of the feed table."""
     return AGGREGATES_CTE.replace(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators import ingest, visits
 from pulseboard.session import work_path
 from pulseboard.sources import tables, visit_logs
-from pulseboard.streaming import board, detail, io, landing, monitor
+from pulseboard.streaming import board, detail, io, landing, monitor, playback
 
 
 def _wait(*queries) -> None:
@@ -136,6 +136,14 @@ def state_board(spark: SparkSession, base: str) -> DataFrame:
     return board.read_board(spark, f"{root}/board", tables.region_names(spark, base))
 
 
+def live_playback(spark: SparkSession, base: str) -> DataFrame:
+    """Every region's metrics played back tick by tick, until no value waits."""
+    root = work_path(spark, "live_playback", fresh=True)
+    stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
+    _run(spark, lambda: playback.start_playback(stream, f"{root}/schedule", f"{root}/ck", available_now=True))
+    return playback.played(spark, f"{root}/schedule")
+
+
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected device messages written to a quarantine table and read back."""
     path = work_path(spark, "message_rejects", fresh=True)

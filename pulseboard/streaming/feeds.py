@@ -22,6 +22,18 @@ from pulseboard.streaming.storage import VersionedTable, append, read_appended
 SEEN = "seq long, period long"
 
 
+def new_messages(batch: DataFrame, seen_path: str) -> DataFrame:
+    """The rows of ``batch`` (seq, arrival_time, ...), one per ``seq``, that :func:`note_seen` hasn't noted."""
+    dated = batch.withColumn("_period", period_of(F.col("arrival_time")))
+    periods = [r[0] for r in dated.select("_period").distinct().collect()]
+    seen = read_appended(batch.sparkSession, seen_path, SEEN).filter(F.col("period").isin(periods)).select("seq")
+    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*batch.columns)
+
+
+def note_seen(batch: DataFrame, seen_path: str) -> None:
+    append(batch.select("seq", period_of(F.col("arrival_time")).alias("period")), seen_path, ["period"])
+
+
 def start_thinning(rows: DataFrame, path: str, checkpoint: str, keys: list[str], step: int = DEFAULT_STEP,
                    interval: str | None = io.BATCH_INTERVAL, available_now: bool = False):
     """Keep one row of ``rows`` (seq, arrival_time, ...) in ``step + 1``, counted within ``keys``; ``n`` is its number."""
@@ -29,11 +41,9 @@ def start_thinning(rows: DataFrame, path: str, checkpoint: str, keys: list[str],
     table = VersionedTable(spark, path, checkpoint)
 
     def thin(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("period", period_of(F.col("arrival_time"))).persist(StorageLevel.MEMORY_AND_DISK)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         if not table.is_committed(batch_id):
-            periods = [r[0] for r in batch.select("period").distinct().collect()]
-            seen = read_appended(spark, f"{path}_seen", SEEN).filter(F.col("period").isin(periods)).select("seq")
-            fresh = batch.drop("period").dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*rows.columns)
+            fresh = new_messages(batch, f"{path}_seen")
             before = table.latest()
             before = spark.createDataFrame([], ", ".join([*(f"{k} string" for k in keys), "total long"])) if before is None \
                 else before.filter("total IS NOT NULL").select(*keys, "total")
@@ -47,7 +57,7 @@ def start_thinning(rows: DataFrame, path: str, checkpoint: str, keys: list[str],
                 F.coalesce(F.max("total"), F.lit(0)).alias("total"))
             kept = numbered.filter(F.pmod(F.col("n") - 1, F.lit(step + 1)) == 0)
             table.commit(batch_id, kept.unionByName(counts, allowMissingColumns=True))
-        append(batch.select("seq", "period"), f"{path}_seen", ["period"])
+        note_seen(batch, f"{path}_seen")
         batch.unpersist()
 
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(thin)
@@ -56,10 +66,7 @@ def start_thinning(rows: DataFrame, path: str, checkpoint: str, keys: list[str],
 
 def thinned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All kept rows, with the columns of ``schema``."""
-    folders = [folder for _, folder in VersionedTable(spark, path).committed()]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, total long").parquet(*folders).filter("total IS NULL").drop("total")
+    return VersionedTable(spark, path).history(f"{schema}, total long").filter("total IS NULL").drop("total")
 
 
 def start_feed_fanout(messages: DataFrame, full_path: str, partial_path: str, checkpoint: str,

@@ -123,6 +123,11 @@ class VersionedTable(_Committed):
             versions = versions[:len(versions) - self._since(before)]
         return self.spark.read.parquet(versions[-1][1]) if versions else None
 
+    def history(self, schema: str) -> DataFrame:
+        """The rows of all versions, for a table whose versions hold what each batch added."""
+        folders = [folder for _, folder in self.committed()]
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def commit(self, batch_id: int, df: DataFrame) -> bool:
         """Write ``df`` as the next version; False when ``batch_id`` was already committed."""
         if self.is_committed(batch_id):

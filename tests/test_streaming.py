@@ -13,7 +13,7 @@ from pulseboard.operators import board as board_ops
 from pulseboard.operators import feed as feed_ops
 from pulseboard.operators import ingest, series, windows
 from pulseboard.plans import telemetry
-from pulseboard.streaming import board, detail, feeds, io, landing, monitor
+from pulseboard.streaming import board, detail, feeds, io, landing, monitor, playback
 from pulseboard.streaming.storage import VersionedTable
 from tests.helpers import T0, envelope, messages
 
@@ -179,6 +179,32 @@ def test_landing_an_empty_table(spark, tmp_path):
     assert landing.landed_visits(spark, path).count() == landing.landed_visit_rejects(spark, path).count() == 0
 
 
+def test_playback_goes_on_after_a_restart(spark, tmp_path):
+    root = str(tmp_path)
+    text = '{"state":"%s","count":1,"pressure":50.0,"temperature":%d}'
+    # Bursts longer than their time, so that values of the first run still wait in the second.
+    rows = [(i, 0.1 * i, text % (("NY", "CA")[i % 5 == 0], i + 1)) for i in range(30)] + [(i, 4 + 0.1 * i, text % ("NY", i)) for i in range(30, 40)]
+    for name, part in (("p0", rows[:25] + rows[:3]), ("p1", rows[20:])):
+        _land(spark, f"{root}/in", name, part)
+        _wait(playback.start_playback(io.message_stream(spark, f"{root}/in/*/*.parquet"), f"{root}/schedule", f"{root}/ck", available_now=True))
+    metrics = board_ops.valid_metrics(feed_ops.aggregate_source(messages(spark, rows)))
+    paced = series.paced_series(metrics)
+    assert _rows(playback.scheduled(spark, f"{root}/schedule")) == _rows(paced.select("state", "metric", "seq", "value", "arrival_tick", "release_tick"))
+    shown = playback.played(spark, f"{root}/schedule")
+    assert _rows(shown) == _rows(series.playback(paced))
+    last = {r.state: r for r in shown.orderBy("tick").collect()}
+    assert all(r.temperature_waiting == r.dew_point_waiting == r.humidity_waiting == 0 for r in last.values())
+
+
+def test_playback_shows_and_counts_what_waits(spark):
+    seconds = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
+    rows = [(1, seconds(100), "NY", 70.0, None, None), (2, seconds(200), "NY", 71.0, None, None), (3, seconds(3100), "NY", 75.0, None, None)]
+    metrics = spark.createDataFrame(rows, "seq long, arrival_time timestamp, state string, temperature_f double, dew_point_f double, humidity double")
+    got = series.playback(series.release_ticks(metrics)).orderBy("tick").collect()
+    assert [(r.tick, r.temperature_f, r.temperature_waiting, r.humidity) for r in got] == [
+        (1, 70.0, 1, 0.0), (2, 71.0, 0, 0.0), (3, 71.0, 0, 0.0), (4, 71.0, 0, 0.0), (5, 75.0, 0, 0.0)]
+
+
 def test_new_checkpoint_on_an_old_table_loses_nothing(spark, tmp_path):
     root = str(tmp_path)
     text = '{"state":"NY","count":1,"pressure":50.0,"temperature":%d}'
