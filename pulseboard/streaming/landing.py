@@ -1,7 +1,7 @@
 """Landing jobs: topics and visit logs as typed tables, with what was rejected beside them.
 
 Each micro-batch decodes its messages once and appends their outcomes, however late they are,
-partitioned by outcome and by period of arrival.  Repeated deliveries, batches that run again and
+partitioned by period of arrival.  Repeated deliveries, batches that run again and
 new checkpoints may write a message more than once; the readers below return it once.
 """
 
@@ -20,7 +20,7 @@ from pulseboard.streaming import io
 from pulseboard.streaming.storage import append, read_appended
 
 #: Length of the periods that tables are partitioned by, so that jobs find rows near a time.
-PERIOD_SECONDS = 300
+PERIOD_SECONDS = 600
 
 ACCEPTED = "accepted"
 MESSAGES = "seq long, arrival_time timestamp, value string, period long"
@@ -63,7 +63,7 @@ def outcomes(messages: DataFrame) -> DataFrame:
 def start_ingest_readings(messages: DataFrame, path: str, checkpoint: str, interval: str | None = io.BATCH_INTERVAL,
                           available_now: bool = False):
     """Land device messages; read them with :func:`landed_readings` and :func:`landed_rejects`."""
-    return io.append_table(outcomes(messages), path, checkpoint, ["outcome", "period"], interval, available_now)
+    return io.append_table(outcomes(messages), path, checkpoint, ["period"], interval, available_now)
 
 
 def landed_readings(spark: SparkSession, path: str, periods: list[int] | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def start_readings_feed(messages: DataFrame, feed_path: str, rejects_path: str,
         rows = outcomes(batch.dropDuplicates(["seq"])).persist(StorageLevel.MEMORY_AND_DISK)
         feed = sliding_readings_replay(rows.filter(F.col("outcome") == ingest.READING))
         append(feed.select("window_start", "window_end", "seq", reading_json().alias("value"), "period"), feed_path, ["period"])
-        append(rows.filter(F.col("outcome") == ingest.REJECTED), rejects_path, ["outcome", "period"])
+        append(rows.filter(F.col("outcome") == ingest.REJECTED), rejects_path, ["period"])
         rows.unpersist()
 
     writer = (messages.writeStream.outputMode("append")
@@ -109,7 +109,7 @@ def start_ingest_aggregates(messages: DataFrame, path: str, checkpoint: str, int
     rows = decoded.select("seq", "arrival_time", F.when(rejected, F.col("value")).alias("value"), "reason", "state", "county",
                           "count", "pressure", "temperature", F.when(rejected, ingest.REJECTED).otherwise(ACCEPTED).alias("outcome"),
                           period_of(F.col("arrival_time")).alias("period"))
-    return io.append_table(rows, path, checkpoint, ["outcome", "period"], interval, available_now)
+    return io.append_table(rows, path, checkpoint, ["period"], interval, available_now)
 
 
 def landed_aggregates(spark: SparkSession, path: str) -> DataFrame:
