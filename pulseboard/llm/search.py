@@ -91,19 +91,23 @@ class Best:
         self.score[query, rank], self.id[query, rank], self.row[query, rank] = score[order], ids[order], rows[order]
 
 
+def _rounded_up(bound: np.ndarray) -> np.ndarray:
+    """Bounds with a margin for their rounding, which keeps candidates that tie with the worst of the best."""
+    return bound + np.abs(bound) * 1e-9 + 1e-3
+
+
 def _search_tile(queries: Queries, best: Best, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
     """Offer every vector that can be among a query's best."""
     statistics = Statistics(vectors)
     least = best.score[:, -1]
-    # The bounds are rounded; the margin keeps candidates that tie with the worst of the best.
     bound = queries.statistics.levels[0] @ statistics.levels[0].T
-    query, candidate = np.nonzero(bound * (1 + 1e-9) + 1e-3 >= least[:, None])
+    query, candidate = np.nonzero(_rounded_up(bound) >= least[:, None])
     for mine, theirs in zip(queries.statistics.levels[1:], statistics.levels[1:], strict=True):
         kept = np.zeros(len(query), dtype=bool)
         for at in range(0, len(query), TILE // 16):
             part = slice(at, at + TILE // 16)
             bound = np.einsum("ij,ij->i", mine[query[part]], theirs[candidate[part]])
-            kept[part] = bound * (1 + 1e-9) + 1e-3 >= least[query[part]]
+            kept[part] = _rounded_up(bound) >= least[query[part]]
         query, candidate = query[kept], candidate[kept]
     own = queries.rows[query] == rows[candidate]
     query, candidate = query[~own], candidate[~own]

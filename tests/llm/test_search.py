@@ -31,6 +31,14 @@ def test_odd_vectors(spark):
     assert top_matches(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_ties_of_large_negative_scores(spark):
+    rows = [(50, [-64.0] * 4)] + [(i, [x, y, x, y]) for i, (x, y) in enumerate([(63.7, 64.3), (64.0, 64.0), (64.3, 63.7), (60.1, 67.9)] * 5)]
+    rows = rows[:1] + sorted(rows[1:], reverse=True)
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1).checkpoint()
+    got = top_matches(df, F.col("vec_id") == 50).collect()
+    assert sorted(tuple(r) for r in got) == plain(rows, lambda v: v == 50)
+
+
 def test_whole_table(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert sorted(tuple(r) for r in nearest_vectors(spark, sf001).collect()) == plain(rows, lambda v: v % 50 == 0)
