@@ -32,10 +32,16 @@ def test_odd_vectors(spark):
 
 
 def test_ties_of_large_negative_scores(spark):
-    rows = [(50, [-64.0] * 4)] + [(i, [x, y, x, y]) for i, (x, y) in enumerate([(63.7, 64.3), (64.0, 64.0), (64.3, 63.7), (60.1, 67.9)] * 5)]
-    rows = rows[:1] + sorted(rows[1:], reverse=True)
+    # The smallest ids come last, in batches of their own, when the best are already known.
+    rows = [(i, [-64.0] * 4 if i == 50 else [64.0] * 4) for i in range(60, 0, -1)]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1).checkpoint()
-    got = top_matches(df, F.col("vec_id") == 50).collect()
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "10")
+        got = top_matches(df, F.col("vec_id") == 50).collect()
+    finally:
+        spark.conf.set(setting, before)
     assert sorted(tuple(r) for r in got) == plain(rows, lambda v: v == 50)
 
 
