@@ -93,12 +93,32 @@ def _date(value: Column, key: str) -> Column:
     return F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), again.cast("int")), "yyyy-MM-dd")
 
 
-def _iban_valid(compact: Column) -> Column:
-    """The letters-as-numbers remainder of 97, taken digit by digit."""
+def _address(octets: Column, key: str) -> Column:
+    """Another IPv4 address; its halves of 16 bits take turns as those of digit strings do."""
+    number = F.transform(octets, lambda o: o.cast("long"))
+    halves = F.struct((number[0] * 256 + number[1]).alias("a"), (number[2] * 256 + number[3]).alias("b"))
+
+    def step(s: Column, turn: Column) -> Column:
+        moved = (s["a"] + _digest(key, F.lit("ip"), turn.cast("string"), s["b"].cast("string"))) % 65536
+        return F.struct(s["b"].alias("a"), moved.alias("b"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, step, lambda s: F.concat_ws(
+        ".", *(F.floor(half / size) % 256 for half in (s["a"], s["b"]) for size in (256, 1))))
+
+
+def _iban_rest(compact: Column) -> Column:
+    """The letters-as-numbers remainder of 97, taken digit by digit; 1 where the check digits are right."""
     moved = F.concat(F.substr(compact, F.lit(5)), F.substring(compact, 1, 4))
     return F.aggregate(F.split(moved, ""), F.lit(0), lambda r, c: F.when(
         c.rlike("[0-9]"), (r * 10 + F.try_to_number(c, F.lit("9")).cast("int")) % 97).otherwise(
-        (r * 100 + F.ascii(c) - 55) % 97)) == 1
+        (r * 100 + F.ascii(c) - 55) % 97))
+
+
+def _iban(value: Column, compact: Column, digits: Column, key: str) -> Column:
+    """Another valid account number of the same country: its digits are permuted, the check digits follow."""
+    account = feistel(F.substr(digits, F.lit(3)), key)
+    check = 98 - _iban_rest(_refill(compact, F.concat(F.lit("00"), account)))
+    return _refill(value, F.concat(F.lpad(check.cast("string"), 2, "0"), account))
 
 
 def _token(value: Column, key: str) -> Column:
@@ -119,11 +139,11 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(value.contains("@"), F.concat(F.lit("user"), F.lpad(name.cast("string"), 15, "0"), F.lit("@example.org")))
             .when(value.rlike(f"^{IP}$"), F.when(
                 F.forall(octets, lambda o: o.cast("int") < 256),
-                F.concat(F.lit("10."), F.concat_ws(".", *((F.shiftright(name, 8 * i) % 256).cast("string") for i in range(3)))))
+                _address(octets, key))
                 .otherwise(value))
             .when(value.rlike(f"^{DATE}$"), F.when(is_date, _date(value, key)).otherwise(value))
             .when(value.rlike(f"^(?:{TOKEN})$"), _token(value, key))
-            .when(value.rlike("^[A-Z]"), F.when(_iban_valid(letters), _refill(value, feistel(digits, key))).otherwise(value))
+            .when(value.rlike("^[A-Z]"), F.when(_iban_rest(letters) == 1, _iban(value, letters, digits, key)).otherwise(value))
             .when(count.between(13, 19) & (_luhn_sum(digits) % 10 == 0), _refill(value, _card(digits, key)))
             .when(is_phone | (count == 9), _refill(value, feistel(digits, key)))
             .otherwise(value))

@@ -14,6 +14,18 @@ def luhn(number):
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def iban_valid(number):
+    compact = number.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+
+
+def test_addresses_stay_apart(spark):
+    octets = F.concat_ws(".", F.lit("10"), F.lit("7"), F.floor(F.col("id") / 256), F.col("id") % 256)
+    out = pseudonymised(spark.range(65536).select(octets.alias("text")), "k").toPandas().text
+    assert out.nunique() == 65536
+    assert all(len(a) == 4 and all(0 <= int(o) < 256 for o in a) for a in out.str.split("."))
+
+
 def test_feistel_permutes_each_length(spark):
     for width in (2, 3):
         numbers = spark.range(10 ** width).select(F.lpad(F.col("id").cast("string"), width, "0").alias("d"))
@@ -34,7 +46,7 @@ def test_values_and_odd_texts(spark):
     for value in (card, phone, mail, date, ip, iban):
         assert value not in got[1]
     found = re.fullmatch(r"Pay ([\d-]{19}), call (\+\d \(\d{3}\) \d{3}-\d{4}); write (\S+@\S+)\. Born (\d{4}-\d\d-\d\d) at ([\d.]+): (.+)\.", got[1])
-    assert found and luhn(found[1])
+    assert found and luhn(found[1]) and iban_valid(found[6]) and found[6][:2] == "GB"
     assert got[2] == f"again {found[1]} {found[2]} {found[3]}"
     assert got[3] == plain and got[4] is None and got[5] == ""
     assert pseudonymised(df.limit(0), "secret").count() == 0
