@@ -29,7 +29,9 @@ class Mix(NamedTuple):
     documents: DataFrame
     """Every input row: ``row, doc_id, source, size`` and its source's ``source_size, target``."""
     schedule: DataFrame
-    """Pieces in training order: ``slot, row, doc_id, from_word, n_words``."""
+    """Pieces in training order: ``slot, pass, row, doc_id, size, from_word, n_words``.
+
+    Passes count how often the piece's source was gone through before."""
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeats: float) -> DataFrame:
@@ -98,6 +100,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
                          [F.col("slot")], name="rank", within=["place"])
              .filter("rank <= slots")
              .select("slot", "place", ((F.col("rank") - 1) % F.col("per_pass")).alias("block"),
+                     F.floor((F.col("rank") - 1) / F.col("per_pass")).alias("pass"),
                      F.when(F.col("partial") & (F.col("rank") == F.col("slots")), F.col("last_words"))
                      .otherwise(wide).alias("words")))
 
@@ -107,12 +110,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repea
                                             F.xxhash64(F.lit(seed), "doc_id").alias("_key")),
                               F.col("size"), "sum", "stop", [F.col("_key"), F.col("row")], within=["place"])
     start = F.col("stop") - F.col("size")
-    pieces = placed.select("row", "doc_id", "place", "stop", start.alias("start"), F.explode(F.sequence(
+    pieces = placed.select("row", "doc_id", "size", "place", "stop", start.alias("start"), F.explode(F.sequence(
         F.floor(start / wide), F.floor((F.col("stop") - 1) / wide))).alias("block"))
     begin = F.greatest(F.col("start"), F.col("block") * wide)
     end = F.least(F.col("stop"), F.col("block") * wide + F.col("words"))
     schedule = (taken.join(pieces, ["place", "block"])
-                .select("slot", "row", "doc_id", (begin - F.col("start")).alias("from_word"),
+                .select("slot", "pass", "row", "doc_id", "size", (begin - F.col("start")).alias("from_word"),
                         (end - begin).alias("n_words")).filter("n_words > 0"))
     documents = sized.join(sources.select(F.col("source").alias("_source"), "source_size", "target"),
                            F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
@@ -128,11 +131,18 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, with ``words_taken`` and ``first_slot``.
-
-    Ordered by ``first_slot`` they are in training order; a document whose ``words_taken``
-    exceed its size is repeated.
+    """The mix written out: a row of ``docs`` for each time that it is taken.
+
+    ``words_taken`` and ``first_slot`` are appended, in place of columns of those names;
+    ordered by ``first_slot`` the rows are in training order.  Each pass over a source takes
+    whole texts, but for the last one of the last pass, which is cut after ``words_taken``
+    words.  So the texts of each source hold the words of its target.  Null and blank texts
+    are never taken, repeated rows are taken one by one, a null source is a source of its
+    own, and an empty table stays empty.
     """
-    taken = mix_sources(docs).schedule.groupBy("row").agg(
-        F.sum("n_words").alias("words_taken"), F.min("slot").alias("first_slot"))
-    return attach(docs, taken)
+    taken = mix_sources(docs).schedule.groupBy("row", "pass").agg(
+        F.sum("n_words").alias("words_taken"), F.min("slot").alias("first_slot"),
+        (F.sum("n_words") < F.max("size")).alias("_cut")).drop("pass")
+    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    start = F.array_join(F.slice(words, F.lit(1), F.col("words_taken").cast("int")), "")
+    return attach(docs, taken).withColumn("text", F.when(F.col("_cut"), start).otherwise(F.col("text"))).drop("_cut")

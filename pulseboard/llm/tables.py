@@ -53,7 +53,10 @@ def persisted(df: DataFrame) -> DataFrame:
 
 
 def attach(df: DataFrame, by_row: DataFrame) -> DataFrame:
-    """The rows of ``df`` that ``by_row`` names by ``row``, with its other columns appended."""
-    numbered = _numbered(df, ["*"], "_row_number")
-    return numbered.join(by_row, numbered["_row_number"] == by_row["row"]).drop(
-        numbered["_row_number"], by_row["row"])
+    """The rows of ``df`` that ``by_row`` names by ``row``, with its other columns appended.
+
+    Columns of ``df`` that have the name of an appended one are left out.
+    """
+    numbered = _numbered(df, ["*"], "_row_number").drop(*(c for c in by_row.columns if c != "row"))
+    return numbered.join(by_row.withColumnRenamed("row", "_row_named"),
+                         F.col("_row_number") == F.col("_row_named")).drop("_row_number", "_row_named")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pulseboard.llm.mixing import mix_sources, mixed_documents, source_targets
+from pulseboard.llm.mixing import mix_sources, mixed_documents, source_targets, training_mix
 
 SCHEMA = "doc_id long, source string, text string, size string, row string"
 
@@ -44,3 +44,26 @@ def test_whole_table_meets_targets_and_repeats(spark, sf001):
     assert (by.taken / by.target - 1).abs().max() < 0.01
     again = mixed_documents(spark, sf001).toPandas()
     assert got.sort_values("doc_id").values.tolist() == again.sort_values("doc_id").values.tolist()
+
+
+def test_written_mix_holds_the_target_words(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("*", F.lit("x").alias("words_taken"))
+    got = training_mix(docs).select(*docs.columns, "first_slot").toPandas()
+    texts = docs.toPandas().set_index("doc_id").text
+    words = got.text.str.count(r"[^\x20\x09-\x0D]+")
+    assert (words == got.words_taken).all()
+    assert all(texts[i].startswith(t) for i, t in zip(got.doc_id, got.text))
+    targets = {r["source"]: r["target"] for r in mix_sources(docs).documents.select("source", "target").distinct().collect()}
+    for source, taken in words.groupby(got.source.fillna("none")).sum().items():
+        assert taken == pytest.approx(targets[None if source == "none" else source], rel=0.01)
+
+
+def test_written_mix_of_odd_rows(spark):
+    docs = [(1, "a", " one two  three "), (1, "a", " one two  three "), (2, "a", None), (3, None, "x " * 500), (4, "b", "")]
+    df = spark.createDataFrame([(*d, "clash", "clash") for d in docs], SCHEMA.replace("row ", "first_slot ")).checkpoint()
+    got = training_mix(df)
+    assert sorted(got.columns) == sorted([*df.columns, "words_taken"])
+    rows = got.collect()
+    assert {r["doc_id"] for r in rows} == {1, 3}
+    assert all(len(r["text"].split()) == r["words_taken"] for r in rows)
+    assert training_mix(df.limit(0)).count() == 0
