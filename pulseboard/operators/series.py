@@ -99,8 +99,14 @@ def ticked_points(metrics: DataFrame, order_col: str = "seq") -> DataFrame:
 def sample_and_hold(metrics: DataFrame, order_col: str = "seq",
                     chunk: int = CHUNK_TICKS) -> DataFrame:
     """Every state seen, every tick from the first to the last arrival, held metrics."""
-    points = ticked_points(metrics, order_col)
+    return hold_points(ticked_points(metrics, order_col), chunk=chunk)
+
+
+def hold_points(points: DataFrame, last: int | None = None, chunk: int = CHUNK_TICKS) -> DataFrame:
+    """The series of ``points`` (state, tick, metrics) up to tick ``last``, or up to their newest."""
     lo, hi = tick_range(points)
+    if last is not None and lo <= hi:
+        hi = last
     states = points.select("state").distinct()
     held = hold_forward(points, states, lo, hi, chunk=chunk)
     return held.select("state", "tick", tick_time(F.col("tick")).alias("tick_time"), *METRICS)

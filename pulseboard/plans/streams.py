@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.operators import ingest, visits
+from pulseboard.operators.series import trailing_series
 from pulseboard.session import work_path
 from pulseboard.sources import tables, visit_logs
-from pulseboard.streaming import board, detail, io, landing, monitor, playback
+from pulseboard.streaming import board, detail, held, io, landing, monitor, playback
 
 
 def _wait(*queries) -> None:
@@ -144,6 +145,23 @@ def live_playback(spark: SparkSession, base: str) -> DataFrame:
     return playback.played(spark, f"{root}/schedule")
 
 
+def _held_series(spark: SparkSession, base: str, name: str) -> DataFrame:
+    root = work_path(spark, name, fresh=True)
+    stream = io.message_stream(spark, io.table_glob(base, "agg_messages"))
+    _run(spark, lambda: held.start_held_series(stream, f"{root}/points", f"{root}/ck", available_now=True))
+    return held.held_series(spark, f"{root}/points")
+
+
+def live_series(spark: SparkSession, base: str) -> DataFrame:
+    """Every region's metrics at every tick, held while no new value comes, from the live feed."""
+    return _held_series(spark, base, "live_series")
+
+
+def live_trailing_series(spark: SparkSession, base: str) -> DataFrame:
+    """Per region and tick, the newest 60 values of each metric, from the live feed."""
+    return trailing_series(_held_series(spark, base, "live_trailing_series"))
+
+
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected device messages written to a quarantine table and read back."""
     path = work_path(spark, "message_rejects", fresh=True)

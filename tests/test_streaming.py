@@ -13,7 +13,7 @@ from pulseboard.operators import board as board_ops
 from pulseboard.operators import feed as feed_ops
 from pulseboard.operators import ingest, series, windows
 from pulseboard.plans import telemetry
-from pulseboard.streaming import board, detail, feeds, io, landing, monitor, playback
+from pulseboard.streaming import board, detail, feeds, held, io, landing, monitor, playback
 from pulseboard.streaming.storage import VersionedTable
 from tests.helpers import T0, envelope, messages
 
@@ -196,6 +196,28 @@ def test_playback_goes_on_after_a_restart(spark, tmp_path):
     assert all(r.temperature_waiting == r.dew_point_waiting == r.humidity_waiting == 0 for r in last.values())
 
 
+def test_held_series_goes_on_after_a_restart_and_in_silence(spark, tmp_path):
+    root = str(tmp_path)
+    text = '{"state":"%s","count":1,"pressure":50.0,"temperature":%d}'
+    # Made-up messages; the second run repeats some of the first, and some of its own are late.
+    rows = [(i, 0.3 * i, text % (("NY", "CA")[i % 4 == 0], i + 1)) for i in range(30)]
+    for name, part in (("p0", rows[3:20] + rows[5:8]), ("p1", rows[:3] + rows[15:])):
+        _land(spark, f"{root}/in", name, part)
+        _wait(held.start_held_series(io.message_stream(spark, f"{root}/in/*/*.parquet"), f"{root}/points", f"{root}/ck", available_now=True))
+    batch = series.sample_and_hold(board_ops.valid_metrics(feed_ops.aggregate_source(messages(spark, rows))))
+    live = held.held_series(spark, f"{root}/points")
+    assert _rows(live) == _rows(batch)
+    assert _rows(series.trailing_series(live)) == _rows(series.trailing_series(batch))
+    newest = {r.state: r for r in batch.orderBy("tick").collect()}
+    later = held.held_series(spark, f"{root}/points", until=newest["NY"].tick_time + dt.timedelta(minutes=1))
+    silent = {r.state: r for r in later.orderBy("tick").collect()}
+    for state, row in newest.items():
+        assert silent[state].tick == row.tick + 80
+        assert [silent[state][m] for m in series.METRICS] == [row[m] for m in series.METRICS]
+    nothing = held.held_series(spark, f"{root}/points", until=batch.agg(F.min("tick_time")).first()[0] - dt.timedelta(hours=1))
+    assert nothing.count() == 0
+
+
 def test_playback_shows_and_counts_what_waits(spark):
     seconds = lambda ms: dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc)
     rows = [(1, seconds(100), "NY", 70.0, None, None), (2, seconds(200), "NY", 71.0, None, None), (3, seconds(3100), "NY", 75.0, None, None)]
