@@ -1,10 +1,11 @@
 """Score toxicity with a weighted finite-state grammar over clauses.
 
-Small transducers for targets, negation and reported speech each read a clause's words as
-symbols and scale what an insult or a threat adds.  They are composed into one machine, so
-"he said they aren't idiots" weighs less than "you idiots".  The insults themselves are
-learned: whole words and word beginnings that toxic labelled documents hold far more often
-than others.
+Small transducers each read a clause's words as symbols.  Two of them match what is scored: an
+insult, which weighs more the closer it follows whom it is aimed at, and a threat, which is a
+violent verb soon followed by a target, so that "kill" alone adds nothing.  The others scale
+both for targets, negation and reported speech.  They are composed into one machine, so "he
+said they aren't idiots" weighs less than "you idiots".  The insults themselves are learned:
+whole words and word beginnings that toxic labelled documents hold far more often than others.
 """
 
 from __future__ import annotations
@@ -39,37 +40,59 @@ SYMBOLS = {
     NEGATION: "not never no isn aren wasn don nobody ne jamais aucun kein keine niemals nunca jamás ningún",
     REPORT: "said says wrote quoted reported claimed dit écrit déclaré sagte schrieb berichtete dijo escribió declaró",
 }
-THREAT_WEIGHT = 1.0
+#: What a threat adds, and an insult aimed at someone beyond its learned weight.
+THREAT_WEIGHT, INSULT_WEIGHT = 2.0, 1.0
+#: Words within which a threat's verb must meet its target, and a target its insult.
+REACH = 3
 ENDS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n|()", dtype=np.uint8))
 
 
 class Transducer(NamedTuple):
-    """``following[state, symbol]`` is the next state; ``gain[state, symbol]`` scales what the word adds."""
+    """``following[state, symbol]`` is the next state, and the word read there adds to the clause
+    its own weight and ``found[state, symbol]``, both times ``gain[state, symbol]``."""
 
     following: np.ndarray
+    found: np.ndarray
     gain: np.ndarray
 
     def compose(self, other: Transducer) -> Transducer:
-        """Both machines reading the same words; gains multiply."""
+        """Both machines reading the same words; finds add up and gains multiply."""
         n = len(other.gain)
         a, b = np.divmod(np.arange(len(self.gain) * n), n)
-        return Transducer(self.following[a] * n + other.following[b], self.gain[a] * other.gain[b])
+        return Transducer(self.following[a] * n + other.following[b], self.found[a] + other.found[b],
+                          self.gain[a] * other.gain[b])
 
 
-def _after(trigger: int, lasts: int | None, factor: float) -> Transducer:
-    """After a ``trigger`` word, scale the next ``lasts`` words, or all to the clause's end."""
+def _since(trigger: int, lasts: int | None) -> np.ndarray:
+    """State 0 until a ``trigger`` word, and again ``lasts`` words after it, if not None."""
     states = 2 if lasts is None else lasts + 1
-    following = np.repeat(np.arange(states)[:, None], 6, axis=1)
+    following = np.repeat(np.arange(states)[:, None], len(SYMBOLS) + 2, axis=1)
     if lasts is not None:
         following = np.maximum(following - 1, 0)
     following[:, trigger] = states - 1
-    gain = np.ones((states, 6))
+    return following
+
+
+def _scaled(trigger: int, lasts: int | None, factor: float) -> Transducer:
+    """After a ``trigger`` word, scale the next ``lasts`` words, or all to the clause's end."""
+    following = _since(trigger, lasts)
+    gain = np.ones(following.shape)
     gain[1:] = factor
-    return Transducer(following, gain)
+    return Transducer(following, np.zeros(following.shape), gain)
+
+
+def _matched(first: int, last: int, weight: float) -> Transducer:
+    """Find a ``last`` word within ``REACH`` words of a ``first`` one, once for each ``first``."""
+    following = _since(first, REACH)
+    found = np.zeros(following.shape)
+    found[1:, last] = weight
+    following[:, last] = 0
+    return Transducer(following, found, np.ones(following.shape))
 
 
 GRAMMAR = reduce(Transducer.compose, [
-    _after(TARGET, None, 1.25), _after(NEGATION, 3, 0.6), _after(REPORT, None, 0.7)])
+    _matched(TARGET, INSULT, INSULT_WEIGHT), _matched(THREAT, TARGET, THREAT_WEIGHT),
+    _scaled(TARGET, None, 1.25), _scaled(NEGATION, REACH, 0.6), _scaled(REPORT, None, 0.7)])
 
 
 def _hashes(words: str) -> np.ndarray:
@@ -96,8 +119,8 @@ class Lexicon:
                 weight = np.maximum(weight, np.where(self.keys[at] == keys, self.weights[at], 0))
         at = np.minimum(np.searchsorted(self.fixed, words.hashes), len(self.fixed) - 1)
         symbol = np.where(self.fixed[at] == words.hashes, self.symbols[at], OTHER)
+        weight[symbol != OTHER] = 0
         symbol[weight > 0] = INSULT
-        weight[symbol == THREAT] = THREAT_WEIGHT
         return symbol, weight
 
 
@@ -112,19 +135,20 @@ def clause_scores(part, words: Words, lexicon: Lexicon) -> np.ndarray:
     """Per document the summed and the highest score of its clauses."""
     out = np.zeros((part.n, 2))
     symbol, weight = lexicon.read(words)
-    if not weight.any():
+    opens = (symbol == INSULT) | (symbol == THREAT)
+    if not opens.any():
         return out
     marks = np.union1d(np.flatnonzero(ENDS[part.data]), part.offsets)
     clause = np.searchsorted(marks, words.starts, side="right")
     starts = np.flatnonzero(np.append(True, np.diff(clause) != 0))
     ends = np.append(starts[1:], len(clause))
-    matched = np.add.reduceat(weight, starts) > 0
+    matched = np.logical_or.reduceat(opens, starts)
     at, ends = starts[matched], ends[matched]
     docs = np.searchsorted(words.bounds, at, side="right") - 1
     state, score, live = np.zeros(len(at), dtype=int), np.zeros(len(at)), np.arange(len(at))
     while len(live):
         read = symbol[at[live]]
-        score[live] += weight[at[live]] * GRAMMAR.gain[state[live], read]
+        score[live] += (weight[at[live]] + GRAMMAR.found[state[live], read]) * GRAMMAR.gain[state[live], read]
         state[live] = GRAMMAR.following[state[live], read]
         at[live] += 1
         live = live[at[live] < ends[live]]

@@ -21,6 +21,15 @@ def test_grammar_weighs_context():
     assert apart == plain
 
 
+def test_threats_need_a_target():
+    # Made-up clauses.
+    alone, aimed, far, parted, negated, reported = scores(
+        "kill the process", "we will kill you", "kill the old and slow process for you", "kill. you",
+        "we will not kill you", "he said we will kill you")
+    assert alone == far == parted == 0
+    assert aimed > reported > 0 and aimed > negated > 0
+
+
 def test_odd_documents_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (None, "word " * 100000, "x"), (2, "", "x")],
                                  "doc_id long, text string, score string")
