@@ -22,13 +22,11 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 def with_state_names(rows: DataFrame, regions: DataFrame) -> DataFrame:
     """Add ``state_name``; codes are matched exactly and unknown codes keep NULL."""
-    names = bounded_broadcast(regions.select("state", "state_name"))
-    return rows.join(names, on="state", how="left")
+    return rows.join(regions.select("state", "state_name"), on="state", how="left")
 
 
 def unknown_region_codes(readings: DataFrame, regions: DataFrame) -> DataFrame:
     """Per state text without a display name: how many readings carry it and the first seq."""
-    names = bounded_broadcast(regions.select("state"))
-    return (readings.join(names, on="state", how="left_anti")
+    return (readings.join(regions.select("state"), on="state", how="left_anti")
             .groupBy("state")
             .agg(F.count(F.lit(1)).alias("readings"), F.min("seq").alias("first_seq")))
