@@ -16,22 +16,8 @@ from pyspark.sql import functions as F
 from pulseboard.operators.feed import DEFAULT_STEP
 from pulseboard.operators.ordering import number_rows
 from pulseboard.streaming import io
-from pulseboard.streaming.landing import period_of, start_notification_source
-from pulseboard.streaming.storage import VersionedTable, append, read_appended
-
-SEEN = "seq long, period long"
-
-
-def new_messages(batch: DataFrame, seen_path: str) -> DataFrame:
-    """The rows of ``batch`` (seq, arrival_time, ...), one per ``seq``, that :func:`note_seen` hasn't noted."""
-    dated = batch.withColumn("_period", period_of(F.col("arrival_time")))
-    periods = [r[0] for r in dated.select("_period").distinct().collect()]
-    seen = read_appended(batch.sparkSession, seen_path, SEEN).filter(F.col("period").isin(periods)).select("seq")
-    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*batch.columns)
-
-
-def note_seen(batch: DataFrame, seen_path: str) -> None:
-    append(batch.select("seq", period_of(F.col("arrival_time")).alias("period")), seen_path, ["period"])
+from pulseboard.streaming.landing import new_messages, note_seen, start_notification_source
+from pulseboard.streaming.storage import VersionedTable
 
 
 def start_thinning(rows: DataFrame, path: str, checkpoint: str, keys: list[str], step: int = DEFAULT_STEP,

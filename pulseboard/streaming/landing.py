@@ -17,14 +17,15 @@ from pulseboard.operators.feed import AGGREGATE_COLUMNS, decode_aggregates
 from pulseboard.operators.visits import VISIT_FIELDS, split_lines
 from pulseboard.operators.windows import floor_div, sliding_readings_replay
 from pulseboard.streaming import io
-from pulseboard.streaming.storage import append, read_appended
+from pulseboard.streaming.storage import VersionedTable, append, read_appended
 
 #: Length of the periods that tables are partitioned by, so that jobs find rows near a time.
 PERIOD_SECONDS = 600
 
 ACCEPTED = "accepted"
 MESSAGES = "seq long, arrival_time timestamp, value string, period long"
-REPLAYED = "window_start timestamp, window_end timestamp, seq long, value string, period long"
+REPLAYED = "window_start timestamp, window_end timestamp, seq long, value string"
+SEEN = "seq long, period long"
 #: ``value`` is kept for rejects only.
 OUTCOMES = ("seq long, arrival_time timestamp, value string, reason string, deviceGuid string, timestamp string, "
             "state string, county int, pressure double, temperature double, outcome string, period long")
@@ -39,6 +40,18 @@ def period_of(time: Column) -> Column:
     return floor_div(F.unix_seconds(time), PERIOD_SECONDS)
 
 
+def new_messages(batch: DataFrame, seen_path: str) -> DataFrame:
+    """The rows of ``batch`` (seq, arrival_time, ...), one per ``seq``, that :func:`note_seen` hasn't noted."""
+    dated = batch.withColumn("_period", period_of(F.col("arrival_time")))
+    periods = [r[0] for r in dated.select("_period").distinct().collect()]
+    seen = read_appended(batch.sparkSession, seen_path, SEEN).filter(F.col("period").isin(periods)).select("seq")
+    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*batch.columns)
+
+
+def note_seen(batch: DataFrame, seen_path: str) -> None:
+    append(batch.select("seq", period_of(F.col("arrival_time")).alias("period")), seen_path, ["period"])
+
+
 def start_notification_source(messages: DataFrame, out_path: str, checkpoint: str,
                               interval: str | None = io.BATCH_INTERVAL,
                               available_now: bool = False):
@@ -83,13 +96,17 @@ def start_readings_feed(messages: DataFrame, feed_path: str, rejects_path: str,
                         interval: str | None = io.BATCH_INTERVAL, available_now: bool = False):
     """Publish each reading once per window holding it, however late; keep the rejects.
 
-    Read the feed with :func:`published_readings`.
+    Repeats are dropped by ``seq`` before a reading is replayed, so that nobody has to look for
+    them among its many rows.  Read the feed with :func:`published_readings`.
     """
-    def publish(batch: DataFrame, _: int) -> None:
-        rows = outcomes(batch.dropDuplicates(["seq"])).persist(StorageLevel.MEMORY_AND_DISK)
-        feed = sliding_readings_replay(rows.filter(F.col("outcome") == ingest.READING))
-        append(feed.select("window_start", "window_end", "seq", reading_json().alias("value"), "period"), feed_path, ["period"])
+    table = VersionedTable(messages.sparkSession, feed_path, checkpoint)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = outcomes(new_messages(batch, f"{feed_path}_seen")).persist(StorageLevel.MEMORY_AND_DISK)
+        readings = rows.filter(F.col("outcome") == ingest.READING).select("arrival_time", "seq", reading_json().alias("value"))
+        table.commit(batch_id, sliding_readings_replay(readings).select("window_start", "window_end", "seq", "value"))
         append(rows.filter(F.col("outcome") == ingest.REJECTED), rejects_path, ["period"])
+        note_seen(rows, f"{feed_path}_seen")
         rows.unpersist()
 
     writer = (messages.writeStream.outputMode("append")
@@ -98,7 +115,7 @@ def start_readings_feed(messages: DataFrame, feed_path: str, rejects_path: str,
 
 
 def published_readings(spark: SparkSession, feed_path: str) -> DataFrame:
-    return read_appended(spark, feed_path, REPLAYED).drop("period").distinct()
+    return VersionedTable(spark, feed_path).history(REPLAYED)
 
 
 def start_ingest_aggregates(messages: DataFrame, path: str, checkpoint: str, interval: str | None = io.BATCH_INTERVAL,

@@ -17,7 +17,7 @@ from pulseboard.operators.board import valid_metrics
 from pulseboard.operators.series import playback, release_ticks, tick_of
 from pulseboard.streaming import io
 from pulseboard.streaming.board import aggregates_stream
-from pulseboard.streaming.feeds import new_messages, note_seen
+from pulseboard.streaming.landing import new_messages, note_seen
 from pulseboard.streaming.storage import VersionedTable
 
 #: Rows without ``seq`` hold the last release of their region and metric.
