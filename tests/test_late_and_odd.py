@@ -49,6 +49,17 @@ def test_feeds_and_raw_topic_keep_late_messages(spark, tmp_path):
     assert feeds.thinned(spark, f"{root}/partial", "seq long").count() == 6
 
 
+def test_readings_are_published_once_without_a_search_among_their_windows(spark, tmp_path):
+    root = str(tmp_path)
+    messages(spark, [(i, i, envelope()) for i in range(9)] + [(0, 0, envelope())]).coalesce(1).write.parquet(f"{root}/in")
+    for checkpoint in ("a", "b"):  # the second one delivers everything again
+        landing.start_readings_feed(io.message_stream(spark, f"{root}/in"), f"{root}/feed", f"{root}/rejects", f"{root}/{checkpoint}",
+                                    available_now=True).awaitTermination()
+    feed = landing.published_readings(spark, f"{root}/feed")
+    assert feed.count() == feed.distinct().count() == 15 * 9
+    assert "Exchange" not in feed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_board_goes_on_after_a_batch_committed_before_a_crash(spark, tmp_path):
     root = str(tmp_path)
     text = '{"state":"NY","count":1,"pressure":50.0,"temperature":%d}'
