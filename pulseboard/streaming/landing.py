@@ -21,6 +21,8 @@ from pulseboard.streaming.storage import VersionedTable, append, read_appended
 
 #: Length of the periods that tables are partitioned by, so that jobs find rows near a time.
 PERIOD_SECONDS = 600
+#: Messages that one task searches for repeats, so that they fit its memory however large a batch is.
+TASK_MESSAGES = 200_000
 
 ACCEPTED = "accepted"
 MESSAGES = "seq long, arrival_time timestamp, value string, period long"
@@ -42,10 +44,10 @@ def period_of(time: Column) -> Column:
 
 def new_messages(batch: DataFrame, seen_path: str) -> DataFrame:
     """The rows of ``batch`` (seq, arrival_time, ...), one per ``seq``, that :func:`note_seen` hasn't noted."""
-    dated = batch.withColumn("_period", period_of(F.col("arrival_time")))
-    periods = [r[0] for r in dated.select("_period").distinct().collect()]
-    seen = read_appended(batch.sparkSession, seen_path, SEEN).filter(F.col("period").isin(periods)).select("seq")
-    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*batch.columns)
+    counts = batch.groupBy(period_of(F.col("arrival_time"))).count().collect()
+    seen = read_appended(batch.sparkSession, seen_path, SEEN).filter(F.col("period").isin([r[0] for r in counts])).select("seq")
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, sum(r[1] for r in counts) // TASK_MESSAGES + 1)
+    return batch.repartition(tasks, "seq").dropDuplicates(["seq"]).join(seen, "seq", "left_anti").select(*batch.columns)
 
 
 def note_seen(batch: DataFrame, seen_path: str) -> None:

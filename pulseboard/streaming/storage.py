@@ -107,7 +107,7 @@ class _Committed:
 
     def _write(self, batch_id: int, df: DataFrame) -> None:
         name = f"{self.next_version():012d}-{self.writer}-{batch_id:012d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(f"{self.path}/data/{name}")
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{self.path}/data/{name}")
         fs, marker = _fs(self.spark, f"{self.path}/_commits/{name}")
         fs.create(marker, False).close()
         self._known().append(name)

@@ -114,3 +114,11 @@ def test_huge_values_stop_nothing(spark):
     df = spark.createDataFrame([(1e20,), (1e17,), (-1.005,), (None,)], "x double")
     got = df.select(round_half_up_text(F.col("x"), 2), label(F.col("x"))).collect()
     assert [tuple(r) for r in got] == [(1e20, "1" + "0" * 20), (1e17, "1" + "0" * 17), (-1.0, "-1"), (None, None)]
+
+
+def test_large_batches_are_searched_for_repeats_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "TASK_MESSAGES", 100)
+    batch = messages(spark, [(i % 1000, i % 1000, "made up") for i in range(1500)])
+    new = landing.new_messages(batch, f"{tmp_path}/seen")
+    assert new.rdd.getNumPartitions() == 16
+    assert sorted(r["seq"] for r in new.collect()) == list(range(1000))
