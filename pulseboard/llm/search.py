op9_top_matches: compare whole tiles of vectors by matrix products

Symptom: The search for the best matches took 1,327 CPU seconds per GB of input, 1,206 of them in Python.
Evidence: Over 51,282 vectors its search stage took 26 s of task time. A profile of one task shows that coarse bounds drop few pairs, so nearly all were gathered and multiplied one by one, and the first tile sent every pair to be sorted.
Fix: Bounds and products of a tile are matrix products while many of its pairs are left. Pairs below a query's k best of the same tile are dropped before exact scoring. Single pairs are still used when few are left or when sums are too large to be exact.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 207 -> 153 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6339 -> 730 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 585 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 198 -> 153 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,6 +24,8 @@ RESOLUTIONS = (2, 8, 32)
 QUERY_BLOCK = 20_000
 #: Queries times candidates compared at once.
 TILE = 1 << 20
+#: Pairs of a tile's matrix product that cost as much as one pair on its own.
+PAIR_COST = 128
 #: Scores are exact below this sum of absolute products, the integers that a double holds.
 EXACT = 2.0 ** 53
 
@@ -62,10 +64,16 @@ def _by_width(rows: np.ndarray, vectors: list[np.ndarray]) -> Iterator[tuple[np.
         yield rows[own], np.stack([vectors[i] for i in own])
 
 
+def _longest(vectors: np.ndarray) -> float:
+    """The greatest length; no sum of absolute products exceeds that of two sets multiplied."""
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max())
+
+
 class Queries:
     def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
         self.rows, self.ids, self.vectors = rows, ids, vectors
         self.statistics = Statistics(vectors)
+        self.longest = _longest(vectors)
 
 
 class Best:
@@ -91,26 +99,39 @@ class Best:
         self.score[query, rank], self.id[query, rank], self.row[query, rank] = score[order], ids[order], rows[order]
 
 
-def _rounded_up(bound: np.ndarray) -> np.ndarray:
-    """Bounds with a margin for their rounding, which keeps candidates that tie with the worst of the best."""
-    return bound + np.abs(bound) * 1e-9 + 1e-3
+def _with_margin(least: np.ndarray) -> np.ndarray:
+    """Least scores lowered by the rounding of bounds, which keeps candidates that tie with the worst of the best."""
+    return least - np.abs(least) * 1e-9 - 1e-3
+
+
+def _reaching(mine: np.ndarray, theirs: np.ndarray, least: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """The ``possible`` pairs of a tile whose bound is at least the query's ``least``."""
+    if _many(possible):
+        return possible & (mine @ theirs.T >= least[:, None])
+    reached = np.zeros_like(possible)
+    query, candidate = np.nonzero(possible)
+    kept = np.einsum("ij,ij->i", mine[query], theirs[candidate]) >= least[query]
+    reached[query[kept], candidate[kept]] = True
+    return reached
+
+
+def _many(possible: np.ndarray) -> bool:
+    """Whether one matrix product of a whole tile costs less than its ``possible`` pairs one by one."""
+    return np.count_nonzero(possible) * PAIR_COST > possible.size
 
 
 def _search_tile(queries: Queries, best: Best, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
     """Offer every vector that can be among a query's best."""
-    statistics = Statistics(vectors)
     least = best.score[:, -1]
-    bound = queries.statistics.levels[0] @ statistics.levels[0].T
-    query, candidate = np.nonzero(_rounded_up(bound) >= least[:, None])
-    for mine, theirs in zip(queries.statistics.levels[1:], statistics.levels[1:], strict=True):
-        kept = np.zeros(len(query), dtype=bool)
-        for at in range(0, len(query), TILE // 16):
-            part = slice(at, at + TILE // 16)
-            bound = np.einsum("ij,ij->i", mine[query[part]], theirs[candidate[part]])
-            kept[part] = _rounded_up(bound) >= least[query[part]]
-        query, candidate = query[kept], candidate[kept]
-    own = queries.rows[query] == rows[candidate]
-    query, candidate = query[~own], candidate[~own]
+    possible = queries.rows[:, None] != rows
+    for mine, theirs in zip(queries.statistics.levels, Statistics(vectors).levels, strict=True):
+        possible = _reaching(mine, theirs, _with_margin(least), possible)
+    if _many(possible) and queries.longest * _longest(vectors) < EXACT:
+        score = np.where(possible, queries.vectors @ vectors.T, -np.inf)
+        # What is below a query's k best of this tile alone can't be among its best of all.
+        k = min(best.score.shape[1], len(rows))
+        possible &= score >= np.maximum(least, np.partition(score, -k, axis=1)[:, -k])[:, None]
+    query, candidate = np.nonzero(possible)
     for at in range(0, len(query), TILE // 16):
         q, c = query[at:at + TILE // 16], candidate[at:at + TILE // 16]
         score = np.einsum("ij,ij->i", queries.vectors[q], vectors[c])

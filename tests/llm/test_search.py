@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from pulseboard.llm.search import nearest_vectors, top_matches
+from pulseboard.llm.search import Best, Queries, _search_tile, nearest_vectors, top_matches
 
 
 def plain(rows, is_query, k=5):
@@ -45,6 +45,33 @@ def test_ties_of_large_negative_scores(spark):
     assert sorted(tuple(r) for r in got) == plain(rows, lambda v: v == 50)
 
 
+def test_offers_only_what_can_be_among_the_best():
+    offered = []
+
+    class Counted(Best):
+        def add(self, query, score, ids, rows):
+            offered.append(len(query))
+            super().add(query, score, ids, rows)
+
+    rng = np.random.default_rng(5)
+    vectors = np.floor(256 * rng.normal(size=(300, 16)))
+    at = np.arange(300)
+    best = Counted(40, 5)
+    _search_tile(Queries(at[:40], at[:40], vectors[:40]), best, at, at, vectors)
+    scores = vectors[:40] @ vectors.T
+    scores[at[:40], at[:40]] = -np.inf
+    assert (best.score == -np.sort(-scores, axis=1)[:, :5]).all()
+    # Nothing is known of the best before the first tile, so every pair reaches their least score.
+    assert sum(offered) < 40 * 6
+
+
+def test_scores_beyond_exact_products(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, (rng.integers(-5, 6, size=4) * 2.0 ** 20).tolist()) for i in range(50)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").checkpoint()
+    assert sorted(tuple(r) for r in top_matches(df, F.lit(True)).collect()) == plain(rows, lambda v: True)
+
+
 def test_whole_table(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert sorted(tuple(r) for r in nearest_vectors(spark, sf001).collect()) == plain(rows, lambda v: v % 50 == 0)
