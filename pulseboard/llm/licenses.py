op5_license_notices: split only lines into words that can hold a notice

Symptom: Looking for licence phrases and notices took 597 CPU seconds per GB of input, nearly all in the JVM.
Evidence: Over 256,410 documents three stages took 122, 101 and 82 s of task time. Each lowered every text letter by letter and replaced its separators: once to count words, once to compare lines with notices, once to find phrases.
Fix: A line that lacks too many words of every notice is dropped by plain substring searches before it is split. The few others are written once, then counted and joined. Phrases are looked for in lowered text first, and only texts that have one are lowered exactly. Separators are listed one by one, which the regular expression looks up faster.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 736 -> 347 s, shuffle 0.07 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 134 -> 71 MB; at 6 GB of input CPU 5560 -> 1612 s, shuffle 0.70 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 12.07 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 1275 -> 84 MB; with hot keys, at 0.6 GB of input CPU 347 -> 232 s, shuffle 0.04 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.35 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 84 -> 71 MB.

@@ -1,21 +1,24 @@
 """Find licence notices: exact phrases, and lines that hold most of a known notice's words.
 
-Lines and notices are compared as word sets by a similarity join.  Words are ordered by how
-many lines hold them, rarest first.  A line that holds enough of a notice must share one of
-the notice's first words in that order (prefix), have enough words at all (length), and have
-enough left on both sides of the shared word (position).  Only lines that pass are compared
-in full, so every line at or above the threshold is found.
+Lines and notices are compared as word sets by a similarity join.  Lines that lack too many
+words of every notice are dropped before they are split into words.  Words are ordered by how
+many of the other lines hold them, rarest first.  A line that holds enough of a notice must
+share one of the notice's first words in that order (prefix), have enough words at all
+(length), and have enough left on both sides of the shared word (position).  Only lines that
+pass are compared in full, so every line at or above the threshold is found.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.llm.tables import read_table, with_row
+from pulseboard.llm.tables import persisted, read_table, with_row
 
 #: Phrases that name a licence wherever their words stand in a row.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -31,12 +34,18 @@ NOTICES = {
 #: Share of a notice's words that a line must hold.
 CONTAINMENT = 0.8
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII characters between words, one by one, which a regular expression looks up in a table.
+BETWEEN = "[" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 
-def _words(text: Column) -> Column:
-    """Words of a text with A-Z lowered, parted by single blanks."""
-    return F.trim(F.regexp_replace(F.translate(text, UPPER, LOWER), BETWEEN, " "))
+def _apart(text: Column) -> Column:
+    """Words of a text, parted by single blanks."""
+    return F.trim(F.regexp_replace(text, BETWEEN, " "))
+
+
+def _lowered(text: Column) -> Column:
+    """``text`` with A-Z lowered; ``lower`` changes other letters too, but costs a fraction of this."""
+    return F.translate(text, UPPER, LOWER)
 
 
 def _count(text: Column, part: str) -> Column:
@@ -45,12 +54,13 @@ def _count(text: Column, part: str) -> Column:
 
 def phrase_places(docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
     """``row, doc_id, n_words, n_base, first_word, last_word, base`` by exact phrases."""
-    words = with_row(docs, F.col("doc_id"), _words(F.coalesce("text", F.lit(""))).alias("words"))
+    words = with_row(docs, F.col("doc_id"), _apart(F.coalesce("text", F.lit(""))).alias("words"))
+    named = reduce(or_, (F.lower("words").contains(" ".join(phrase.split()).lower()) for phrase in phrases))
     # Each word gets blanks of its own, so that neighbouring phrases don't share one.
-    apart = words.select("row", "doc_id", F.when(F.col("words") == "", "").otherwise(
-        F.concat(F.lit(" "), F.replace("words", F.lit(" "), F.lit("  ")), F.lit(" "))).alias("words"))
-    text, counts, firsts, lasts, labels = F.col("words"), [], [], [], []
-    total = F.floor(_count(text, " ") / 2)
+    apart = words.select(
+        "row", "doc_id", F.when(F.col("words") == "", 0).otherwise(_count(F.col("words"), " ") + 1).alias("n_words"),
+        F.when(named, F.concat(F.lit(" "), F.replace(_lowered(F.col("words")), F.lit(" "), F.lit("  ")), F.lit(" "))).alias("words"))
+    text, total, counts, firsts, lasts, labels = F.col("words"), F.col("n_words"), [], [], [], []
     for phrase, label in phrases.items():
         own = "".join(f" {w} " for w in phrase.split())
         found = text.contains(own)
@@ -60,24 +70,43 @@ def phrase_places(docs: DataFrame, phrases: Mapping[str, str]) -> DataFrame:
         lasts.append(F.when(found, total - after - len(phrase.split())))
         labels.append(F.when(found, F.lit(label)))
     null = F.lit(None).cast("long")
-    return apart.select("row", "doc_id", total.alias("n_words"), sum(counts, F.lit(0)).cast("long").alias("n_base"),
+    return apart.select("row", "doc_id", "n_words", sum(counts, F.lit(0)).cast("long").alias("n_base"),
                         F.least(*firsts, null).alias("first_word"), F.greatest(*lasts, null).alias("last_word"),
                         F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("base"))
 
 
+def _may_hold(text: Column, notices: Iterable[set[str]], containment: float) -> Column:
+    """Whether a line of ``text`` can hold ``containment`` of a notice's words, judged by their letters alone.
+
+    Where at most n words may be missing, one of any n + 1 is there.  Long words are asked for first, as few
+    lines hold them.
+    """
+    groups = []
+    for words in notices:
+        size = max(len(words) - math.ceil(containment * len(words)), 0) + 1
+        known = sorted(filter(str.isascii, words), key=lambda w: (-len(w), w))
+        groups.append([known[at:at + size] for at in range(0, len(known) - size + 1, size)])
+    return F.exists(F.split(F.lower(text), "\n"), lambda line: reduce(or_, (
+        reduce(and_, (reduce(or_, map(line.contains, group)) for group in own), F.lit(True)) for own in groups)))
+
+
 def notice_lines(docs: DataFrame, notices: Mapping[str, str], containment: float) -> DataFrame:
     """``row, line, label, score`` of every line that holds ``containment`` of a notice's words."""
     spark = docs.sparkSession
     labels = list(notices)
     own = spark.createDataFrame(list(enumerate(notices.values())), "id int, text string")
-    sets = {r["id"]: set(r["words"].split()) for r in own.select("id", _words(F.col("text")).alias("words")).collect()}
+    sets = {r["id"]: set(r["words"].split()) for r in own.select("id", _lowered(_apart(F.col("text"))).alias("words")).collect()}
     sets = {i: s for i, s in sets.items() if s}
     if not sets:
         return spark.createDataFrame([], "row long, line int, label string, score double")
     vocabulary = sorted(set().union(*sets.values()))
     known = F.array(*(F.lit(w) for w in vocabulary))
-    lines = with_row(docs, F.col("text")).select("row", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select("row", "line", F.array_intersect(F.split(_words(F.col("text")), " "), known).alias("words"))
+    # Whole texts are sorted out first, so that few have to be cut into lines.
+    possible = _may_hold(F.col("text"), sets.values(), containment)
+    lines = with_row(docs, F.col("text")).filter(possible).select(
+        "row", F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(possible)
+    lines = persisted(lines.select("row", "line", F.array_intersect(
+        F.split(_lowered(_apart(F.col("text"))), " "), known).alias("words")))
     seen = {r["word"]: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (seen.get(w, 0), w)))}
 

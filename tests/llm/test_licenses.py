@@ -1,8 +1,9 @@
 """Phrases and notices against a plain scan of each text."""
 
+import random
 import re
 
-from pulseboard.llm.licenses import NOTICES, PHRASES, licences, licensed_documents
+from pulseboard.llm.licenses import CONTAINMENT, NOTICES, PHRASES, licences, licensed_documents, notice_lines
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -34,6 +35,27 @@ def test_odd_documents(spark):
     assert licences(df.limit(0)).count() == 0
 
 
+def test_parts_of_notices(spark):
+    # Made-up lines: some words of a notice in any order and case, a Kelvin sign for a K, and long marks.
+    rng = random.Random(4)
+    docs = [(1, "This wor\u212A is licensed under the GNU General Public License, version 3"), (2, "MIT License mit license\tMIT--LICENSE"),
+            (3, "\u0130 CC BY \u00C9"), (4, "cc\u00A0by")]
+    for i in range(5, 400):
+        lines = []
+        for notice in rng.sample(list(NOTICES.values()), 2):
+            own = [w.upper() if rng.random() < 0.3 else w for w in re.findall(r"\w+", notice)]
+            lines.append(rng.choice(" -,.").join(rng.sample(own, rng.randint(len(own) * 2 // 3, len(own)))))
+        docs.append((i, rng.choice("\n ").join(lines)))
+    df = spark.createDataFrame(docs, "doc_id long, text string").checkpoint()
+    assert sorted(tuple(r) for r in licences(df).collect()) == sorted(plain(*d) for d in docs)
+
+
+def test_texts_are_split_into_words_once_for_notices(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    plan = notice_lines(docs, NOTICES, CONTAINMENT)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "parquet" not in plan
+
+
 def test_whole_table(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
     got = licensed_documents(spark, sf001).collect()
