op7_pseudonyms: pass over words that can't begin a personal value

Symptom: Replacing personal values took 530 CPU seconds per GB of input, nearly all in the JVM.
Evidence: Over 256,410 documents its only stage took 273 s of task time. In a separate run about two thirds of the time went into searching texts for any value, as each of six patterns was tried at every letter.
Fix: The pattern first asks for what every value begins with, at the start of a word, so most letters are passed over at once. Texts without a digit, an @ or a long run of hexadecimal letters aren't searched at all. What is found and replaced stays the same.
Effect: at 0.6 GB of input CPU 526 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 43 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4328 -> 1306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 104 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 274 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -29,8 +29,12 @@ PHONE = (r"\+\d{1,3} ?\(\d{2,4}\) ?\d{3}[ -]\d{4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[-
 NUMBER = rf"{PHONE}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}|\d{{3}}-\d{{2}}-\d{{4}}|\d{{13,19}}"
 #: Access tokens written as hexadecimal digits.
 TOKEN = r"[0-9a-f]{32,64}|[0-9A-F]{32,64}"
-VALUE = (rf"(?<![A-Za-z0-9._%+-]){EMAIL}(?![A-Za-z0-9-])|(?<![\w.+-]){IP}(?![\w-]|\.\d)|(?<![\w.+-]){DATE}(?![\w-])"
-         rf"|(?<![\w+-]){IBAN}(?!\w)|(?<!\w)(?:{TOKEN})(?!\w)|(?<![\w.+-])(?:{NUMBER})(?!\w|\.\d)")
+#: What every value begins with, at the start of a word; most words are passed over by this alone.
+BEGINNING = r"(?<!\w)(?=[+(]?\d|[A-Z]{2}\d|[0-9A-Fa-f]{32}|[A-Za-z0-9._%+-]{1,64}+@)"
+VALUE = (rf"{BEGINNING}(?:(?<![A-Za-z0-9._%+-]){EMAIL}(?![A-Za-z0-9-])|(?<![\w.+-]){IP}(?![\w-]|\.\d)|(?<![\w.+-]){DATE}(?![\w-])"
+         rf"|(?<![\w+-]){IBAN}(?!\w)|(?<!\w)(?:{TOKEN})(?!\w)|(?<![\w.+-])(?:{NUMBER})(?!\w|\.\d))")
+#: Each value has one of these; a text without them needs no search at all.
+MARK = "[0-9@]|[A-Fa-f]{32}"
 
 
 def _digest(key: str, *parts: Column) -> Column:
@@ -161,7 +165,7 @@ def pseudonymised(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     renamed = F.transform(found, lambda v: pseudonym(v, key))
     joined = F.array_join(F.flatten(F.transform(
         F.arrays_zip(between.alias("a"), renamed.alias("b")), lambda p: F.array(p["a"], F.coalesce(p["b"], F.lit(""))))), "")
-    return docs.withColumn(column, F.when(F.col(column).rlike(VALUE), joined).otherwise(F.col(column)))
+    return docs.withColumn(column, F.when(F.col(column).rlike(MARK) & F.col(column).rlike(VALUE), joined).otherwise(F.col(column)))
 
 
 def private_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Pseudonyms keep formats and links; all values here are made up for the test."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from pulseboard.llm.privacy import feistel, pseudonymised
+from pulseboard.llm.privacy import BEGINNING, MARK, VALUE, feistel, pseudonymised
 
 DOCS = "doc_id long, text string, digits string, key string"
 
@@ -50,3 +51,21 @@ def test_values_and_odd_texts(spark):
     assert got[2] == f"again {found[1]} {found[2]} {found[3]}"
     assert got[3] == plain and got[4] is None and got[5] == ""
     assert pseudonymised(df.limit(0), "secret").count() == 0
+
+
+def test_search_passes_over_plain_words_only(spark):
+    # All values here are made up for the test.
+    rng = random.Random(6)
+    parts = ["jo.doe@mail.example.com", "a" * 64 + "@example.org", "a" * 65 + "@example.org", "%", "_", ".", "+", "-", " ", " ", " ", "(", ")", "@",
+             "10.7.0.12", "1984-02-29", "GB82 WEST 1234 5698 7654 32", "DE", "abcdef" * 6, "ABCDEF" * 6, "0a" * 16, "+1 (415) 555-2671",
+             "(415) 555-2671", "415.555.2671", "4111-1111-1111-1111", "4111111111111111", "123-45-6789", "word", "\u00e9", "\n"]
+    rows = [("".join(rng.choices(parts, k=rng.randint(1, 9))),) for _ in range(5000)] + [(part,) for part in parts]
+    text, alone = F.col("text"), VALUE.removeprefix(BEGINNING)
+    assert alone != VALUE
+    found = spark.createDataFrame(rows, "text string").select(
+        "text", *(F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(n) for n, p in (("quick", VALUE), ("whole", alone))), text.rlike(MARK).alias("mark"))
+    assert found.filter("size(whole) > 0").count() > 2000
+    assert found.filter("quick <> whole OR size(whole) > 0 AND NOT mark").collect() == []
+    # Only a digit, an address or a token makes a word worth a closer look.
+    prose = spark.createDataFrame([("Plain words, A-Z names and so on: none can begin a value (nor end one).",)], "text string")
+    assert prose.select(F.regexp_count("text", F.lit(BEGINNING))).first()[0] == 0
