op9_top_matches: convert a batch of vectors at once

Symptom: With whole tiles compared at once, reading the vectors took about a third of a search task's time.
Evidence: In a profile over 5,700 vectors, converting them one by one took 0.16 of 0.53 s.
Fix: The components of a batch are scaled, rounded down and searched for missing or infinite ones in one array, and each vector is a view of it.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 207 -> 153 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6339 -> 730 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 585 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 198 -> 153 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -44,16 +44,17 @@ class Statistics:
             self.levels.append(np.hstack([mean, deviation]) * np.sqrt(np.tile(sizes, 2)))
 
 
-def _usable(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _usable(vectors: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     """Rows whose vectors are whole and finite, and those vectors as ``floor(256 * x)``."""
-    rows, found = [], []
-    for i, vector in enumerate(vectors):
-        if vector.is_valid and not vector.values.null_count:
-            values = np.floor(256 * vector.values.to_numpy(zero_copy_only=False).astype(np.float64))
-            if np.isfinite(values).all():
-                rows.append(i)
-                found.append(values)
-    return np.array(rows, dtype=np.int64), found
+    sizes = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    starts = ends - sizes
+    # Null components become NaN here.
+    values = 256 * vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    np.floor(values, out=values)
+    odd = np.flatnonzero(~np.isfinite(values))
+    rows = np.flatnonzero((sizes > 0) & (np.searchsorted(odd, starts) == np.searchsorted(odd, ends)))
+    return rows, [values[starts[i]:ends[i]] for i in rows]
 
 
 def _by_width(rows: np.ndarray, vectors: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

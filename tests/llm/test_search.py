@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from pulseboard.llm.search import Best, Queries, _search_tile, nearest_vectors, top_matches
+from pulseboard.llm.search import Best, Queries, _search_tile, _usable, nearest_vectors, top_matches
 
 
 def plain(rows, is_query, k=5):
@@ -45,6 +46,15 @@ def test_ties_of_large_negative_scores(spark):
     assert sorted(tuple(r) for r in got) == plain(rows, lambda v: v == 50)
 
 
+def test_usable_vectors_share_one_buffer():
+    batch = pa.array([[9.0], [1.0, 2.5], None, [], [1.0, None], [math.nan, 1.0], [3.5, math.inf], [-0.001, 5.0, 6.0]], pa.list_(pa.float64()))
+    rows, vectors = _usable(batch.slice(1))
+    assert rows.tolist() == [0, 6] and [v.tolist() for v in vectors] == [[256, 640], [-1, 1280, 1536]]
+    # Views of one array, so a batch is converted once and not vector by vector.
+    assert vectors[0].base is not None and vectors[0].base is vectors[1].base
+    assert len(_usable(batch.slice(0, 0))[0]) == len(_usable(batch.slice(2, 1))[0]) == 0
+
+
 def test_offers_only_what_can_be_among_the_best():
     offered = []
 
